@@ -72,6 +72,7 @@ def classify_raw_trips(log: DataFrame, keep_value: bool = False) -> DataFrame:
         iso_timestamp(msg["start_time"]).alias("start_time"),
         *[c.alias(m) for m, c in measures.items()],
         msg["trip_id"].alias("trip_id_json"),
+        msg["driver_id"].alias("driver_key"),
     )
     reason = F.when(F.col("_not_object"), F.lit(NOT_OBJECT)).when(bad, F.lit(BAD_MEASURE))
     return decoded.withColumn("reason", reason).drop("_not_object")
@@ -167,7 +168,7 @@ def _key_for(entity_type, msg):
     return out
 
 
-def parse_enriched(log: DataFrame, entity: str | None = None) -> DataFrame:
+def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True) -> DataFrame:
     """Enriched-layer records of the four entity topics (or one), typed, one per position.
 
     entity_id is the topic's key field as given, 'unknown' when absent or null. A record
@@ -191,14 +192,17 @@ def parse_enriched(log: DataFrame, entity: str | None = None) -> DataFrame:
     ok = F.lit(True)
     for m in MEASURES:
         ok = ok & F.col(m).isNotNull()
-    return distinct_positions(out.filter(ok), TOPIC_POSITION)
+    out = out.filter(ok)
+    return distinct_positions(out, TOPIC_POSITION) if dedup else out
 
 
-def dispatch_aggregates(log: DataFrame, entity: str | None = None) -> DataFrame:
+def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool = True, keep_skipped: bool = False) -> DataFrame:
     """Window-result messages of the four aggregate topics as one typed long stream.
 
     Skipped: other topics, non-objects, a missing or null key field, a non-numeric measure.
     Absent or null measures are 0. One row per distinct (topic, partition, offset).
+    With ``keep_skipped`` every row of the four topics is returned with a boolean
+    ``decoded`` column instead of dropping the undecodable ones.
     """
     if entity is not None:
         log = log.filter(F.col("topic") == F.lit(f"aggregated.{entity}"))
@@ -206,7 +210,9 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None) -> DataFrame:
         F.col("entity_type").isNotNull()
     )
     msg = F.col("_msg")
-    decoded = _with_message(typed, AGGREGATED_SCHEMA).filter(msg.isNotNull())
+    decoded = _with_message(typed, AGGREGATED_SCHEMA)
+    if not keep_skipped:
+        decoded = decoded.filter(msg.isNotNull())
     out = decoded.select(
         *TOPIC_POSITION,
         "arrival_ts",
@@ -218,7 +224,7 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None) -> DataFrame:
     ok = F.col("entity_id").isNotNull()
     for m in AGGREGATE_MEASURES:
         ok = ok & F.col(m).isNotNull()
-    out = out.filter(ok).select(
+    out = (out.withColumn("decoded", ok) if keep_skipped else out.filter(ok)).select(
         *TOPIC_POSITION,
         "arrival_ts",
         "entity_type",
@@ -229,8 +235,9 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None) -> DataFrame:
         "total_distance",
         "total_revenue",
         "start_time",
+        *(["decoded"] if keep_skipped else []),
     )
-    return distinct_positions(out, TOPIC_POSITION)
+    return distinct_positions(out, TOPIC_POSITION) if dedup else out
 
 
 def decode_cache_entries(cache: DataFrame) -> DataFrame:

@@ -44,9 +44,21 @@ def day_summaries(writes: DataFrame, keys: list[str], ts: str = "ts") -> DataFra
     )
 
 
-def sessions(writes: DataFrame, keys: list[str], ts: str = "ts", gap_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
-    """One row per key and session: session_no (1 = oldest), first/last write, sums."""
-    days = day_summaries(writes, keys, ts)
+def merge_day_summaries(days: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine day summaries of the same key and day (from several batches) into one row."""
+    return days.groupBy(*keys, "day_no").agg(
+        F.min("first_write").alias("first_write"),
+        F.max("last_write").alias("last_write"),
+        F.sum("writes").alias("writes"),
+        F.sum("trip_count").alias("trip_count"),
+        F.sum("weighted_duration").alias("weighted_duration"),
+        F.sum("total_distance").alias("total_distance"),
+        F.sum("total_revenue").alias("total_revenue"),
+    )
+
+
+def sessions_from_days(days: DataFrame, keys: list[str], gap_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Sessions from day summaries (one row per key and day)."""
     order = Window.partitionBy(*keys).orderBy("day_no")
     prev_last = F.lag("last_write").over(order)
     new_session = F.when(prev_last.isNull() | (F.col("first_write") > prev_last + _gap(gap_seconds)), 1).otherwise(0)
@@ -64,21 +76,13 @@ def sessions(writes: DataFrame, keys: list[str], ts: str = "ts", gap_seconds: in
     )
 
 
-def expiring_metrics(
-    writes: DataFrame,
-    as_of: Column,
-    keys: tuple[str, str] = ("entity_type", "entity_id"),
-    ts: str = "ts",
-    ttl_seconds: int = IDLE_TTL_SECONDS,
-) -> DataFrame:
-    """Live serving rows at ``as_of``: totals of each key's current session.
+def sessions(writes: DataFrame, keys: list[str], ts: str = "ts", gap_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """One row per key and session: session_no (1 = oldest), first/last write, sums."""
+    return sessions_from_days(day_summaries(writes, keys, ts), keys, gap_seconds)
 
-    Writes after ``as_of`` are ignored. A key is live while ``as_of <= last_write + ttl``;
-    expired keys give no row. The average is count-weighted and 0 for a zero count.
-    """
-    keys = list(keys)
-    upto = writes.filter(F.col(ts) <= as_of)
-    per_session = sessions(upto, keys, ts, ttl_seconds)
+
+def current_sessions(per_session: DataFrame, keys: list[str], as_of: Column, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Serving rows: each key's latest session, kept while ``as_of <= last write + ttl``."""
     latest = Window.partitionBy(*keys)
     current = per_session.withColumn("_last", F.max("session_no").over(latest)).filter(
         F.col("session_no") == F.col("_last")
@@ -99,6 +103,23 @@ def expiring_metrics(
     )
 
 
+def expiring_metrics(
+    writes: DataFrame,
+    as_of: Column,
+    keys: tuple[str, str] = ("entity_type", "entity_id"),
+    ts: str = "ts",
+    ttl_seconds: int = IDLE_TTL_SECONDS,
+) -> DataFrame:
+    """Live serving rows at ``as_of``: totals of each key's current session.
+
+    Writes after ``as_of`` are ignored. A key is live while ``as_of <= last_write + ttl``;
+    expired keys give no row. The average is count-weighted and 0 for a zero count.
+    """
+    keys = list(keys)
+    upto = writes.filter(F.col(ts) <= as_of)
+    return current_sessions(sessions(upto, keys, ts, ttl_seconds), keys, as_of, ttl_seconds)
+
+
 def activity_sessions(writes: DataFrame, key: str, ts: str = "ts", gap_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
     """Sessions per key: first and last write, number of writes and summed trip_count."""
     s = sessions(writes, [key], ts, gap_seconds)

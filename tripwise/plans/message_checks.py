@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators import messages as MSG
@@ -74,9 +74,8 @@ def decode_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.decode_cache_entries(read_table(spark, data_dir, "cache_entries"))
 
 
-def encode_window_results(results: DataFrame) -> DataFrame:
-    """Window results as aggregate-layer messages: topic and a six-field JSON value whose
-    key field is named after the entity type."""
+def window_result_value() -> Column:
+    """Six-field JSON value of a window result, its key field named after the entity type."""
     value = None
     for e in ENTITIES:
         body = F.to_json(
@@ -92,8 +91,16 @@ def encode_window_results(results: DataFrame) -> DataFrame:
         )
         cond = F.col("entity_type") == e.name
         value = F.when(cond, body) if value is None else value.when(cond, body)
+    return value
+
+
+def encode_window_results(results: DataFrame) -> DataFrame:
+    """Window results as aggregate-layer messages: topic, entity id, window start, value."""
     return results.select(
-        F.concat(F.lit("aggregated."), F.col("entity_type")).alias("topic"), "entity_id", "window_start", value.alias("value")
+        F.concat(F.lit("aggregated."), F.col("entity_type")).alias("topic"),
+        "entity_id",
+        "window_start",
+        window_result_value().alias("value"),
     )
 
 
