@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tripwise.operators.trips import fan_out, normalized_enriched_trips
 from tripwise.schemas import MEASURES, TRIPS
 from tripwise.sources.streams import folder_stream
@@ -50,7 +52,7 @@ def run_late_cutoff(
     """Start-time windows per entity over the arrival-ordered feed, one slice per trigger;
     late trips are dropped by the watermark. Windows still open at the end are closed from
     the feed itself. Returns every emitted window."""
-    schema = TRIPS.add("slice", "string")
+    schema = StructType([*TRIPS.fields, StructField("slice", StringType())])
     stream = folder_stream(spark, feed_folder, schema, max_files_per_trigger=1)
     records = start_time_records(stream.drop("slice"), drivers)
     batch = start_time_records(spark.read.schema(schema).parquet(feed_folder).drop("slice"), drivers)
