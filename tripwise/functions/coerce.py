@@ -73,14 +73,14 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def strict_measure(v: Column) -> Column:
+def strict_measure(v: Column, t: Column | None = None) -> Column:
     """Strict numeric reading of a trip measure; NULL means the message must be rejected.
 
     Missing-like values (absent, null, false, 0, '', [], {}, NaN bare or quoted) give 0,
     true gives 1, numbers and decimal-number strings give their value (negatives kept).
     Anything else, infinities included, gives NULL.
     """
-    t = F.schema_of_variant(v)
+    t = F.schema_of_variant(v) if t is None else t
     s = F.try_variant_get(v, "$", "string")
     d = _as_double(v)
     text = v.cast("string")
@@ -99,9 +99,9 @@ def strict_measure(v: Column) -> Column:
     )
 
 
-def lenient_measure(v: Column) -> Column:
+def lenient_measure(v: Column, t: Column | None = None) -> Column:
     """Lenient numeric reading: any value that is not a finite number (or true) becomes 0."""
-    t = F.schema_of_variant(v)
+    t = F.schema_of_variant(v) if t is None else t
     s = F.try_variant_get(v, "$", "string")
     d = _as_double(v)
     value = (
@@ -113,10 +113,10 @@ def lenient_measure(v: Column) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
 
-def aggregate_measure(v: Column) -> Column:
+def aggregate_measure(v: Column, t: Column | None = None) -> Column:
     """Numeric field of a window-result message: absent or null give 0; a number or a
     decimal-number string gives its value; anything else gives NULL (skip the message)."""
-    t = F.schema_of_variant(v)
+    t = F.schema_of_variant(v) if t is None else t
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(0.0))
@@ -125,13 +125,19 @@ def aggregate_measure(v: Column) -> Column:
     )
 
 
-def optional_number(v: Column) -> Column:
+def optional_number(v: Column, t: Column | None = None) -> Column:
     """A numeric field read for display: its value when numeric, else NULL."""
-    t = F.schema_of_variant(v)
+    t = F.schema_of_variant(v) if t is None else t
     s = F.try_variant_get(v, "$", "string")
     return F.when(_is_number(t), _as_double(v)).when(t == "STRING", _decimal_text(s))
 
 
+def variant_type(v: Column) -> Column:
+    """The variant's type name; compute it once in its own projection and pass it to the
+    coercions, which test it several times."""
+    return F.schema_of_variant(v)
+
+
 def is_json_integer(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")

@@ -22,6 +22,7 @@ from tripwise.functions.coerce import (
     optional_number,
     parse_object,
     strict_measure,
+    variant_type,
 )
 from tripwise.schemas import AGGREGATE_MEASURES, ENTITIES, KEY_FIELD, MEASURES, UNKNOWN
 
@@ -45,8 +46,18 @@ def distinct_positions(log: DataFrame, keys: list[str] = POSITION) -> DataFrame:
     return log.dropDuplicates(keys)
 
 
-def _with_message(log: DataFrame, schema) -> DataFrame:
-    return log.withColumn("_msg", parse_object(F.col("value"), schema))
+def _with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
+    """Parse ``value`` once into ``_msg``; for each field in ``typed`` also add its variant
+    type as ``_t_<field>``. Each layer is a separate projection that references the one
+    below several times, so the optimizer keeps the parse and the type computation single."""
+    parsed = log.withColumn("_msg", parse_object(F.col("value"), schema))
+    if typed:
+        parsed = parsed.select("*", *[variant_type(F.col("_msg")[f]).alias(f"_t_{f}") for f in typed])
+    return parsed
+
+
+def _t(field: str):
+    return F.col(f"_t_{field}")
 
 
 def classify_raw_trips(log: DataFrame, keep_value: bool = False) -> DataFrame:
@@ -57,11 +68,11 @@ def classify_raw_trips(log: DataFrame, keep_value: bool = False) -> DataFrame:
     (NULL when accepted, else 'not_object' or 'bad_measure').
     """
     msg = F.col("_msg")
-    measures = {m: strict_measure(msg[m]) for m in MEASURES}
+    measures = {m: strict_measure(msg[m], _t(m)) for m in MEASURES}
     bad = F.lit(False)
     for m in MEASURES:
         bad = bad | F.col(m).isNull()
-    decoded = _with_message(log, RAW_TRIP_SCHEMA).select(
+    decoded = _with_message(log, RAW_TRIP_SCHEMA, MEASURES).select(
         *POSITION,
         "arrival_ts",
         *(["value"] if keep_value else []),
@@ -79,23 +90,31 @@ def classify_raw_trips(log: DataFrame, keep_value: bool = False) -> DataFrame:
 
 
 def decode_raw_trips(log: DataFrame) -> DataFrame:
-    """Accepted raw trip messages as typed trips, one row per distinct position."""
-    accepted = classify_raw_trips(log).filter(F.col("reason").isNull())
+    """Accepted raw trip messages as typed trips, one row per distinct position.
+
+    Positions are de-duplicated before the accept filter: a filter on a de-duplicated
+    column stays above the aggregate, so each message is decoded exactly once.
+    """
     cols = [*POSITION, "arrival_ts", "driver_id", "passenger_id", "h3_region", "start_time", *MEASURES]
-    return distinct_positions(accepted.select(*cols))
+    decoded = distinct_positions(classify_raw_trips(log).select(*cols, "reason"))
+    return decoded.filter(F.col("reason").isNull()).select(*cols)
 
 
 def rejected_trips(log: DataFrame) -> DataFrame:
-    """Quarantine: distinct positions that decoding rejects, value unchanged, with the reason."""
-    rejected = classify_raw_trips(log, keep_value=True).filter(F.col("reason").isNotNull())
-    return distinct_positions(rejected.select(*POSITION, "arrival_ts", "value", "reason"))
+    """Quarantine: distinct positions that decoding rejects, value unchanged, with the reason.
+
+    Only rejected rows carry their message text into the de-duplication shuffle."""
+    classified = classify_raw_trips(log, keep_value=True).select(
+        *POSITION, "arrival_ts", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason"
+    )
+    return distinct_positions(classified).filter(F.col("reason").isNotNull())
 
 
 def lenient_measures(log: DataFrame) -> DataFrame:
     """Lenient measure reading of every distinct JSON-object message: unreadable values give 0."""
     msg = F.col("_msg")
-    decoded = _with_message(log, RAW_TRIP_SCHEMA).filter(msg.isNotNull())
-    out = decoded.select(*POSITION, *[lenient_measure(msg[m]).alias(m) for m in MEASURES])
+    decoded = _with_message(log, RAW_TRIP_SCHEMA, MEASURES).filter(msg.isNotNull())
+    out = decoded.select(*POSITION, *[lenient_measure(msg[m], _t(m)).alias(m) for m in MEASURES])
     return distinct_positions(out)
 
 
@@ -180,14 +199,14 @@ def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True
         F.col("entity_type").isNotNull()
     )
     msg = F.col("_msg")
-    decoded = _with_message(typed, ENRICHED_SCHEMA).filter(msg.isNotNull())
+    decoded = _with_message(typed, ENRICHED_SCHEMA, MEASURES).filter(msg.isNotNull())
     out = decoded.select(
         *TOPIC_POSITION,
         "arrival_ts",
         "entity_type",
         F.coalesce(_key_for(F.col("entity_type"), msg), F.lit(UNKNOWN)).alias("entity_id"),
         iso_timestamp(msg["start_time"]).alias("start_time"),
-        *[strict_measure(msg[m]).alias(m) for m in MEASURES],
+        *[strict_measure(msg[m], _t(m)).alias(m) for m in MEASURES],
     )
     ok = F.lit(True)
     for m in MEASURES:
@@ -210,7 +229,7 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool =
         F.col("entity_type").isNotNull()
     )
     msg = F.col("_msg")
-    decoded = _with_message(typed, AGGREGATED_SCHEMA)
+    decoded = _with_message(typed, AGGREGATED_SCHEMA, AGGREGATE_MEASURES)
     if not keep_skipped:
         decoded = decoded.filter(msg.isNotNull())
     out = decoded.select(
@@ -218,7 +237,7 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool =
         "arrival_ts",
         "entity_type",
         _key_for(F.col("entity_type"), msg).alias("entity_id"),
-        *[aggregate_measure(msg[m]).alias(m) for m in AGGREGATE_MEASURES],
+        *[aggregate_measure(msg[m], _t(m)).alias(m) for m in AGGREGATE_MEASURES],
         iso_timestamp(msg["start_time"]).alias("start_time"),
     )
     ok = F.col("entity_id").isNotNull()
