@@ -96,3 +96,13 @@ def test_driver_dimension_latest_row_wins(spark):
     )
     got = {r["driver_id"]: r["vehicle_type"] for r in T.driver_dimension(drivers).collect()}
     assert got == {"d1": "premium", "d2": "x", "d3": None}
+
+
+def test_replay_value_decodes_back_exactly(spark):
+    rows = [(9, 'say "NaN"', None, 4, 5, dt.datetime(2024, 3, 4, 1, 2, 3, 7), float("nan"), float("inf"), -2.5, "NaN", dt.datetime(2024, 3, 4))]
+    df = spark.createDataFrame(rows, TRIPS)
+    value = B.replay_messages(df, dt.datetime(2024, 3, 4)).first()["value"]
+    decoded = json.loads(value)
+    assert math.isnan(decoded["duration_min"]) and decoded["distance_km"] == float("inf")
+    assert decoded["price"] == -2.5 and decoded["driver_id"] == 'say "NaN"' and decoded["payment_type"] == "NaN"
+    assert decoded["start_time"] == "2024-03-04T01:02:03.000007" and decoded["passenger_id"] is None

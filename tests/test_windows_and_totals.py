@@ -94,3 +94,11 @@ def test_lifetime_equals_merged_arrival_windows(spark, sf001):
         | (F.abs(life["avg_duration"] - merged["avg_duration"]) > 1e-9)
     )
     assert diff.count() == 0
+
+
+def test_upsert_commit_is_idempotent(spark, sf001, tmp_path):
+    from tripwise.plans import serving_views
+
+    first = serving_views.upsert_metrics(spark, sf001, store_dir=str(tmp_path / "store"), batch_id=1).collect()
+    again = serving_views.upsert_metrics(spark, sf001, store_dir=str(tmp_path / "store"), batch_id=1).collect()
+    assert sorted(first) == sorted(again)

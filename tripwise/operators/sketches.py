@@ -54,8 +54,8 @@ def heavy_hitters(trips: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per driver come from a partial + final hash aggregate, so they are exact (an
     exact count is within any allowed estimation error); the total is one scalar.
     """
+    total = trips.count()
     counts = trips.groupBy(F.coalesce("driver_id", F.lit("unknown")).alias("driver_id")).agg(
         F.count(F.lit(1)).alias("trips_estimate")
     )
-    total = counts.agg(F.sum("trips_estimate").alias("n")).first()["n"] or 0
     return counts.filter(F.col("trips_estimate") >= F.lit(share * total))

@@ -47,10 +47,23 @@ def daily_metrics_from_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TT.merge_metrics(daily, [*ENTITY_KEYS, "day"])
 
 
-def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals store after applying every decoded window result once."""
+def commit_upsert(spark: SparkSession, current: DataFrame, increments: DataFrame, store_dir: str, batch_id: int) -> DataFrame:
+    """Apply one batch of increments to the totals store and commit the merged table as the
+    store's version ``batch_id``, in one write. A retried batch finds its version already
+    committed and leaves the store unchanged. Returns the committed table."""
+    from tripwise.streaming.runner import VersionedTable
+
+    store = VersionedTable(spark, store_dir)
+    store.commit(TT.upsert_totals(current, increments), batch_id)
+    return store.latest()
+
+
+def upsert_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: int = 1) -> DataFrame:
+    """The totals store after applying every decoded window result once, committed as a
+    new version of the store."""
     current = read_table(spark, data_dir, "metric_totals")
-    return TT.upsert_totals(current, window_results(spark, data_dir))
+    target = store_dir or os.path.join(run_dir(spark, "upsert_metrics"), "metric_totals")
+    return commit_upsert(spark, current, window_results(spark, data_dir), target, batch_id)
 
 
 def latest_arrival(spark: SparkSession, data_dir: str) -> dt.datetime | None:

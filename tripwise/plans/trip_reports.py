@@ -99,14 +99,18 @@ def encode_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_replay(messages: DataFrame, log_dir: str) -> None:
-    """Write replay messages to a file-based raw log, one folder per bucket, each bucket's
-    messages in start-time order. Buckets are range-partitioned so consecutive buckets
-    land in the same files and no task holds more than a slice of the replay."""
+    """Write replay messages to a file-based raw log in publish order.
+
+    Messages are range-partitioned on (bucket, start_time, trip_id) and sorted within each
+    file, so file ``part-i`` holds a contiguous run of buckets that all precede those of
+    ``part-i+1``; a file stream with one file per trigger replays them bucket by bucket.
+    The range split is sampled, so no task holds more than a slice of the replay, and a
+    bucket never becomes a folder of its own (a year of 5-minute buckets would be 100k).
+    """
     (
         messages.repartitionByRange("bucket", "start_time", "trip_id")
         .sortWithinPartitions("bucket", "start_time", "trip_id")
         .write.mode("errorifexists")
-        .partitionBy("bucket")
         .parquet(log_dir)
     )
 

@@ -24,3 +24,36 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def kafka_log_stream(spark: SparkSession, servers: str, topics: list[str], **options: str) -> DataFrame:
+    """A message log from Kafka in the log-table shape (topic, partition, offset,
+    arrival_ts, value), from the earliest offset when the checkpoint has none.
+
+    Needs the spark-sql-kafka connector on the classpath; the file-based logs above have
+    the same shape, so every job accepts either.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+    )
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load().selectExpr(
+        "topic", "partition", "offset", "timestamp AS arrival_ts", "CAST(value AS STRING) AS value"
+    )
+
+
+def kafka_sink(messages: DataFrame, servers: str, checkpoint: str):
+    """Publish (topic, value) rows to Kafka, one topic per row; returns the started query.
+
+    Needs the spark-sql-kafka connector on the classpath."""
+    return (
+        messages.selectExpr("topic", "CAST(value AS STRING) AS value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
