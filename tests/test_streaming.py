@@ -78,3 +78,22 @@ def test_window_stream_in_arrival_order_equals_batch(spark, sf001):
     cols = ["entity_type", "entity_id", "window_start", "trip_count", "start_time"]
     assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
     assert expected.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_consumer_with_out_of_order_batches_equals_batch_view(spark, sf001):
+    base = tempfile.mkdtemp(prefix="tripwise-test-")
+    feed, out, ck = (os.path.join(base, n) for n in ("feed", "out", "ck"))
+    log = read_table(spark, sf001, "aggregated_messages")
+    # Slices by a hash of the position, so every batch spans the whole period.
+    sliced = log.withColumn("_s", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(3)))
+    for i in range(3):
+        sliced.filter(F.col("_s") == i).drop("_s").coalesce(1).write.parquet(os.path.join(feed, f"part{i:02d}"))
+    consumer.run_consumer(spark, folder_stream(spark, os.path.join(feed, "*"), TOPIC_LOG, max_files_per_trigger=1), out, ck)
+    as_of = serving_views.latest_arrival(spark, sf001)
+    got = consumer.read_serving(spark, out, as_of)
+    view = serving_views.expiring_metrics(spark, sf001, as_of)
+    cols = ["metric_key", "trip_count", "last_write", "expires_at"]
+    assert got.select(cols).exceptAll(view.select(cols)).count() == 0
+    assert view.select(cols).exceptAll(got.select(cols)).count() == 0
+    diff = got.join(view, "metric_key").filter(F.abs(got["total_revenue"] - view["total_revenue"]) > 1e-6)
+    assert diff.count() == 0

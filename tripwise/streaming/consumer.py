@@ -1,30 +1,35 @@
 """Aggregate consumer job: window results -> lifetime totals and the expiring serving table.
 
 Reads the four aggregate topics as one stream, decodes them (undecodable messages are
-skipped and counted per batch), removes re-read positions with bounded state, and per
-micro-batch:
+skipped and counted per batch), removes re-read positions exactly with a position log
+keyed by arrival hour, and per micro-batch:
 
 * upserts the batch into the lifetime totals (one table partitioned by entity type, so
   each entity has its own folder), committed as a new version keyed by batch id;
-* merges the batch's per-key, per-day write summaries into the day-summary table and
-  rebuilds the serving table (current idle-gap session per key, with ``expires_at``).
+* folds the batch into the serving snapshot: one row per key with its current idle-gap
+  session (sums, start, last write). A batch whose writes for a key all come at or after
+  that key's last write extends or restarts the session from the snapshot alone; a key
+  with older writes in the batch is recomputed exactly from the append-only log of per-day
+  write summaries. Per-batch cost therefore follows the number of keys, not the history.
 
 A retried batch finds its version already committed and changes nothing. Totals are
-additive, so any split of the input into micro-batches gives the same tables.
+additive and sessions depend only on the set of writes, so any split of the input into
+micro-batches gives the same tables.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.operators import sessions as SS
 from tripwise.operators import totals as TT
 from tripwise.operators.messages import TOPIC_POSITION, dispatch_aggregates
-from tripwise.streaming.preprocess import DEFAULT_DEDUP_DELAY, dedup_positions, write_batch_partition
-from tripwise.streaming.runner import VersionedTable, drain
+from tripwise.schemas import IDLE_TTL_SECONDS
+from tripwise.streaming.preprocess import write_batch_partition
+from tripwise.streaming.runner import PositionLog, VersionedTable, drain
 
 KEYS = ["entity_type", "entity_id"]
 SUM_COLUMNS = ("trip_count", "weighted_duration", "total_distance", "total_revenue")
@@ -54,24 +59,106 @@ def totals_view(sums: DataFrame) -> DataFrame:
     )
 
 
-def serving_from_days(days: DataFrame, as_of) -> DataFrame:
-    return SS.current_sessions(SS.sessions_from_days(days, KEYS), KEYS, as_of)
+SESSION_COLUMNS = ("s_trip_count", "s_weighted_duration", "s_total_distance", "s_total_revenue")
 
 
-def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, checkpoint: str, dedup_delay: str = DEFAULT_DEDUP_DELAY):
+def batch_current_sessions(writes: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Per key in a batch: its earliest write, how many sessions the batch holds, and the
+    batch's last session (start, end, sums)."""
+    per_session = SS.sessions(writes, KEYS, "ts", ttl_seconds)
+    w = Window.partitionBy(*KEYS)
+    last = (
+        per_session.withColumn("_n", F.max("session_no").over(w))
+        .withColumn("b_first", F.min("session_start").over(w))
+        .filter(F.col("session_no") == F.col("_n"))
+    )
+    return last.select(
+        *KEYS,
+        "b_first",
+        F.col("_n").alias("b_sessions"),
+        F.col("session_start").alias("b_start"),
+        F.col("session_end").alias("b_end"),
+        F.col("trip_count").alias("b_trip_count"),
+        F.col("weighted_duration").alias("b_weighted_duration"),
+        F.col("total_distance").alias("b_total_distance"),
+        F.col("total_revenue").alias("b_total_revenue"),
+    )
+
+
+def fold_sessions(snapshot: DataFrame | None, batch: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Fold a batch's sessions into the snapshot; flag keys that need a recompute."""
+    b = ("b_trip_count", "b_weighted_duration", "b_total_distance", "b_total_revenue")
+    if snapshot is None:
+        return batch.select(
+            *KEYS, *[F.col(x).alias(y) for x, y in zip(b, SESSION_COLUMNS)],
+            F.col("b_start").alias("session_start"), F.col("b_end").alias("last_write"), F.lit(False).alias("_recompute"),
+        )
+    j = snapshot.join(batch, KEYS, "full_outer")
+    has_batch, has_snap = F.col("b_end").isNotNull(), F.col("last_write").isNotNull()
+    out_of_order = has_batch & has_snap & (F.col("b_first") < F.col("last_write"))
+    gap = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    extends = has_batch & has_snap & (F.col("b_sessions") == 1) & (F.col("b_first") <= F.col("last_write") + gap)
+    cols = []
+    for x, y in zip(b, SESSION_COLUMNS):
+        cols.append(F.when(~has_batch, F.col(y)).when(extends, F.col(y) + F.col(x)).otherwise(F.col(x)).alias(y))
+    return j.select(
+        *KEYS,
+        *cols,
+        F.when(~has_batch, F.col("session_start")).when(extends, F.col("session_start")).otherwise(F.col("b_start")).alias("session_start"),
+        F.when(~has_batch, F.col("last_write")).otherwise(F.col("b_end")).alias("last_write"),
+        out_of_order.alias("_recompute"),
+    )
+
+
+def recompute_sessions(day_log: DataFrame, keys: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Exact current session of the given keys from their whole day-summary history."""
+    days = SS.merge_day_summaries(day_log.join(keys, KEYS, "left_semi"), KEYS)
+    per_session = SS.sessions_from_days(days, KEYS, ttl_seconds)
+    w = Window.partitionBy(*KEYS)
+    current = per_session.withColumn("_n", F.max("session_no").over(w)).filter(F.col("session_no") == F.col("_n"))
+    return current.select(
+        *KEYS,
+        F.col("trip_count").alias("s_trip_count"),
+        F.col("weighted_duration").alias("s_weighted_duration"),
+        F.col("total_distance").alias("s_total_distance"),
+        F.col("total_revenue").alias("s_total_revenue"),
+        "session_start",
+        F.col("session_end").alias("last_write"),
+    )
+
+
+def serving_rows(snapshot: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Serving-table columns from the session snapshot (expired keys included)."""
+    count = F.col("s_trip_count")
+    avg = F.coalesce(F.when(count != 0, F.col("s_weighted_duration") / count), F.lit(0.0))
+    return snapshot.select(
+        F.concat_ws(":", *KEYS).alias("metric_key"),
+        *KEYS,
+        count.cast("long").alias("trip_count"),
+        avg.alias("avg_duration"),
+        F.col("s_total_distance").alias("total_distance"),
+        F.col("s_total_revenue").alias("total_revenue"),
+        "last_write",
+        (F.col("last_write") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"),
+    )
+
+
+def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, checkpoint: str):
     """Run the consumer over everything available in ``aggregates`` and stop.
 
-    Tables under ``out_dir``: ``totals`` and ``days`` and ``serving`` (versioned by batch)
-    and ``batch_stats`` (decoded and skipped message counts per batch).
+    Tables under ``out_dir``: ``totals`` and ``sessions`` (versioned by batch, partitioned
+    by entity type), ``day_log`` (per-day write summaries, one partition per batch) and
+    ``batch_stats`` (decoded and skipped message counts per batch).
     """
-    decoded = dedup_positions(dispatch_aggregates(aggregates, dedup=False, keep_skipped=True), TOPIC_POSITION, dedup_delay)
+    decoded = dispatch_aggregates(aggregates, dedup=False, keep_skipped=True)
+    positions = PositionLog(spark, os.path.join(out_dir, "positions"), TOPIC_POSITION, "topic string, partition int, offset bigint")
     totals = VersionedTable(spark, os.path.join(out_dir, "totals"))
-    days = VersionedTable(spark, os.path.join(out_dir, "days"))
-    serving = VersionedTable(spark, os.path.join(out_dir, "serving"))
+    snapshots = VersionedTable(spark, os.path.join(out_dir, "sessions"))
+    day_log_path = os.path.join(out_dir, "day_log")
     stats_path = os.path.join(out_dir, "batch_stats")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = positions.fresh(batch, batch_id)
         stats = batch.agg(
             F.sum(F.col("decoded").cast("long")).alias("decoded"),
             F.sum((~F.col("decoded")).cast("long")).alias("skipped"),
@@ -80,13 +167,14 @@ def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, check
         good = batch.filter(F.col("decoded"))
         totals.commit(add_sums(totals.latest(before=batch_id), _sums(good)), batch_id, partition_by=["entity_type"])
         writes = good.select(*KEYS, F.col("arrival_ts").alias("ts"), "trip_count", "avg_duration", "total_distance", "total_revenue")
-        previous_days = days.latest(before=batch_id)
-        day_rows = SS.day_summaries(writes, KEYS)
-        merged = SS.merge_day_summaries(day_rows if previous_days is None else previous_days.unionByName(day_rows), KEYS)
-        days.commit(merged, batch_id)
-        current_days = days.latest()
-        newest = current_days.agg(F.max("last_write").alias("t")).first()["t"]
-        serving.commit(serving_from_days(current_days, F.lit(newest).cast("timestamp")), batch_id, partition_by=["entity_type"])
+        write_batch_partition(SS.day_summaries(writes, KEYS), day_log_path, batch_id)
+        folded = fold_sessions(snapshots.latest(before=batch_id), batch_current_sessions(writes)).persist()
+        stale = folded.filter(F.col("_recompute")).select(*KEYS)
+        day_log = spark.read.parquet(day_log_path).drop("batch")
+        fixed = recompute_sessions(day_log, stale)
+        kept = folded.filter(~F.col("_recompute")).drop("_recompute")
+        snapshots.commit(kept.unionByName(fixed), batch_id, partition_by=["entity_type"])
+        folded.unpersist()
         batch.unpersist()
 
     return drain(decoded.writeStream.foreachBatch(write), checkpoint)
@@ -101,9 +189,10 @@ def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_serving(spark: SparkSession, out_dir: str, as_of=None) -> DataFrame:
     """The serving table; with ``as_of``, only entries live at that time."""
-    table = VersionedTable(spark, os.path.join(out_dir, "serving")).latest()
-    if table is None:
+    snapshot = VersionedTable(spark, os.path.join(out_dir, "sessions")).latest()
+    if snapshot is None:
         raise ValueError(f"no committed serving table under {out_dir}")
+    table = serving_rows(snapshot)
     if as_of is not None:
         table = table.filter(F.lit(as_of).cast("timestamp") <= F.col("expires_at"))
     return table.select(

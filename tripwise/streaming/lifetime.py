@@ -4,8 +4,9 @@ Per micro-batch: decode and validate, quarantine rejects, look up the vehicle ty
 out, and aggregate the batch per (entity_type, entity_id) into an increments partition
 keyed by batch id (a retry overwrites it). The running totals table is the previous
 version plus this batch's increments, committed once per batch id. Re-read positions are
-removed with bounded state before any of this, so they count once; a resend under a new
-offset is a new message and counts again.
+removed before any of this, so they count once; a resend under a new
+offset is a new message and counts again. Re-reads are found exactly, whatever the order
+of the input, with a position log keyed by arrival hour (see ``PositionLog``).
 """
 
 from __future__ import annotations
@@ -16,14 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.operators.messages import POSITION, classify_raw_trips
-from tripwise.streaming.preprocess import (
-    DEFAULT_DEDUP_DELAY,
-    dedup_positions,
-    enrich_accepted,
-    snapshot_dimension,
-    write_batch_partition,
-)
-from tripwise.streaming.runner import VersionedTable, drain
+from tripwise.streaming.preprocess import enrich_accepted, snapshot_dimension, write_batch_partition
+from tripwise.streaming.runner import PositionLog, VersionedTable, drain
 
 KEYS = ["entity_type", "entity_id"]
 SUMS = ("trip_count", "total_duration", "total_distance", "total_revenue")
@@ -44,16 +39,16 @@ def run_lifetime_job(
     drivers: DataFrame,
     out_dir: str,
     checkpoint: str,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ):
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
-    classified = dedup_positions(classify_raw_trips(raw, keep_value=True), POSITION, dedup_delay)
+    classified = classify_raw_trips(raw, keep_value=True)
+    positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
     totals = VersionedTable(spark, os.path.join(out_dir, "totals"))
     increments_path = os.path.join(out_dir, "increments")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = positions.fresh(batch, batch_id)
         rejected = batch.filter(F.col("reason").isNotNull()).select(*POSITION, "arrival_ts", "value", "reason")
         write_batch_partition(rejected, quarantine_path, batch_id)
         records = enrich_accepted(batch.filter(F.col("reason").isNull()), lookup)

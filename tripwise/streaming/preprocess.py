@@ -3,8 +3,8 @@
 Decode and validate every message, quarantine the rejects with their reason, look up the
 driver's vehicle type in a snapshot of the dimension taken once at start, fan each
 accepted trip out to four entity records and write the enriched layer partitioned by
-entity type. Re-reads of a log position are removed with bounded state (a watermark on
-the broker arrival time). Each micro-batch overwrites only its own ``batch`` partitions,
+entity type. Re-reads of a log position are removed exactly, in any input order, with a
+position log keyed by arrival hour. Each micro-batch overwrites only its own ``batch`` partitions,
 so a retried batch rewrites its output instead of adding to it.
 """
 
@@ -19,7 +19,7 @@ from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
 from tripwise.operators.messages import POSITION, classify_raw_trips
 from tripwise.operators.trips import driver_dimension, fan_out
 from tripwise.schemas import MEASURES, UNKNOWN
-from tripwise.streaming.runner import drain
+from tripwise.streaming.runner import PositionLog, drain
 
 # How far behind the newest arrival a re-read of a log position may still show up.
 DEFAULT_DEDUP_DELAY = "1 hour"
@@ -71,7 +71,6 @@ def run_preprocessing(
     drivers: DataFrame,
     out_dir: str,
     checkpoint: str,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ):
     """Run the preprocessing job over everything available in ``raw`` and stop.
 
@@ -80,12 +79,13 @@ def run_preprocessing(
     ``checkpoint`` to resume.
     """
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
-    classified = dedup_positions(classify_raw_trips(raw, keep_value=True), POSITION, dedup_delay)
+    classified = classify_raw_trips(raw, keep_value=True)
+    positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
     enriched_path = os.path.join(out_dir, "enriched")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = positions.fresh(batch, batch_id)
         accepted = batch.filter(F.col("reason").isNull())
         write_batch_partition(enrich_accepted(accepted, lookup), enriched_path, batch_id, ("entity_type",))
         rejected = batch.filter(F.col("reason").isNotNull()).select(*POSITION, "arrival_ts", "value", "reason")

@@ -74,3 +74,54 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._path(version))
         return True
+
+
+class PositionLog:
+    """Exact removal of re-read log positions across micro-batches, without dropping
+    anything as late.
+
+    A re-read is an identical copy of a row, so it carries the same arrival time as the
+    original. The log records every applied position under its arrival hour and batch id;
+    a batch is checked only against the hour folders it touches (read by path, so history
+    is never listed), and only against earlier batches, so a retried batch gets the same
+    answer. Storage grows with history and can be pruned by hour once re-reads of that
+    hour can no longer arrive.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], key_schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = f"{key_schema}, _hour string, batch string"
+
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch``, one per position, whose position no earlier batch applied.
+        Records them under ``batch_id``. The result is persisted; unpersist when done."""
+        from pyspark.sql import functions as F
+
+        label = f"{batch_id:012d}"
+        rows = batch.withColumn("_hour", F.date_format(F.date_trunc("hour", "arrival_ts"), "yyyyMMddHH")).dropDuplicates(self.keys)
+        rows = rows.persist()
+        hours = [r["_hour"] for r in rows.select("_hour").distinct().collect()]
+        paths = []
+        for hour in hours:
+            path = f"{self.root}/_hour={hour}"
+            hpath, fs = _hadoop_path(self.spark, path)
+            if fs.exists(hpath):
+                paths.append(path)
+        fresh = rows
+        if paths:
+            seen = (
+                self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+                .filter(F.col("batch") < F.lit(label))
+                .select(*self.keys, "_hour")
+            )
+            fresh = rows.join(seen, [*self.keys, "_hour"], "left_anti")
+        fresh = fresh.persist()
+        (
+            fresh.select(*self.keys, "_hour").withColumn("batch", F.lit(label))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_hour", "batch").parquet(self.root)
+        )
+        rows.unpersist()
+        return fresh.drop("_hour")
