@@ -97,3 +97,24 @@ def test_consumer_with_out_of_order_batches_equals_batch_view(spark, sf001):
     assert view.select(cols).exceptAll(got.select(cols)).count() == 0
     diff = got.join(view, "metric_key").filter(F.abs(got["total_revenue"] - view["total_revenue"]) > 1e-6)
     assert diff.count() == 0
+
+
+def test_preprocessing_restart_writes_each_record_once(spark, sf001):
+    from tripwise.streaming import preprocess
+
+    base = tempfile.mkdtemp(prefix="tripwise-test-")
+    feed, out, ck = (os.path.join(base, n) for n in ("feed", "out", "ck"))
+    log = read_table(spark, sf001, "trip_messages")
+    drivers = read_table(spark, sf001, "drivers")
+    files = os.path.join(feed, "*")
+    split_by_time(log, feed, "arrival_ts", 3, only=[1])
+    preprocess.run_preprocessing(spark, folder_stream(spark, files, RAW_LOG, max_files_per_trigger=1), drivers, out, ck)
+    split_by_time(log, feed, "arrival_ts", 3, only=[2, 3])
+    preprocess.run_preprocessing(spark, folder_stream(spark, files, RAW_LOG, max_files_per_trigger=1), drivers, out, ck)
+    enriched = preprocess.read_enriched(spark, out).select(*preprocess.ENRICHED_COLUMNS)
+    from tripwise.streaming.jobs import enrich_trip_stream
+
+    expected = enrich_trip_stream(spark, sf001)
+    assert enriched.exceptAll(expected).count() == 0 and expected.exceptAll(enriched).count() == 0
+    rejected = preprocess.read_quarantine(spark, out).select("partition", "offset")
+    assert rejected.count() == rejected.distinct().count() > 0
