@@ -49,22 +49,30 @@ class VersionedTable:
         marker, fs = _hadoop_path(self.spark, f"{self._path(version)}/_SUCCESS")
         return bool(fs.exists(marker))
 
-    def versions(self) -> list[int]:
+    def _candidates(self) -> list[int]:
         root, fs = _hadoop_path(self.spark, self.root)
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._complete(int(name[2:])):
-                found.append(int(name[2:]))
-        return sorted(found)
+        names = (status.getPath().getName() for status in fs.listStatus(root))
+        return sorted((int(n[2:]) for n in names if n.startswith("v=")), reverse=True)
+
+    def versions(self) -> list[int]:
+        """Every complete version, oldest first."""
+        return sorted(v for v in self._candidates() if self._complete(v))
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest complete version (below ``before`` if given). Checks markers from the
+        newest folder down, so the cost does not grow with the number of versions."""
+        for v in self._candidates():
+            if (before is None or v < before) and self._complete(v):
+                return v
+        return None
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
+        version = self.latest_version(before)
+        if version is None:
             return None
-        return self.spark.read.parquet(self._path(versions[-1]))
+        return self.spark.read.parquet(self._path(version))
 
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         if self._complete(version):
