@@ -42,8 +42,17 @@ BAD_MEASURE = "bad_measure"
 
 
 def distinct_positions(log: DataFrame, keys: list[str] = POSITION) -> DataFrame:
-    """One row per log position (re-reads of a position are identical copies)."""
-    return log.dropDuplicates(keys)
+    """One row per log position.
+
+    Re-reads of a position are identical copies of the whole row, so removing repeated
+    rows removes repeated positions. Grouping on every column (``keys`` included) keeps
+    this a partial + final hash aggregate, where de-duplicating on ``keys`` alone would
+    need ``first()`` over text columns and fall back to sort-based aggregation.
+    """
+    missing = [k for k in keys if k not in log.columns]
+    if missing:
+        raise ValueError(f"position columns {missing} are not in the rows")
+    return log.distinct()
 
 
 def _with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
