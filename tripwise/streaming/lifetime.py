@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.operators.messages import POSITION, classify_raw_trips
-from tripwise.streaming.preprocess import enrich_accepted, snapshot_dimension, write_batch_partition
+from tripwise.operators.messages import POSITION
+from tripwise.streaming.preprocess import enrich_accepted, slim_classified, snapshot_dimension, write_batch_partition
 from tripwise.streaming.runner import PositionLog, VersionedTable, drain
 
 KEYS = ["entity_type", "entity_id"]
@@ -41,7 +41,7 @@ def run_lifetime_job(
     checkpoint: str,
 ):
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
-    classified = classify_raw_trips(raw, keep_value=True)
+    classified = slim_classified(raw)
     positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
     totals = VersionedTable(spark, os.path.join(out_dir, "totals"))
     increments_path = os.path.join(out_dir, "increments")

@@ -52,6 +52,16 @@ def snapshot_dimension(spark: SparkSession, drivers: DataFrame, path: str, broad
     return prepare_lookup(stored, broadcast_limit)
 
 
+def slim_classified(raw: DataFrame) -> DataFrame:
+    """Decoded raw messages with only the columns the streaming jobs use; the message text
+    is kept for rejected rows only, so accepted rows stay small in every shuffle."""
+    classified = classify_raw_trips(raw, keep_value=True)
+    return classified.select(
+        *POSITION, "arrival_ts", "driver_id", "driver_key", "passenger_id", "h3_region", "start_time", *MEASURES,
+        "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    )
+
+
 def dedup_positions(stream: DataFrame, keys: list[str], delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Drop repeated log positions with state bounded by a watermark on arrival time."""
     return stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(keys)
@@ -79,7 +89,7 @@ def run_preprocessing(
     ``checkpoint`` to resume.
     """
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
-    classified = classify_raw_trips(raw, keep_value=True)
+    classified = slim_classified(raw)
     positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
     enriched_path = os.path.join(out_dir, "enriched")
     quarantine_path = os.path.join(out_dir, "quarantine")

@@ -89,47 +89,60 @@ class PositionLog:
     anything as late.
 
     A re-read is an identical copy of a row, so it carries the same arrival time as the
-    original. The log records every applied position under its arrival hour and batch id;
-    a batch is checked only against the hour folders it touches (read by path, so history
-    is never listed), and only against earlier batches, so a retried batch gets the same
-    answer. Storage grows with history and can be pruned by hour once re-reads of that
-    hour can no longer arrive.
+    original. Each batch records its applied positions (with their arrival hour, sorted by
+    it) in its own folder, plus one index row holding the batch's hour range. A new batch
+    reads the index, then only the folders of earlier batches whose hour range overlaps its
+    own, filtered to its hours; it anti-joins on (position, hour). A live stream overlaps a
+    few recent batches; a replay of history writes one folder. Checking only earlier
+    batches gives a retried batch the same answer. Storage grows with history and can be
+    pruned by batch once re-reads of those hours can no longer arrive.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], key_schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
-        self.schema = f"{key_schema}, _hour string, batch string"
+        self.schema = f"{key_schema}, _hour string"
+        self.index_schema = "first_hour string, last_hour string, batch string"
+
+    def _exists(self, path: str) -> bool:
+        hpath, fs = _hadoop_path(self.spark, path)
+        return bool(fs.exists(hpath))
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch``, one per position, whose position no earlier batch applied.
-        Records them under ``batch_id``. The result is persisted; unpersist when done."""
+        Records them under ``batch_id``. The result is persisted; unpersist when done.
+        Keep ``batch`` slim: every column rides through the de-duplication shuffle."""
         from pyspark.sql import functions as F
 
         label = f"{batch_id:012d}"
-        rows = batch.withColumn("_hour", F.date_format(F.date_trunc("hour", "arrival_ts"), "yyyyMMddHH")).dropDuplicates(self.keys)
-        rows = rows.persist()
-        hours = [r["_hour"] for r in rows.select("_hour").distinct().collect()]
-        paths = []
-        for hour in hours:
-            path = f"{self.root}/_hour={hour}"
-            hpath, fs = _hadoop_path(self.spark, path)
-            if fs.exists(hpath):
-                paths.append(path)
+        rows = batch.withColumn("_hour", F.date_format(F.date_trunc("hour", "arrival_ts"), "yyyyMMddHH"))
+        # Copies of a position are identical rows: a whole-row distinct removes them with a
+        # hash aggregate (de-duplicating on the keys alone would sort).
+        rows = rows.distinct().persist()
+        span = rows.agg(F.min("_hour").alias("a"), F.max("_hour").alias("b")).first()
         fresh = rows
-        if paths:
-            seen = (
-                self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
-                .filter(F.col("batch") < F.lit(label))
-                .select(*self.keys, "_hour")
+        index_dir = f"{self.root}/_index"
+        if span["a"] is not None and self._exists(index_dir):
+            index = self.spark.read.schema(self.index_schema).option("basePath", index_dir).parquet(index_dir)
+            earlier = index.filter(
+                (F.col("batch") < F.lit(label)) & (F.col("last_hour") >= F.lit(span["a"])) & (F.col("first_hour") <= F.lit(span["b"]))
             )
-            fresh = rows.join(seen, [*self.keys, "_hour"], "left_anti")
-        fresh = fresh.persist()
-        (
-            fresh.select(*self.keys, "_hour").withColumn("batch", F.lit(label))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_hour", "batch").parquet(self.root)
+            paths = [f"{self.root}/batch={r['batch']}" for r in earlier.select("batch").distinct().collect()]
+            paths = [p for p in paths if self._exists(p)]
+            if paths:
+                seen = (
+                    self.spark.read.schema(self.schema).parquet(*paths)
+                    .filter((F.col("_hour") >= F.lit(span["a"])) & (F.col("_hour") <= F.lit(span["b"])))
+                )
+                fresh = rows.join(seen, [*self.keys, "_hour"], "left_anti").persist()
+        fresh.select(*self.keys, "_hour").sortWithinPartitions("_hour").write.mode("overwrite").parquet(
+            f"{self.root}/batch={label}"
         )
-        rows.unpersist()
+        if span["a"] is not None:
+            self.spark.createDataFrame([(span["a"], span["b"])], "first_hour string, last_hour string").coalesce(1).write.mode(
+                "overwrite"
+            ).parquet(f"{index_dir}/batch={label}")
+        if fresh is not rows:
+            rows.unpersist()
         return fresh.drop("_hour")
