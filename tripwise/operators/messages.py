@@ -55,11 +55,23 @@ def distinct_positions(log: DataFrame, keys: list[str] = POSITION) -> DataFrame:
     return log.distinct()
 
 
+def spread_for_decoding(log: DataFrame) -> DataFrame:
+    """Give JSON decoding every core when a batch input has fewer splits than the cluster's
+    parallelism (a small or single-row-group file). Large inputs already have many more
+    splits than cores and are left alone, as are streams."""
+    if log.isStreaming:
+        return log
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def _with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once into ``_msg``; for each field in ``typed`` also add its variant
     type as ``_t_<field>``. Each layer is a separate projection that references the one
     below several times, so the optimizer keeps the parse and the type computation single."""
-    parsed = log.withColumn("_msg", parse_object(F.col("value"), schema))
+    parsed = spread_for_decoding(log).withColumn("_msg", parse_object(F.col("value"), schema))
     if typed:
         parsed = parsed.select("*", *[variant_type(F.col("_msg")[f]).alias(f"_t_{f}") for f in typed])
     return parsed
