@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripwise.operators import backfill as B
 from tripwise.operators import messages as MSG
 from tripwise.operators import trips as T
-from tripwise.plans import trip_metrics, trip_reports
+from tripwise.plans import trip_reports
 from tripwise.schemas import TRIPS
 from tripwise.sources.jsonl import append_jsonl, read_jsonl
 from tripwise.sources.tables import SchemaMismatch, read_table

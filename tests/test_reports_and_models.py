@@ -9,7 +9,6 @@ import pandas as pd
 
 from tripwise.operators import models as M
 from tripwise.operators import reports as R
-from tripwise.operators import sketches as S
 from tripwise.plans import trip_metrics, trip_reports
 
 

@@ -146,7 +146,3 @@ def is_json_integer(v: Column) -> Column:
 def iso_timestamp(s: Column) -> Column:
     """ISO-8601 date-time text read as UTC; anything else gives NULL."""
     return F.try_to_timestamp(s, F.lit(ISO_DATETIME))
-
-
-def id_or_unknown(s: Column, unknown: str = "unknown") -> Column:
-    return F.coalesce(s, F.lit(unknown))

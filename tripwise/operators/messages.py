@@ -297,7 +297,3 @@ def decode_cache_entries(cache: DataFrame) -> DataFrame:
         iso_timestamp(msg["start_time"]).alias("start_time"),
         "expires_at",
     )
-
-
-def key_field_of(entity: str) -> str:
-    return KEY_FIELD[entity]

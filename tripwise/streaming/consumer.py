@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.operators import sessions as SS
-from tripwise.operators import totals as TT
 from tripwise.operators.messages import TOPIC_POSITION, dispatch_aggregates
 from tripwise.schemas import IDLE_TTL_SECONDS
 from tripwise.streaming.preprocess import write_batch_partition
@@ -199,8 +198,3 @@ def read_serving(spark: SparkSession, out_dir: str, as_of=None) -> DataFrame:
         "metric_key", "entity_type", "entity_id", "trip_count", "avg_duration", "total_distance",
         "total_revenue", "last_write", "expires_at",
     )
-
-
-def merge_into_store(current: DataFrame, results: DataFrame) -> DataFrame:
-    """One-shot upsert of decoded window results into an existing totals store."""
-    return TT.upsert_totals(current, results)
