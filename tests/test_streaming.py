@@ -118,3 +118,24 @@ def test_preprocessing_restart_writes_each_record_once(spark, sf001):
     assert enriched.exceptAll(expected).count() == 0 and expected.exceptAll(enriched).count() == 0
     rejected = preprocess.read_quarantine(spark, out).select("partition", "offset")
     assert rejected.count() == rejected.distinct().count() > 0
+
+
+def test_late_cutoff_keeps_everything_with_unbounded_lateness(spark, sf001):
+    from tripwise.plans import trip_metrics
+    from tripwise.streaming.late_cutoff import publish_by_arrival, run_late_cutoff
+
+    base = tempfile.mkdtemp(prefix="tripwise-test-")
+    feed = os.path.join(base, "feed")
+    publish_by_arrival(read_table(spark, sf001, "trips"), feed, "2 days")
+    drivers = read_table(spark, sf001, "drivers")
+    cols = ["entity_type", "entity_id", "window_start", "trip_count"]
+    loose = run_late_cutoff(spark, feed, drivers, os.path.join(base, "a"), os.path.join(base, "ca"), lateness="3650 days")
+    expected = trip_metrics.all_entity_window_metrics(spark, sf001)
+    assert loose.select(cols).exceptAll(expected.select(cols)).count() == 0
+    assert expected.select(cols).exceptAll(loose.select(cols)).count() == 0
+    tight = run_late_cutoff(spark, feed, drivers, os.path.join(base, "b"), os.path.join(base, "cb"), lateness="1 minute")
+    joined = tight.alias("t").join(expected.alias("e"), ["entity_type", "entity_id", "window_start"], "left")
+    assert joined.filter("e.trip_count IS NULL OR t.trip_count > e.trip_count").count() == 0
+    kept = tight.filter("entity_type = 'driver'").agg(F.sum("trip_count")).first()[0]
+    total = expected.filter("entity_type = 'driver'").agg(F.sum("trip_count")).first()[0]
+    assert 0 < kept < total

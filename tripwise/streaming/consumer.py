@@ -28,7 +28,7 @@ from tripwise.operators import sessions as SS
 from tripwise.operators.messages import TOPIC_POSITION, dispatch_aggregates
 from tripwise.schemas import IDLE_TTL_SECONDS
 from tripwise.streaming.preprocess import write_batch_partition
-from tripwise.streaming.runner import PositionLog, VersionedTable, drain
+from tripwise.streaming.runner import PositionLog, VersionedTable, launch
 
 KEYS = ["entity_type", "entity_id"]
 SUM_COLUMNS = ("trip_count", "weighted_duration", "total_distance", "total_revenue")
@@ -142,8 +142,9 @@ def serving_rows(snapshot: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> Da
     )
 
 
-def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, checkpoint: str):
-    """Run the consumer over everything available in ``aggregates`` and stop.
+def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, checkpoint: str, every: str | None = None):
+    """Run the consumer over everything available in ``aggregates`` and stop (or, with
+    ``every``, keep running on that processing-time trigger).
 
     Tables under ``out_dir``: ``totals`` and ``sessions`` (versioned by batch, partitioned
     by entity type), ``day_log`` (per-day write summaries, one partition per batch) and
@@ -176,7 +177,7 @@ def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, check
         folded.unpersist()
         batch.unpersist()
 
-    return drain(decoded.writeStream.foreachBatch(write), checkpoint)
+    return launch(decoded.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:

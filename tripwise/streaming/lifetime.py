@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators.messages import POSITION
 from tripwise.streaming.preprocess import enrich_accepted, slim_classified, snapshot_dimension, write_batch_partition
-from tripwise.streaming.runner import PositionLog, VersionedTable, drain
+from tripwise.streaming.runner import PositionLog, VersionedTable, launch
 
 KEYS = ["entity_type", "entity_id"]
 SUMS = ("trip_count", "total_duration", "total_distance", "total_revenue")
@@ -39,7 +39,10 @@ def run_lifetime_job(
     drivers: DataFrame,
     out_dir: str,
     checkpoint: str,
+    every: str | None = None,
 ):
+    """Run the lifetime totals job over everything available in ``raw`` and stop (or, with
+    ``every``, keep running on that processing-time trigger)."""
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
     classified = slim_classified(raw)
     positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
@@ -59,7 +62,7 @@ def run_lifetime_job(
         totals.commit(both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]), batch_id)
         batch.unpersist()
 
-    return drain(classified.writeStream.foreachBatch(write), checkpoint)
+    return launch(classified.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_lifetime(spark: SparkSession, out_dir: str) -> DataFrame:

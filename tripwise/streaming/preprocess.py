@@ -19,7 +19,7 @@ from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
 from tripwise.operators.messages import POSITION, classify_raw_trips
 from tripwise.operators.trips import driver_dimension, fan_out
 from tripwise.schemas import MEASURES, UNKNOWN
-from tripwise.streaming.runner import PositionLog, drain
+from tripwise.streaming.runner import PositionLog, launch
 
 # How far behind the newest arrival a re-read of a log position may still show up.
 DEFAULT_DEDUP_DELAY = "1 hour"
@@ -81,8 +81,10 @@ def run_preprocessing(
     drivers: DataFrame,
     out_dir: str,
     checkpoint: str,
+    every: str | None = None,
 ):
-    """Run the preprocessing job over everything available in ``raw`` and stop.
+    """Run the preprocessing job over everything available in ``raw`` and stop (or, with
+    ``every``, keep running on that processing-time trigger).
 
     Writes ``out_dir/enriched`` (partitioned by entity_type and batch) and
     ``out_dir/quarantine`` (rejected messages with their reason). Restart with the same
@@ -102,7 +104,7 @@ def run_preprocessing(
         write_batch_partition(rejected, quarantine_path, batch_id)
         batch.unpersist()
 
-    return drain(classified.writeStream.foreachBatch(write), checkpoint)
+    return launch(classified.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:

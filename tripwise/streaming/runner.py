@@ -16,6 +16,15 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = N
     return query
 
 
+def launch(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a job. With ``every`` None, process what is available and stop (a backfill or
+    a bounded replay); otherwise keep running with a processing-time trigger of that
+    interval (for example "5 seconds") and return the running query."""
+    if every is None:
+        return drain(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def watermark_of(query: StreamingQuery) -> str | None:
     """Event-time watermark reached by the last micro-batch (ISO text), if any."""
     progress = query.lastProgress or {}
