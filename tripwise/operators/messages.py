@@ -61,10 +61,13 @@ def spread_for_decoding(log: DataFrame) -> DataFrame:
     splits than cores and are left alone, as are streams."""
     if log.isStreaming:
         return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
+    try:
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        splits = log.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
         return log
-    return log.repartition(cores)
+    return log if splits >= cores else log.repartition(cores)
 
 
 def _with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
