@@ -4,7 +4,6 @@ replayed input changes nothing."""
 import os
 import tempfile
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripwise.plans import serving_views, trip_metrics
@@ -17,11 +16,19 @@ from tripwise.streaming.window_jobs import run_bounded_window_job
 
 
 def split_by_time(df, folder, column, parts, only=None):
-    """Write ``df`` as ``parts`` files under ``folder``, each a consecutive slice of
-    ``column``; ``only`` limits which slices (1-based) are written now."""
-    ranked = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy(column)))
+    """Write ``df`` as ``parts`` files under ``folder``, each a consecutive range of
+    ``column`` (exact quantile bounds); ``only`` limits which ranges (1-based) are written."""
+    seconds = F.unix_micros(column)
+    bounds = df.select(seconds.alias("_us")).approxQuantile("_us", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None, *bounds, None]
     for i in only or range(1, parts + 1):
-        ranked.filter(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(os.path.join(folder, f"part{i:02d}"))
+        lo, hi = edges[i - 1], edges[i]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (seconds > F.lit(lo))
+        if hi is not None:
+            cond = cond & (seconds <= F.lit(hi))
+        df.filter(cond).coalesce(1).write.parquet(os.path.join(folder, f"part{i:02d}"))
 
 
 def test_lifetime_stream_survives_restart_and_replay(spark, sf001):

@@ -127,7 +127,11 @@ def stream_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_window_messages(windows: DataFrame, partitions: int = 3) -> DataFrame:
     """Window results as aggregate-layer log rows: topic, a partition chosen by entity id,
     an offset identifying the (entity, window) result (so a replay lands on the same
-    position), arrival just after the window end, and the six-field JSON value."""
+    position), arrival just after the window end, and the six-field JSON value.
+
+    The offset is a 64-bit hash of (entity type, entity id, window start): two results
+    share a position only on a hash collision, about n^2 / 2^65 for n results per
+    partition (under 1e-7 for a million)."""
     return windows.select(
         F.concat(F.lit("aggregated."), F.col("entity_type")).alias("topic"),
         F.pmod(F.xxhash64("entity_id"), F.lit(partitions)).cast("int").alias("partition"),

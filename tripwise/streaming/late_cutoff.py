@@ -25,12 +25,13 @@ DEFAULT_SLICE = "1 day"
 
 def publish_by_arrival(trips: DataFrame, folder: str, slice_length: str = DEFAULT_SLICE) -> None:
     """Write trips as a feed: one partition folder per arrival slice, rows within each
-    slice in arrival order."""
+    file in arrival order. Range partitioning on arrival time keeps the order and splits a
+    busy slice across tasks instead of giving each slice a single task."""
     slot = F.date_format(F.window("arrival_ts", slice_length).start, "yyyyMMddHHmmss").alias("slice")
     (
         trips.withColumn("slice", slot)
-        .repartition("slice")
-        .sortWithinPartitions("arrival_ts")
+        .repartitionByRange("arrival_ts", "trip_id")
+        .sortWithinPartitions("arrival_ts", "trip_id")
         .write.mode("overwrite")
         .partitionBy("slice")
         .parquet(folder)
