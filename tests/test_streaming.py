@@ -1,6 +1,7 @@
 """Streaming jobs: stream equals batch over several micro-batches, restarts lose nothing,
 replayed input changes nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -15,6 +16,9 @@ from tripwise.streaming.jobs import _trip_records
 from tripwise.streaming.window_jobs import run_bounded_window_job
 
 
+T0 = dt.datetime(2024, 3, 4)
+
+
 def split_by_time(df, folder, column, parts, only=None):
     """Write ``df`` as ``parts`` files under ``folder``, each a consecutive range of
     ``column`` (exact quantile bounds); ``only`` limits which ranges (1-based) are written."""
@@ -146,3 +150,21 @@ def test_late_cutoff_keeps_everything_with_unbounded_lateness(spark, sf001):
     kept = tight.filter("entity_type = 'driver'").agg(F.sum("trip_count")).first()[0]
     total = expected.filter("entity_type = 'driver'").agg(F.sum("trip_count")).first()[0]
     assert 0 < kept < total
+
+
+def test_window_job_message_layer_decodes_to_its_windows(spark, sf001):
+    from tripwise.operators.messages import dispatch_aggregates
+    from tripwise.operators.totals import merge_metrics
+    from tripwise.streaming.jobs import encode_window_messages
+
+    windows = spark.createDataFrame(
+        [("driver", "d 1", T0, T0 + dt.timedelta(minutes=5), 3, 10.5, 4.0, 30.25, T0), ("h3", "6.0", T0, T0 + dt.timedelta(minutes=5), 2, 7.0, 1.5, 9.0, None)],
+        "entity_type string, entity_id string, window_start timestamp, window_end timestamp, trip_count long, "
+        "avg_duration double, total_distance double, total_revenue double, start_time timestamp",
+    )
+    decoded = dispatch_aggregates(encode_window_messages(windows))
+    got = {r["entity_id"]: r for r in decoded.collect()}
+    assert got["d 1"]["trip_count"] == 3 and got["d 1"]["total_revenue"] == 30.25 and got["d 1"]["start_time"] == T0
+    assert got["6.0"]["entity_type"] == "h3" and got["6.0"]["start_time"] is None
+    merged = merge_metrics(decoded, ["entity_type", "entity_id"]).filter("entity_id = 'd 1'").first()
+    assert merged["avg_duration"] == 10.5

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripwise.operators import trips as T
 from tripwise.operators.messages import TOPIC_POSITION, parse_enriched
@@ -56,6 +57,10 @@ def _entity_window_job(spark: SparkSession, data_dir: str, entity: str) -> DataF
     stream = parse_enriched(table_stream(spark, data_dir, "enriched_messages"), entity, dedup=False)
     deduped = preprocess.dedup_positions(stream, TOPIC_POSITION)
     batch = parse_enriched(read_table(spark, data_dir, "enriched_messages"), entity)
+
+    def encode(windows: DataFrame) -> DataFrame:
+        return encode_window_messages(windows.withColumnRenamed(key, "entity_id").withColumn("entity_type", F.lit(entity)))
+
     windows = run_bounded_window_job(
         spark,
         deduped.withColumnRenamed("entity_id", key),
@@ -64,6 +69,7 @@ def _entity_window_job(spark: SparkSession, data_dir: str, entity: str) -> DataF
         out,
         ck,
         lateness=None,
+        layer=(os.path.join(os.path.dirname(out), "aggregated"), encode),
     )
     return windows.select(key, *WINDOW_COLUMNS)
 
@@ -95,7 +101,8 @@ def stream_window_metrics(spark: SparkSession, data_dir: str, lateness: str = "1
     drivers = read_table(spark, data_dir, "drivers")
     stream = _trip_records(table_stream(spark, data_dir, "trips"), drivers)
     batch = _trip_records(read_table(spark, data_dir, "trips"), drivers)
-    windows = run_bounded_window_job(spark, stream, batch, KEYS, out, ck, lateness=lateness)
+    layer = (os.path.join(os.path.dirname(out), "aggregated"), encode_window_messages)
+    windows = run_bounded_window_job(spark, stream, batch, KEYS, out, ck, lateness=lateness, layer=layer)
     return windows.select(*KEYS, *WINDOW_COLUMNS)
 
 
@@ -158,11 +165,12 @@ def end_to_end_trip_metrics(spark: SparkSession, data_dir: str, lateness: str =
     enriched_schema = preprocess.read_enriched(spark, out["pre"]).schema
     enriched_stream = folder_stream(spark, enriched_dir, enriched_schema).drop("batch")
     enriched_batch = spark.read.parquet(enriched_dir).drop("batch")
-    windows = run_bounded_window_job(
-        spark, enriched_stream, enriched_batch, KEYS, out["windows"], ck["windows"], lateness=lateness
+    run_bounded_window_job(
+        spark, enriched_stream, enriched_batch, KEYS, out["windows"], ck["windows"], lateness=lateness,
+        layer=(out["aggregated"], encode_window_messages),
     )
-    encode_window_messages(windows).write.mode("overwrite").parquet(out["aggregated"])
-    aggregated = folder_stream(spark, out["aggregated"], TOPIC_LOG)
+    layer_schema = StructType([*TOPIC_LOG.fields, StructField("batch", StringType())])
+    aggregated = folder_stream(spark, out["aggregated"], layer_schema).drop("batch")
     consumer.run_consumer(spark, aggregated, out["consumer"], ck["consumer"])
     return consumer.read_totals(spark, out["consumer"])
 
