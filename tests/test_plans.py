@@ -52,3 +52,13 @@ def test_no_python_evaluation(spark, sf001, job):
     text = plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+@pytest.mark.parametrize(
+    "job", [message_checks.decode_raw_trips, message_checks.rejected_trips, message_checks.parse_enriched, message_checks.dispatch_aggregates]
+)
+def test_each_message_is_parsed_once(spark, sf001, job):
+    # Filters must not copy the JSON parse into their conditions; the parse sits in one
+    # generator, which shows up a fixed few times in the plan text.
+    text = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("from_json(") <= 3

@@ -70,13 +70,28 @@ def spread_for_decoding(log: DataFrame) -> DataFrame:
     return log if splits >= cores else log.repartition(cores)
 
 
+def pinned(df: DataFrame, *columns) -> DataFrame:
+    """Add ``columns``, evaluated exactly once per row.
+
+    They are produced by a one-element generator. A filter or projection above cannot be
+    pushed through a generator or merged into it, so a later condition on these columns
+    reads them instead of re-evaluating (for example) a JSON parse inside the filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
+def pin_all(df: DataFrame) -> DataFrame:
+    """The same rows, every column computed once below anything placed on top."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once into ``_msg``; for each field in ``typed`` also add its variant
-    type as ``_t_<field>``. Each layer is a separate projection that references the one
-    below several times, so the optimizer keeps the parse and the type computation single."""
-    parsed = spread_for_decoding(log).withColumn("_msg", parse_object(F.col("value"), schema))
+    type as ``_t_<field>``. Both layers are pinned (see :func:`pinned`), so the parse and
+    the type computation run once per row whatever filters follow."""
+    parsed = pinned(spread_for_decoding(log), parse_object(F.col("value"), schema).alias("_msg"))
     if typed:
-        parsed = parsed.select("*", *[variant_type(F.col("_msg")[f]).alias(f"_t_{f}") for f in typed])
+        parsed = pinned(parsed, *[variant_type(F.col("_msg")[f]).alias(f"_t_{f}") for f in typed])
     return parsed
 
 
@@ -110,7 +125,7 @@ def classify_raw_trips(log: DataFrame, keep_value: bool = False) -> DataFrame:
         msg["driver_id"].alias("driver_key"),
     )
     reason = F.when(F.col("_not_object"), F.lit(NOT_OBJECT)).when(bad, F.lit(BAD_MEASURE))
-    return decoded.withColumn("reason", reason).drop("_not_object")
+    return pin_all(decoded.withColumn("reason", reason).drop("_not_object"))
 
 
 def decode_raw_trips(log: DataFrame) -> DataFrame:
@@ -235,7 +250,7 @@ def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True
     ok = F.lit(True)
     for m in MEASURES:
         ok = ok & F.col(m).isNotNull()
-    out = out.filter(ok)
+    out = pin_all(out).filter(ok)
     return distinct_positions(out, TOPIC_POSITION) if dedup else out
 
 
@@ -267,6 +282,7 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool =
     ok = F.col("entity_id").isNotNull()
     for m in AGGREGATE_MEASURES:
         ok = ok & F.col(m).isNotNull()
+    out = pin_all(out)
     out = (out.withColumn("decoded", ok) if keep_skipped else out.filter(ok)).select(
         *TOPIC_POSITION,
         "arrival_ts",
