@@ -58,10 +58,13 @@ def distinct_positions(log: DataFrame, keys: list[str] = POSITION) -> DataFrame:
 def spread_for_decoding(log: DataFrame) -> DataFrame:
     """Give JSON decoding every core when a batch input has fewer splits than the cluster's
     parallelism (a small or single-row-group file). Large inputs already have many more
-    splits than cores and are left alone, as are streams."""
+    splits than cores and are left alone, as are streams and inputs that already shuffle
+    (counting their partitions would run their shuffle stages early)."""
     if log.isStreaming:
         return log
     try:
+        if "Exchange" in log._jdf.queryExecution().executedPlan().toString():
+            return log
         cores = log.sparkSession.sparkContext.defaultParallelism
         splits = log.rdd.getNumPartitions()
     except Exception:
@@ -85,7 +88,7 @@ def pin_all(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
+def with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` once into ``_msg``; for each field in ``typed`` also add its variant
     type as ``_t_<field>``. Both layers are pinned (see :func:`pinned`), so the parse and
     the type computation run once per row whatever filters follow."""
@@ -111,7 +114,7 @@ def classify_raw_trips(log: DataFrame, keep_value: bool = False) -> DataFrame:
     bad = F.lit(False)
     for m in MEASURES:
         bad = bad | F.col(m).isNull()
-    decoded = _with_message(log, RAW_TRIP_SCHEMA, MEASURES).select(
+    decoded = with_message(log, RAW_TRIP_SCHEMA, MEASURES).select(
         *POSITION,
         "arrival_ts",
         *(["value"] if keep_value else []),
@@ -152,7 +155,7 @@ def rejected_trips(log: DataFrame) -> DataFrame:
 def lenient_measures(log: DataFrame) -> DataFrame:
     """Lenient measure reading of every distinct JSON-object message: unreadable values give 0."""
     msg = F.col("_msg")
-    decoded = _with_message(log, RAW_TRIP_SCHEMA, MEASURES).filter(msg.isNotNull())
+    decoded = with_message(log, RAW_TRIP_SCHEMA, MEASURES).filter(msg.isNotNull())
     out = decoded.select(*POSITION, *[lenient_measure(msg[m], _t(m)).alias(m) for m in MEASURES])
     return distinct_positions(out)
 
@@ -180,7 +183,7 @@ def message_quality(log: DataFrame) -> DataFrame:
 def duplicate_trips(log: DataFrame) -> DataFrame:
     """Trips whose id reached the log at two or more distinct positions."""
     msg = F.col("_msg")
-    decoded = _with_message(log, RAW_TRIP_SCHEMA).filter(msg.isNotNull() & is_json_integer(msg["trip_id"]))
+    decoded = with_message(log, RAW_TRIP_SCHEMA).filter(msg.isNotNull() & is_json_integer(msg["trip_id"]))
     positions = distinct_positions(
         decoded.select(
             *POSITION,
@@ -205,7 +208,8 @@ def raw_field_inventory(log: DataFrame) -> DataFrame:
         F.map_entries(fields),
         lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")),
     )
-    per_message = log.select(*POSITION, F.array_distinct(pairs).alias("_pairs")).filter(F.col("_pairs").isNotNull())
+    spread = spread_for_decoding(log).select(*POSITION, "value")
+    per_message = pinned(spread, F.array_distinct(pairs).alias("_pairs")).drop("value").filter(F.col("_pairs").isNotNull())
     exploded = distinct_positions(per_message).select(F.inline("_pairs"))
     return exploded.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -238,7 +242,7 @@ def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True
         F.col("entity_type").isNotNull()
     )
     msg = F.col("_msg")
-    decoded = _with_message(typed, ENRICHED_SCHEMA, MEASURES).filter(msg.isNotNull())
+    decoded = with_message(typed, ENRICHED_SCHEMA, MEASURES).filter(msg.isNotNull())
     out = decoded.select(
         *TOPIC_POSITION,
         "arrival_ts",
@@ -268,7 +272,7 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool =
         F.col("entity_type").isNotNull()
     )
     msg = F.col("_msg")
-    decoded = _with_message(typed, AGGREGATED_SCHEMA, AGGREGATE_MEASURES)
+    decoded = with_message(typed, AGGREGATED_SCHEMA, AGGREGATE_MEASURES)
     if not keep_skipped:
         decoded = decoded.filter(msg.isNotNull())
     out = decoded.select(
@@ -303,7 +307,7 @@ def decode_cache_entries(cache: DataFrame) -> DataFrame:
     """Every serving-cache entry as typed metrics with its expiry; undecodable values flagged."""
     msg = F.col("_msg")
     has_sep = F.instr("metric_key", ":") > 0
-    decoded = _with_message(cache, CACHE_SCHEMA)
+    decoded = with_message(cache, CACHE_SCHEMA)
     return decoded.select(
         "metric_key",
         F.when(has_sep, F.substring_index("metric_key", ":", 1)).alias("entity_type"),

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.coerce import optional_number, parse_object
+from tripwise.functions.coerce import optional_number
 from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
-from tripwise.operators.messages import CACHE_SCHEMA
+from tripwise.operators.messages import CACHE_SCHEMA, with_message
 
 
 def is_live(as_of: Column) -> Column:
@@ -39,7 +39,7 @@ def get_metrics(
     keys = requests.select(F.concat(F.col("entity"), F.lit(":"), F.col("id")).alias("metric_key")).distinct()
     hits = live_entries(cache, as_of).join(prepare_lookup(keys, broadcast_limit), "metric_key", "left_semi")
     msg = F.col("_msg")
-    decoded = hits.withColumn("_msg", parse_object(F.col("value"), CACHE_SCHEMA)).filter(msg.isNotNull())
+    decoded = with_message(hits, CACHE_SCHEMA).filter(msg.isNotNull())
     return decoded.select(
         "metric_key",
         optional_number(msg["trip_count"]).cast("long").alias("trip_count"),
@@ -71,8 +71,7 @@ def drift_audit(cache: DataFrame, totals: DataFrame, as_of: Column) -> DataFrame
     """Full outer comparison of live, decodable cache entries with the lifetime store."""
     msg = F.col("_msg")
     cached = (
-        live_entries(cache, as_of)
-        .withColumn("_msg", parse_object(F.col("value"), CACHE_SCHEMA))
+        with_message(live_entries(cache, as_of), CACHE_SCHEMA)
         .filter(msg.isNotNull())
         .select(
             "metric_key",
