@@ -27,6 +27,12 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.rejected_trips(_log(spark, data_dir, "trip_messages"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw trip messages per UTC day of arrival and rejection reason."""
+    rejected = MSG.rejected_trips(_log(spark, data_dir, "trip_messages"))
+    return rejected.groupBy(F.to_date("arrival_ts").alias("day"), "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def lenient_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.lenient_measures(_log(spark, data_dir, "trip_messages"))
 
