@@ -58,7 +58,7 @@ def test_absent_price_counts_as_zero(spark):
     assert row["reason"] is None and row["price"] == 0.0
 
 
-@pytest.mark.parametrize("raw", ["[1]", "null", "{bad", "", "5", '"x"'])
+@pytest.mark.parametrize("raw", ["[1]", "null", "{bad", "", "5", '"x"', '{"price": 1} trailing'])
 def test_non_objects_are_rejected(spark, raw):
     assert decode(spark, [raw])[0]["reason"] == "not_object"
 

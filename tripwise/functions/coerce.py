@@ -32,9 +32,13 @@ def message_schema(text_fields: tuple[str, ...], variant_fields: tuple[str, ...]
 
 
 def parse_object(value: Column, schema: StructType) -> Column:
-    """Parse ``value`` into ``schema``; a non-object value leaves the whole struct NULL."""
+    """Parse ``value`` into ``schema``; a non-object value leaves the whole struct NULL.
+
+    The reader stops after the first complete value, so text trailing an object (``{} x``)
+    is caught by requiring the text to end with the object's closing brace."""
     parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+    ends_as_object = value.rlike(r"\}\s*$")
+    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_as_object, parsed)
 
 
 def is_object(parsed: Column) -> Column:
