@@ -108,6 +108,7 @@ def fold_snapshots(spark: SparkSession, writes: DataFrame, folder: str) -> DataF
     """
     staged = os.path.join(folder, "writes")
     writes.withColumn("day", F.to_date("ts")).write.mode("overwrite").partitionBy("day").parquet(staged)
+    # One value per day of history: the fold's schedule, not data.
     days = sorted(r["day"] for r in spark.read.parquet(staged).select("day").distinct().collect())
     previous = None
     for day in days:

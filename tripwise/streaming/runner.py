@@ -137,6 +137,7 @@ class PositionLog:
             earlier = index.filter(
                 (F.col("batch") < F.lit(label)) & (F.col("last_hour") >= F.lit(span["a"])) & (F.col("first_hour") <= F.lit(span["b"]))
             )
+            # One small index row per earlier batch whose hours overlap this one's.
             paths = [f"{self.root}/batch={r['batch']}" for r in earlier.select("batch").distinct().collect()]
             paths = [p for p in paths if self._exists(p)]
             if paths:
