@@ -32,6 +32,24 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(*parts, *[p.isNull() for p in parts])
 
 
+def kind_counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    """``n_<kind>`` for an array of spans with a ``kind``."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return [count(kind) for kind in kinds]
+
+
+def span_texts(spans: str, base: tuple[str, ...]) -> list[Column]:
+    """``base_sha256``, a digest of the spans of ``base`` kinds to compare scans by, and ``spans``, all as text."""
+    def text(found: Column) -> Column:
+        return F.array_join(F.transform(
+            found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return [F.sha2(text(F.filter(spans, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+            text(F.col(spans)).alias("spans")]
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (names are not case-sensitive)."""
     taken = {c.lower() for c in df.columns}
@@ -54,12 +72,21 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") ->
     return docs.withColumn(key, document_key(docs)).join(right, key, how), names
 
 
-def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+# Removes the shuffle files of a query when it ends. Safe here: what was written is never recomputed.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(spark: SparkSession, df: DataFrame, job: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint root and read it back.
 
     The written table cuts the lineage, survives lost executors and has a known size, which lets
     Spark broadcast it only where it is small.
     """
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import decontamination, extendible_shards, line_frequency, simhash_dedup, source_mix
+from tripwise.llm import (
+    decontamination, extendible_shards, katz_model, license_scan, line_frequency, personal_data, secret_scan,
+    simhash_dedup, source_mix,
+)
 from tripwise.sources.tables import table_path
 
 
@@ -47,3 +50,23 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every document, and the least id among its near duplicates."""
     grouped = simhash_dedup.near_duplicate_groups(spark, table(spark, data_dir, "documents"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model learnt from six sevenths of the corpus finds every text."""
+    return katz_model.score_documents(spark, table(spark, data_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every text."""
+    return secret_scan.secret_digests(table(spark, data_dir, "documents"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that holds a licence notice, with its licence family."""
+    return license_scan.scan_licenses(spark, table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every text."""
+    return personal_data.personal_data_digests(spark, table(spark, data_dir, "documents"))
