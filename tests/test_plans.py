@@ -62,18 +62,3 @@ def test_each_message_is_parsed_once(spark, sf001, job):
     # generator, which shows up a fixed few times in the plan text.
     text = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert text.count("from_json(") <= 3
-
-
-def test_decoding_spreads_only_under_split_scans(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from tripwise.operators.messages import spread_for_decoding
-    from tripwise.sources.tables import read_table
-
-    log = read_table(spark, sf001, "trip_messages")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_for_decoding(log).rdd.getNumPartitions() == max(cores, log.rdd.getNumPartitions())
-    wide = log.repartition(cores * 2)
-    assert spread_for_decoding(wide) is wide
-    shuffled = log.groupBy("partition").agg(F.max("value").alias("value"))
-    assert spread_for_decoding(shuffled) is shuffled

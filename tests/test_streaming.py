@@ -12,8 +12,9 @@ from tripwise.schemas import RAW_LOG, TOPIC_LOG, TRIPS
 from tripwise.sources.streams import folder_stream
 from tripwise.sources.tables import read_table
 from tripwise.streaming import consumer, lifetime
-from tripwise.streaming.jobs import _trip_records
-from tripwise.streaming.window_jobs import run_bounded_window_job
+from tripwise.session import utc_literal
+from tripwise.streaming.jobs import KEYS, _trip_records, dedup_redelivered_messages, encode_window_messages
+from tripwise.streaming.window_jobs import publish_windows, run_window_job
 
 
 T0 = dt.datetime(2024, 3, 4)
@@ -77,18 +78,74 @@ def test_consumer_over_several_batches_equals_batch_views(spark, sf001):
     assert serving.exceptAll(view).count() == 0 and view.exceptAll(serving).count() == 0
 
 
-def test_window_stream_in_arrival_order_equals_batch(spark, sf001):
+def slices(df, folder, parts, *by):
+    """Write ``df`` as ``parts`` files by a hash, so that each spans the whole period."""
+    sliced = df.withColumn("_s", F.pmod(F.xxhash64(*by), F.lit(parts)))
+    for i in range(parts):
+        sliced.filter(F.col("_s") == i).drop("_s").coalesce(1).write.parquet(os.path.join(folder, f"part{i:02d}"))
+
+
+def assert_same_windows(got, expected):
+    cols = ["entity_type", "entity_id", "window_start", "window_end", "trip_count", "start_time"]
+    assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
+    assert expected.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_windows_are_exact_for_batches_in_any_order(spark, sf001):
     base = tempfile.mkdtemp(prefix="tripwise-test-")
     feed, out, ck = (os.path.join(base, n) for n in ("feed", "out", "ck"))
-    split_by_time(read_table(spark, sf001, "trips"), feed, "arrival_ts", 3)
+    slices(read_table(spark, sf001, "trips"), feed, 3, "trip_id")
     drivers = read_table(spark, sf001, "drivers")
     stream = _trip_records(folder_stream(spark, os.path.join(feed, "*"), TRIPS, max_files_per_trigger=1), drivers)
-    batch = _trip_records(spark.read.schema(TRIPS).parquet(os.path.join(feed, "*")), drivers)
-    got = run_bounded_window_job(spark, stream, batch, ["entity_type", "entity_id"], out, ck, lateness="3 days")
+    run_window_job(spark, stream, KEYS, out, ck)
     expected = trip_metrics.arrival_window_metrics(spark, sf001)
-    cols = ["entity_type", "entity_id", "window_start", "trip_count", "start_time"]
-    assert got.select(cols).exceptAll(expected.select(cols)).count() == 0
-    assert expected.select(cols).exceptAll(got.select(cols)).count() == 0
+    middle = dt.datetime(2024, 3, 15, 12)
+    first = publish_windows(spark, KEYS, out, complete_to=middle)
+    assert_same_windows(first, expected.filter(F.col("window_end") <= utc_literal(middle)))
+    for _ in range(2):  # publishing again changes nothing
+        assert_same_windows(publish_windows(spark, KEYS, out), expected)
+
+
+def test_a_stop_inside_a_window_counts_every_trip_once(spark):
+    base = tempfile.mkdtemp(prefix="tripwise-test-")
+    feed, out, ck, layer = (os.path.join(base, n) for n in ("feed", "out", "ck", "layer"))
+    schema = "entity_type string, entity_id string, arrival_ts timestamp, start_time timestamp, duration_min double, distance_km double, price double"
+    for part in (0, 1):
+        rows = spark.range(2).select(
+            F.lit("driver").alias("entity_type"), F.lit("d").alias("entity_id"),
+            (utc_literal(T0) + F.make_dt_interval(mins=F.lit(part), secs=F.col("id"))).alias("arrival_ts"), utc_literal(T0).alias("start_time"),
+            *[F.lit(1.0).alias(c) for c in ("duration_min", "distance_km", "price")])
+        rows.write.mode("append").parquet(feed)
+        run_window_job(spark, folder_stream(spark, feed, schema), KEYS, out, ck)
+        done = T0 if part == 0 else T0 + dt.timedelta(minutes=5)
+        published = publish_windows(spark, KEYS, out, complete_to=done, layer=(layer, encode_window_messages))
+        assert published.count() == part
+    consumer.run_consumer(spark, folder_stream(spark, layer, TOPIC_LOG), os.path.join(base, "c"), os.path.join(base, "cc"))
+    assert [r["trip_count"] for r in consumer.read_totals(spark, os.path.join(base, "c")).collect()] == [4]
+
+
+def test_tables_in_several_files_stream_whole(spark, sf001):
+    base = tempfile.mkdtemp(prefix="tripwise-test-")
+    log = read_table(spark, sf001, "trip_messages")
+    log.repartition(5).write.parquet(os.path.join(base, "trip_messages.parquet"))
+    got = dedup_redelivered_messages(spark, base)
+    assert got.count() == log.select("partition", "offset").distinct().count()
+
+
+def test_first_batches_without_usable_messages(spark, sf001):
+    base = tempfile.mkdtemp(prefix="tripwise-test-")
+    bad = spark.range(1).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), utc_literal(T0).alias("arrival_ts"),
+                                F.lit("{bad").alias("value"))
+    raw, layer = os.path.join(base, "raw"), os.path.join(base, "aggregated")
+    good = bad.withColumns({"offset": F.lit(1).cast("long"), "value": F.lit('{"price": 2, "driver_id": "d"}')})
+    count = good.withColumn("value", F.lit('{"driver_id": "d", "trip_count": 3}'))
+    for part, (trip, window) in enumerate(((bad, bad), (good, count))):
+        trip.write.mode("append").parquet(raw)
+        window.withColumn("topic", F.lit("aggregated.driver")).write.mode("append").parquet(layer)
+        lifetime.run_lifetime_job(spark, folder_stream(spark, raw, RAW_LOG), read_table(spark, sf001, "drivers"), f"{base}/l", f"{base}/lc")
+        consumer.run_consumer(spark, folder_stream(spark, layer, TOPIC_LOG), f"{base}/c", f"{base}/cc")
+        assert lifetime.read_lifetime(spark, f"{base}/l").count() == 4 * part
+        assert [r["trip_count"] for r in consumer.read_totals(spark, f"{base}/c").collect()] == [3] * part
 
 
 def test_consumer_with_out_of_order_batches_equals_batch_view(spark, sf001):

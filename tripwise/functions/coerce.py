@@ -3,16 +3,14 @@
 Messages are parsed once with ``from_json`` into a struct whose id fields are strings (so a
 number keeps the text it was written with, ``6.0`` stays ``"6.0"``) and whose measures are
 ``VARIANT`` (so the JSON type of each value is known exactly: ``true`` and ``"true"`` differ).
-A column ``_corrupt`` receives the text of any value that is not a JSON object.
+A value that is not a JSON object gives NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType, VariantType
-
-CORRUPT = "_corrupt"
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent,
 # surrounded by optional white space.
@@ -27,22 +25,20 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 def message_schema(text_fields: tuple[str, ...], variant_fields: tuple[str, ...]) -> StructType:
     fields = [StructField(f, StringType()) for f in text_fields]
     fields += [StructField(f, VariantType()) for f in variant_fields]
-    fields.append(StructField(CORRUPT, StringType()))
     return StructType(fields)
 
 
-def parse_object(value: Column, schema: StructType) -> Column:
-    """Parse ``value`` into ``schema``; a non-object value leaves the whole struct NULL.
-
-    The reader stops after the first complete value, so text trailing an object (``{} x``)
-    is caught by requiring the text to end with the object's closing brace."""
-    parsed = F.from_json(value, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    ends_as_object = value.rlike(r"\}\s*$")
-    return F.when(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_as_object, parsed)
-
+def parse_object(value: Column, kind: DataType) -> Column:
+    """Parse ``value`` into ``kind`` (a struct or map); NULL unless it is one JSON object.
 
-def is_object(parsed: Column) -> Column:
-    return parsed.isNotNull()
+    The reader stops after the first complete value. The text is therefore read inside a
+    larger object, whose last field is only reached if nothing but one value stands before it."""
+    frame = StructType([StructField("values", ArrayType(kind)), StructField("end", BooleanType())])
+    text = F.concat(F.lit('{"values":['), value, F.lit('],"end":true}'))
+    parsed = F.array(F.from_json(text, frame, {"allowSingleQuotes": "false"}))
+    # As the variable of a transform, the parsed value is computed once and tested freely.
+    return F.get(F.transform(
+        parsed, lambda p: F.when(p["end"] & (F.size(p["values"]) == 1), F.get(p["values"], F.lit(0)))), F.lit(0))
 
 
 def json_type(v: Column) -> Column:
@@ -119,16 +115,21 @@ def lenient_measure(v: Column, t: Column | None = None) -> Column:
 
 def aggregate_measure(v: Column, t: Column | None = None) -> Column:
     """Numeric field of a window-result message: absent or null give 0; a number or a
-    decimal-number string gives its value; anything else gives NULL (skip the message)."""
+    decimal-number string gives its value if finite; anything else gives NULL (skip the message)."""
     t = F.schema_of_variant(v) if t is None else t
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(0.0))
-        .when(_is_number(t), _as_double(v))
-        .when(t == "STRING", _decimal_text(s))
+        .when(_is_number(t), _finite(_as_double(v)))
+        .when(t == "STRING", _finite(_decimal_text(s)))
     )
 
 
+def whole_count(x: Column) -> Column:
+    """A numeric count as BIGINT; NULL if it is not finite or too large for one."""
+    return _finite(x).try_cast("long")
+
+
 def optional_number(v: Column, t: Column | None = None) -> Column:
     """A numeric field read for display: its value when numeric, else NULL."""
     t = F.schema_of_variant(v) if t is None else t

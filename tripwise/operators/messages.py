@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from tripwise.functions.coerce import (
     aggregate_measure,
@@ -23,6 +24,7 @@ from tripwise.functions.coerce import (
     parse_object,
     strict_measure,
     variant_type,
+    whole_count,
 )
 from tripwise.schemas import AGGREGATE_MEASURES, ENTITIES, KEY_FIELD, MEASURES, UNKNOWN
 
@@ -55,24 +57,6 @@ def distinct_positions(log: DataFrame, keys: list[str] = POSITION) -> DataFrame:
     return log.distinct()
 
 
-def spread_for_decoding(log: DataFrame) -> DataFrame:
-    """Give JSON decoding every core when a batch input has fewer splits than the cluster's
-    parallelism (a small or single-row-group file). Large inputs already have many more
-    splits than cores and are left alone, as are streams and inputs that already shuffle
-    (counting their partitions would run their shuffle stages early)."""
-    if log.isStreaming:
-        return log
-    try:
-        if "Exchange" in log._jdf.queryExecution().executedPlan().toString():
-            return log
-        cores = log.sparkSession.sparkContext.defaultParallelism
-        splits = log.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
-        return log
-    return log if splits >= cores else log.repartition(cores)
-
-
 def pinned(df: DataFrame, *columns) -> DataFrame:
     """Add ``columns``, evaluated exactly once per row.
 
@@ -92,7 +76,7 @@ def with_message(log: DataFrame, schema, typed: tuple[str, ...] = ()) -> DataFra
     """Parse ``value`` once into ``_msg``; for each field in ``typed`` also add its variant
     type as ``_t_<field>``. Both layers are pinned (see :func:`pinned`), so the parse and
     the type computation run once per row whatever filters follow."""
-    parsed = pinned(spread_for_decoding(log), parse_object(F.col("value"), schema).alias("_msg"))
+    parsed = pinned(log, parse_object(F.col("value"), schema).alias("_msg"))
     if typed:
         parsed = pinned(parsed, *[variant_type(F.col("_msg")[f]).alias(f"_t_{f}") for f in typed])
     return parsed
@@ -203,13 +187,12 @@ def duplicate_trips(log: DataFrame) -> DataFrame:
 
 def raw_field_inventory(log: DataFrame) -> DataFrame:
     """Top-level field names of JSON-object messages and their JSON value types, with counts."""
-    fields = F.from_json(F.col("value"), "map<string,variant>")
+    fields = parse_object(F.col("value"), MapType(StringType(), VariantType()))
     pairs = F.transform(
         F.map_entries(fields),
         lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")),
     )
-    spread = spread_for_decoding(log).select(*POSITION, "value")
-    per_message = pinned(spread, F.array_distinct(pairs).alias("_pairs")).drop("value").filter(F.col("_pairs").isNotNull())
+    per_message = pinned(log.select(*POSITION, "value"), F.array_distinct(pairs).alias("_pairs")).drop("value").filter(F.col("_pairs").isNotNull())
     exploded = distinct_positions(per_message).select(F.inline("_pairs"))
     return exploded.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -280,7 +263,8 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool =
         "arrival_ts",
         "entity_type",
         _key_for(F.col("entity_type"), msg).alias("entity_id"),
-        *[aggregate_measure(msg[m], _t(m)).alias(m) for m in AGGREGATE_MEASURES],
+        *[(whole_count if m == "trip_count" else lambda x: x)(aggregate_measure(msg[m], _t(m))).alias(m)
+          for m in AGGREGATE_MEASURES],
         iso_timestamp(msg["start_time"]).alias("start_time"),
     )
     ok = F.col("entity_id").isNotNull()
@@ -293,7 +277,7 @@ def dispatch_aggregates(log: DataFrame, entity: str | None = None, dedup: bool =
         "entity_type",
         "entity_id",
         F.concat_ws(":", "entity_type", "entity_id").alias("metric_key"),
-        F.col("trip_count").cast("long").alias("trip_count"),
+        "trip_count",
         "avg_duration",
         "total_distance",
         "total_revenue",
@@ -313,7 +297,7 @@ def decode_cache_entries(cache: DataFrame) -> DataFrame:
         F.when(has_sep, F.substring_index("metric_key", ":", 1)).alias("entity_type"),
         F.when(has_sep, F.expr("substr(metric_key, instr(metric_key, ':') + 1)")).alias("entity_id"),
         msg.isNotNull().alias("decoded"),
-        optional_number(msg["trip_count"]).cast("long").alias("trip_count"),
+        whole_count(optional_number(msg["trip_count"])).alias("trip_count"),
         optional_number(msg["avg_duration"]).alias("avg_duration"),
         optional_number(msg["total_distance"]).alias("total_distance"),
         optional_number(msg["total_revenue"]).alias("total_revenue"),

@@ -14,7 +14,7 @@ from tripwise.operators import serving as SV
 from tripwise.operators import sessions as SS
 from tripwise.operators import totals as TT
 from tripwise.schemas import IDLE_TTL_SECONDS
-from tripwise.session import run_dir, use_utc
+from tripwise.session import first_utc, run_dir, use_utc, utc_literal
 from tripwise.sources.tables import read_table
 
 ENTITY_KEYS = ["entity_type", "entity_id"]
@@ -49,12 +49,14 @@ def daily_metrics_from_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_upsert(spark: SparkSession, current: DataFrame, increments: DataFrame, store_dir: str, batch_id: int) -> DataFrame:
     """Apply one batch of increments to the totals store and commit the merged table as the
-    store's version ``batch_id``, in one write. A retried batch finds its version already
+    store's version ``batch_id``, in one write. The increments are added to the store's last
+    version before this batch; ``current`` seeds a store without one. A retried batch finds its version already
     committed and leaves the store unchanged. Returns the committed table."""
     from tripwise.streaming.runner import VersionedTable
 
     store = VersionedTable(spark, store_dir)
-    store.commit(TT.upsert_totals(current, increments), batch_id)
+    before = store.latest(before=batch_id)
+    store.commit(TT.upsert_totals(current if before is None else before, increments), batch_id)
     return store.latest()
 
 
@@ -68,11 +70,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def latest_arrival(spark: SparkSession, data_dir: str) -> dt.datetime | None:
     use_utc(spark)
-    return read_table(spark, data_dir, "aggregated_messages").agg(F.max("arrival_ts").alias("t")).first()["t"]
-
-
-def _ts(value: dt.datetime | None) -> Column:
-    return F.lit(value).cast("timestamp")
+    return first_utc(read_table(spark, data_dir, "aggregated_messages"), F.max("arrival_ts"))
 
 
 def write_serving_table(view: DataFrame, path: str) -> None:
@@ -84,7 +82,7 @@ def expiring_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime | No
     """Live serving rows at ``as_of`` (default: the latest arrival), written partitioned by
     entity type and read back."""
     when = as_of or latest_arrival(spark, data_dir)
-    view = SS.expiring_metrics(as_writes(window_results(spark, data_dir)), _ts(when))
+    view = SS.expiring_metrics(as_writes(window_results(spark, data_dir)), utc_literal(when))
     target = table_dir or os.path.join(run_dir(spark, "expiring_metrics"), "serving")
     write_serving_table(view, target)
     stored = spark.read.parquet(target)
@@ -135,12 +133,12 @@ def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_cache_write(spark: SparkSession, data_dir: str) -> dt.datetime | None:
     """Time of the newest cache write: the latest expiry minus the idle TTL."""
-    latest = _cache(spark, data_dir).agg(F.max("expires_at").alias("t")).first()["t"]
+    latest = first_utc(_cache(spark, data_dir), F.max("expires_at"))
     return None if latest is None else latest - dt.timedelta(seconds=IDLE_TTL_SECONDS)
 
 
 def _as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None) -> Column:
-    return _ts(as_of or last_cache_write(spark, data_dir))
+    return utc_literal(as_of or last_cache_write(spark, data_dir))
 
 
 def metrics_api_get(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, requests: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from tripwise.operators import sketches as S
 from tripwise.operators import trips as T
 from tripwise.plans.trip_metrics import _trips, normalize_trips, passenger_totals
 from tripwise.schemas import TRIPS
-from tripwise.session import run_dir
+from tripwise.session import run_dir, utc_literal
 from tripwise.sources.jsonl import append_jsonl, read_jsonl
 from tripwise.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def trips_in_range(
     t1: dt.datetime = dt.datetime(2024, 3, 17),
 ) -> DataFrame:
     """Trips starting in [t0, t1) (UTC); defaults select one week."""
-    return B.in_range(_trips(spark, data_dir), F.lit(t0).cast("timestamp"), F.lit(t1).cast("timestamp"))
+    return B.in_range(_trips(spark, data_dir), utc_literal(t0), utc_literal(t1))
 
 
 def encode_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:

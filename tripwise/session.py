@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job in this library expects: UTC session time, ANSI off-by-default behaviour
 # is not relied on (all risky casts use try_* functions), AQE with skew handling on.
@@ -38,6 +40,23 @@ def build_session(master: str = "local[*]", app: str = "tripwise", **conf: str)
     return spark
 
 
+def utc_micros(value: dt.datetime) -> int:
+    """Microseconds since the epoch of a UTC time, given with or without its zone."""
+    aware = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def utc_literal(value: dt.datetime | None) -> Column:
+    """A timestamp literal that means ``value`` in UTC, wherever the program runs."""
+    return F.lit(None).cast("timestamp") if value is None else F.timestamp_micros(F.lit(utc_micros(value)))
+
+
+def first_utc(df: DataFrame, time: Column) -> dt.datetime | None:
+    """The timestamp ``time`` (an aggregate over ``df``) as a UTC datetime without a zone."""
+    micros = df.agg(F.unix_micros(time)).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Day, hour and window boundaries are defined in UTC; pin the session time zone."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripwise.schemas import TABLES
+from tripwise.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` (a file or a folder of files) as a stream with its
-    declared schema. New files appearing in the data folder under that name are picked up
-    in later micro-batches."""
+    declared schema. New files in the table's folder are picked up in later micro-batches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return folder_stream(spark, table_path(data_dir, name), TABLES[name], max_files_per_trigger)
+    # A stream reads folders only; the filter leaves this one file of the data folder.
     reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

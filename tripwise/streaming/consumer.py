@@ -27,10 +27,19 @@ from pyspark.sql import functions as F
 from tripwise.operators import sessions as SS
 from tripwise.operators.messages import TOPIC_POSITION, dispatch_aggregates
 from tripwise.schemas import IDLE_TTL_SECONDS
+from tripwise.session import utc_literal
 from tripwise.streaming.preprocess import write_batch_partition
 from tripwise.streaming.runner import PositionLog, VersionedTable, launch
 
 KEYS = ["entity_type", "entity_id"]
+TOTALS_SCHEMA = (
+    "entity_id string, trip_count bigint, weighted_duration double, total_distance double, total_revenue double, "
+    "entity_type string"
+)
+SESSIONS_SCHEMA = (
+    "entity_id string, s_trip_count bigint, s_weighted_duration double, s_total_distance double, "
+    "s_total_revenue double, session_start timestamp, last_write timestamp, entity_type string"
+)
 SUM_COLUMNS = ("trip_count", "weighted_duration", "total_distance", "total_revenue")
 
 
@@ -152,8 +161,8 @@ def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, check
     """
     decoded = dispatch_aggregates(aggregates, dedup=False, keep_skipped=True)
     positions = PositionLog(spark, os.path.join(out_dir, "positions"), TOPIC_POSITION, "topic string, partition int, offset bigint")
-    totals = VersionedTable(spark, os.path.join(out_dir, "totals"))
-    snapshots = VersionedTable(spark, os.path.join(out_dir, "sessions"))
+    totals = VersionedTable(spark, os.path.join(out_dir, "totals"), TOTALS_SCHEMA)
+    snapshots = VersionedTable(spark, os.path.join(out_dir, "sessions"), SESSIONS_SCHEMA)
     day_log_path = os.path.join(out_dir, "day_log")
     stats_path = os.path.join(out_dir, "batch_stats")
 
@@ -167,10 +176,11 @@ def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, check
         good = batch.filter(F.col("decoded"))
         totals.commit(add_sums(totals.latest(before=batch_id), _sums(good)), batch_id, partition_by=["entity_type"])
         writes = good.select(*KEYS, F.col("arrival_ts").alias("ts"), "trip_count", "avg_duration", "total_distance", "total_revenue")
-        write_batch_partition(SS.day_summaries(writes, KEYS), day_log_path, batch_id)
+        summaries = SS.day_summaries(writes, KEYS)
+        write_batch_partition(summaries, day_log_path, batch_id)
         folded = fold_sessions(snapshots.latest(before=batch_id), batch_current_sessions(writes)).persist()
         stale = folded.filter(F.col("_recompute")).select(*KEYS)
-        day_log = spark.read.parquet(day_log_path).drop("batch")
+        day_log = spark.read.schema(summaries.schema).parquet(day_log_path).drop("batch")
         fixed = recompute_sessions(day_log, stale)
         kept = folded.filter(~F.col("_recompute")).drop("_recompute")
         snapshots.commit(kept.unionByName(fixed), batch_id, partition_by=["entity_type"])
@@ -181,7 +191,7 @@ def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, check
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(out_dir, "totals")).latest()
+    table = VersionedTable(spark, os.path.join(out_dir, "totals"), TOTALS_SCHEMA).latest()
     if table is None:
         raise ValueError(f"no committed totals under {out_dir}")
     return totals_view(table)
@@ -189,12 +199,12 @@ def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_serving(spark: SparkSession, out_dir: str, as_of=None) -> DataFrame:
     """The serving table; with ``as_of``, only entries live at that time."""
-    snapshot = VersionedTable(spark, os.path.join(out_dir, "sessions")).latest()
+    snapshot = VersionedTable(spark, os.path.join(out_dir, "sessions"), SESSIONS_SCHEMA).latest()
     if snapshot is None:
         raise ValueError(f"no committed serving table under {out_dir}")
     table = serving_rows(snapshot)
     if as_of is not None:
-        table = table.filter(F.lit(as_of).cast("timestamp") <= F.col("expires_at"))
+        table = table.filter(utc_literal(as_of) <= F.col("expires_at"))
     return table.select(
         "metric_key", "entity_type", "entity_id", "trip_count", "avg_duration", "total_distance",
         "total_revenue", "last_write", "expires_at",

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripwise.operators import trips as T
-from tripwise.operators.messages import TOPIC_POSITION, parse_enriched
+from tripwise.operators.messages import POSITION, TOPIC_POSITION, parse_enriched
 from tripwise.plans.message_checks import window_result_value
-from tripwise.schemas import KEY_FIELD, MEASURES, TOPIC_LOG
-from tripwise.session import run_dir, use_utc
+from tripwise.schemas import KEY_FIELD, MEASURES, RAW_LOG, TOPIC_LOG
+from tripwise.session import first_utc, run_dir, use_utc
 from tripwise.sources.streams import folder_stream, table_stream
 from tripwise.sources.tables import read_table
 from tripwise.streaming import consumer, lifetime, preprocess
 from tripwise.streaming.late_cutoff import publish_by_arrival, run_late_cutoff
-from tripwise.streaming.runner import drain
-from tripwise.streaming.window_jobs import run_bounded_window_job
+from tripwise.streaming.runner import PositionLog, drain
+from tripwise.streaming.window_jobs import publish_windows, run_window_job
 
 KEYS = ["entity_type", "entity_id"]
 WINDOW_COLUMNS = ["window_start", "window_end", "trip_count", "avg_duration", "total_distance", "total_revenue", "start_time"]
@@ -41,36 +41,33 @@ def enrich_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw log, drop re-read positions with watermark-bounded state, return
-    what the file sink wrote."""
+    """Stream the raw log, write each position once, return what was written. Positions already
+    written are kept in files, so a stream of any length and order runs in bounded memory."""
     use_utc(spark)
     out, ck = _dirs(spark, "dedup_redelivered_messages")
-    stream = preprocess.dedup_positions(table_stream(spark, data_dir, "trip_messages"), ["partition", "offset"])
-    drain(stream.writeStream.format("parquet").option("path", out), ck)
-    return spark.read.parquet(out).select("partition", "offset", "arrival_ts", "value")
+    positions = PositionLog(spark, os.path.join(out, "positions"), POSITION, "partition int, offset bigint")
+    messages = os.path.join(out, "messages")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = positions.fresh(batch, batch_id)
+        preprocess.write_batch_partition(fresh, messages, batch_id)
+        fresh.unpersist()
+
+    drain(table_stream(spark, data_dir, "trip_messages").writeStream.foreachBatch(write), ck)
+    return spark.read.schema(RAW_LOG).parquet(messages).select("partition", "offset", "arrival_ts", "value")
 
 
 def _entity_window_job(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     use_utc(spark)
     out, ck = _dirs(spark, f"{entity}_window_job")
     key = KEY_FIELD[entity]
-    stream = parse_enriched(table_stream(spark, data_dir, "enriched_messages"), entity, dedup=False)
-    deduped = preprocess.dedup_positions(stream, TOPIC_POSITION)
-    batch = parse_enriched(read_table(spark, data_dir, "enriched_messages"), entity)
+    records = parse_enriched(table_stream(spark, data_dir, "enriched_messages"), entity, dedup=False)
 
     def encode(windows: DataFrame) -> DataFrame:
         return encode_window_messages(windows.withColumnRenamed(key, "entity_id").withColumn("entity_type", F.lit(entity)))
 
-    windows = run_bounded_window_job(
-        spark,
-        deduped.withColumnRenamed("entity_id", key),
-        batch.withColumnRenamed("entity_id", key),
-        [key],
-        out,
-        ck,
-        lateness=None,
-        layer=(os.path.join(os.path.dirname(out), "aggregated"), encode),
-    )
+    run_window_job(spark, records.withColumnRenamed("entity_id", key), [key], out, ck, positions=TOPIC_POSITION)
+    windows = publish_windows(spark, [key], out, layer=(os.path.join(os.path.dirname(out), "aggregated"), encode))
     return windows.select(key, *WINDOW_COLUMNS)
 
 
@@ -94,15 +91,13 @@ def _trip_records(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     return T.fan_out(T.normalized_enriched_trips(trips, drivers), ("trip_id", "start_time", "arrival_ts", *MEASURES))
 
 
-def stream_window_metrics(spark: SparkSession, data_dir: str, lateness: str = "10 minutes") -> DataFrame:
+def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips read as a stream; one final row per entity and 5-minute arrival window."""
     use_utc(spark)
     out, ck = _dirs(spark, "stream_window_metrics")
-    drivers = read_table(spark, data_dir, "drivers")
-    stream = _trip_records(table_stream(spark, data_dir, "trips"), drivers)
-    batch = _trip_records(read_table(spark, data_dir, "trips"), drivers)
-    layer = (os.path.join(os.path.dirname(out), "aggregated"), encode_window_messages)
-    windows = run_bounded_window_job(spark, stream, batch, KEYS, out, ck, lateness=lateness, layer=layer)
+    records = _trip_records(table_stream(spark, data_dir, "trips"), read_table(spark, data_dir, "drivers"))
+    run_window_job(spark, records, KEYS, out, ck)
+    windows = publish_windows(spark, KEYS, out, layer=(os.path.join(os.path.dirname(out), "aggregated"), encode_window_messages))
     return windows.select(*KEYS, *WINDOW_COLUMNS)
 
 
@@ -119,7 +114,7 @@ def stream_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out, ck = _dirs(spark, "stream_serving_view")
     consumer.run_consumer(spark, table_stream(spark, data_dir, "aggregated_messages"), out, ck)
-    as_of = read_table(spark, data_dir, "aggregated_messages").agg(F.max("arrival_ts").alias("t")).first()["t"]
+    as_of = first_utc(read_table(spark, data_dir, "aggregated_messages"), F.max("arrival_ts"))
     return consumer.read_serving(spark, out, as_of)
 
 
@@ -148,7 +143,7 @@ def encode_window_messages(windows: DataFrame, partitions: int = 3) -> DataFrame
     )
 
 
-def end_to_end_trip_metrics(spark: SparkSession, data_dir: str, lateness: str = "10 minutes") -> DataFrame:
+def end_to_end_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip log -> preprocessing -> arrival-window job -> aggregate layer -> consumer.
 
     Every stage is a checkpointed stream writing files the next stage reads as a stream.
@@ -164,11 +159,8 @@ def end_to_end_trip_metrics(spark: SparkSession, data_dir: str, lateness: str =
     enriched_dir = os.path.join(out["pre"], "enriched")
     enriched_schema = preprocess.read_enriched(spark, out["pre"]).schema
     enriched_stream = folder_stream(spark, enriched_dir, enriched_schema).drop("batch")
-    enriched_batch = spark.read.parquet(enriched_dir).drop("batch")
-    run_bounded_window_job(
-        spark, enriched_stream, enriched_batch, KEYS, out["windows"], ck["windows"], lateness=lateness,
-        layer=(out["aggregated"], encode_window_messages),
-    )
+    run_window_job(spark, enriched_stream, KEYS, out["windows"], ck["windows"])
+    publish_windows(spark, KEYS, out["windows"], layer=(out["aggregated"], encode_window_messages))
     layer_schema = StructType([*TOPIC_LOG.fields, StructField("batch", StringType())])
     aggregated = folder_stream(spark, out["aggregated"], layer_schema).drop("batch")
     consumer.run_consumer(spark, aggregated, out["consumer"], ck["consumer"])

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripwise.operators import windows as W
 from tripwise.operators.trips import fan_out, normalized_enriched_trips
-from tripwise.schemas import MEASURES, TRIPS
+from tripwise.schemas import MEASURES, TRIPS, WINDOW_SECONDS
 from tripwise.sources.streams import folder_stream
-from tripwise.streaming.window_jobs import run_bounded_window_job
+from tripwise.streaming.preprocess import write_batch_partition
+from tripwise.streaming.runner import drain, watermark_of
 
 KEYS = ["entity_type", "entity_id"]
 DEFAULT_SLICE = "1 day"
@@ -42,6 +43,17 @@ def start_time_records(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     return fan_out(normalized_enriched_trips(trips, drivers), ("trip_id", "start_time", "arrival_ts", *MEASURES))
 
 
+def close_open_windows(records: DataFrame, watermark: str | None, out_dir: str) -> None:
+    """Emit the windows still open when the feed ended: those that end after the watermark.
+
+    Only the feed's rows from the window of the watermark on are read."""
+    passed = F.lit(watermark or "1970-01-01T00:00:00Z").cast("timestamp")
+    tail = records.filter(F.col("start_time") >= passed - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"))
+    windows = W.window_metrics(tail, KEYS, time_col="start_time").filter(F.col("window_end") > passed)
+    windows.withColumn("batch", F.lit("drain")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out_dir)
+
+
 def run_late_cutoff(
     spark: SparkSession,
     feed_folder: str,
@@ -57,6 +69,11 @@ def run_late_cutoff(
     stream = folder_stream(spark, feed_folder, schema, max_files_per_trigger=1)
     records = start_time_records(stream.drop("slice"), drivers)
     batch = start_time_records(spark.read.schema(schema).parquet(feed_folder).drop("slice"), drivers)
-    return run_bounded_window_job(
-        spark, records, batch, KEYS, out_dir, checkpoint, lateness=lateness, time_col="start_time"
-    )
+    windows = W.window_metrics(records.withWatermark("start_time", lateness), KEYS, time_col="start_time")
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch_partition(rows, out_dir, batch_id)
+
+    query = drain(windows.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    close_open_windows(batch, watermark_of(query), out_dir)
+    return spark.read.parquet(out_dir).drop("batch")

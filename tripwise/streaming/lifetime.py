@@ -21,6 +21,10 @@ from tripwise.streaming.preprocess import enrich_accepted, slim_classified, snap
 from tripwise.streaming.runner import PositionLog, VersionedTable, launch
 
 KEYS = ["entity_type", "entity_id"]
+SCHEMA = (
+    "entity_type string, entity_id string, trip_count bigint, total_duration double, total_distance double, "
+    "total_revenue double"
+)
 SUMS = ("trip_count", "total_duration", "total_distance", "total_revenue")
 
 
@@ -46,7 +50,7 @@ def run_lifetime_job(
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
     classified = slim_classified(raw)
     positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
-    totals = VersionedTable(spark, os.path.join(out_dir, "totals"))
+    totals = VersionedTable(spark, os.path.join(out_dir, "totals"), SCHEMA)
     increments_path = os.path.join(out_dir, "increments")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
@@ -56,7 +60,8 @@ def run_lifetime_job(
         write_batch_partition(rejected, quarantine_path, batch_id)
         records = enrich_accepted(batch.filter(F.col("reason").isNull()), lookup)
         write_batch_partition(batch_increments(records), increments_path, batch_id)
-        delta = spark.read.parquet(increments_path).filter(F.col("batch") == f"{batch_id:012d}").drop("batch")
+        delta = spark.read.schema(f"{SCHEMA}, batch string").parquet(increments_path).filter(
+            F.col("batch") == f"{batch_id:012d}").drop("batch")
         previous = totals.latest(before=batch_id)
         both = delta if previous is None else previous.unionByName(delta)
         totals.commit(both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]), batch_id)
@@ -66,7 +71,7 @@ def run_lifetime_job(
 
 
 def read_lifetime(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(out_dir, "totals")).latest()
+    table = VersionedTable(spark, os.path.join(out_dir, "totals"), SCHEMA).latest()
     if table is None:
         raise ValueError(f"no committed totals under {out_dir}")
     return table.select(

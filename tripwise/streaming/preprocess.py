@@ -21,9 +21,6 @@ from tripwise.operators.trips import driver_dimension, fan_out
 from tripwise.schemas import MEASURES, UNKNOWN
 from tripwise.streaming.runner import PositionLog, launch
 
-# How far behind the newest arrival a re-read of a log position may still show up.
-DEFAULT_DEDUP_DELAY = "1 hour"
-
 ENRICHED_COLUMNS = ["partition", "offset", "entity_type", "entity_id", "start_time", *MEASURES]
 
 
@@ -62,11 +59,6 @@ def slim_classified(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedup_positions(stream: DataFrame, keys: list[str], delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop repeated log positions with state bounded by a watermark on arrival time."""
-    return stream.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(keys)
-
-
 def enrich_accepted(accepted: DataFrame, lookup: DataFrame) -> DataFrame:
     """Accepted, decoded trips with vehicle type, fanned out to four entity records."""
     joined = accepted.join(lookup, accepted["driver_key"] == lookup["_dim_driver_id"], "left").withColumn(

@@ -37,6 +37,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def newest_batch(spark: SparkSession, folder: str, before: int) -> int:
+    """The highest ``batch=`` partition of ``folder`` below ``before``; 0 if there is none."""
+    root, fs = _hadoop_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return max((b for n in names if n.startswith("batch=") and (b := int(n[6:])) < before), default=0)
+
+
 class VersionedTable:
     """A Parquet table replaced as a whole by each micro-batch, one folder per version.
 
@@ -47,9 +54,11 @@ class VersionedTable:
     inspectable; retention is left to the operator of the shared folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root
+        # With a schema, a version without rows can be read too.
+        self.schema = schema
 
     def _path(self, version: int) -> str:
         return f"{self.root.rstrip('/')}/v={version:012d}"
@@ -81,7 +90,8 @@ class VersionedTable:
         version = self.latest_version(before)
         if version is None:
             return None
-        return self.spark.read.parquet(self._path(version))
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(self._path(version))
 
     def commit(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         if self._complete(version):
