@@ -23,8 +23,8 @@ from tripwise.llm.common import kind_counts, span_texts, stored
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("form", "checksum", "cue words", "counter-cues", "neighbours")
 FEATURES = 1 << 12
-# Spans per kind that the classifier is trained on, chosen by a hash.
-TRAINING_SPANS = 20_000
+# Spans that the classifier is trained on, evenly from each kind, chosen by a hash.
+TRAINING_SPANS = 8_000
 # Proposed spans are reported from this probability on.
 CERTAIN = 0.9
 CONTEXT = 40
@@ -153,11 +153,11 @@ def estimate_reliabilities(cast: np.ndarray, weights: np.ndarray, rounds: int =
 
 def train_classifier(rows: list[tuple[list[int], float]], rounds: int = 300) -> np.ndarray:
     """Weights of a logistic regression on hashed features and probable labels."""
-    x = np.zeros((len(rows), FEATURES), dtype=np.float32)
+    used = np.unique(np.concatenate([on for on, _ in rows]))
+    x = np.zeros((len(rows), len(used)), dtype=np.float32)
     for i, (on, _) in enumerate(rows):
-        x[i, on] = 1
-    used = np.flatnonzero(x.any(0))
-    x, target = x[:, used], np.array([p for _, p in rows], dtype=np.float32)
+        x[i, np.searchsorted(used, on)] = 1
+    target = np.array([p for _, p in rows], dtype=np.float32)
     weights = np.zeros(len(used), dtype=np.float32)
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-x @ weights)) - target
@@ -172,7 +172,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, training_spans: int
 
     Spans are ordered by kind, then start. Added spans have the kinds ``likely_<kind>`` and follow the
     exact ones. Votes are counted over all documents; the classifier is trained on at most
-    ``training_spans`` spans per kind. Null and empty texts have no spans; repeated rows and null
+    ``training_spans`` spans, evenly from each kind. Null and empty texts have no spans; repeated rows and null
     ids are treated like others; without any span nothing is trained; an empty table gives an
     empty result.
     """
