@@ -50,6 +50,16 @@ def span_texts(spans: str, base: tuple[str, ...]) -> list[Column]:
             text(F.col(spans)).alias("spans")]
 
 
+def hash_sample(df: DataFrame, order: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the least hash ``order``; the same ones in every run.
+
+    Rows beyond about twice the share that is needed are dropped where they are read, so what
+    tasks send on does not grow with their number.
+    """
+    share = min(1.0, (2 * size + 100) / max(1, df.count()))
+    return df.where(F.abs(order / F.lit(2.0**63)) <= share).orderBy(F.abs(order / F.lit(2.0**63)), order).limit(size)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (names are not case-sensitive)."""
     taken = {c.lower() for c in df.columns}

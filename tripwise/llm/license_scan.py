@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.common import hash_sample
+
 # Public licence notices by family: the short forms that files and pages carry, and opening or
 # closing paragraphs of the full texts.
 NOTICES = {
@@ -152,7 +154,7 @@ def scan_licenses(
     order, lines = F.xxhash64("text", "doc_id"), F.split("text", "\n")
     sample = docs.where("text is not null").select(
         order.alias("order"), F.get(lines, F.pmod(order, F.size(lines)).cast("int")).alias("line"))
-    others = [r["line"] for r in sample.orderBy("order").limit(other_paragraphs).collect()]
+    others = [r["line"] for r in hash_sample(sample, F.col("order"), other_paragraphs).collect()]
     marks = set().union(*(_shingles(words_of(t)) for texts in notices.values() for t in texts))
     model = train_license_model([o for o in others if not _shingles(words_of(o)) & marks], notices)
     templates = {name: [_shingles(words_of(t)) for t in texts] for name, texts in notices.items()}

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.common import kind_counts, span_texts, stored
+from tripwise.llm.common import hash_sample, kind_counts, span_texts, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("form", "checksum", "cue words", "counter-cues", "neighbours")
@@ -188,7 +188,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, training_spans: int
     chosen = []
     for kind in KINDS:
         order = F.xxhash64("features", "votes", "start", "end")
-        chosen += spans.where(F.col("kind") == kind).orderBy(order).limit(training_spans // len(KINDS)).select(
+        chosen += hash_sample(spans.where(F.col("kind") == kind), order, training_spans // len(KINDS)).select(
             "kind", "votes", "features").collect()
     weights = train_classifier([(r["features"], likely[r["kind"], r["votes"]]) for r in chosen]) if chosen else np.zeros(FEATURES)
     found = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
