@@ -190,18 +190,14 @@ def test_preprocessing_restart_writes_each_record_once(spark, sf001):
 
 def test_late_cutoff_keeps_everything_with_unbounded_lateness(spark, sf001):
     from tripwise.plans import trip_metrics
-    from tripwise.streaming.late_cutoff import publish_by_arrival, run_late_cutoff
+    from tripwise.streaming.jobs import late_trip_cutoff_stream
 
-    base = tempfile.mkdtemp(prefix="tripwise-test-")
-    feed = os.path.join(base, "feed")
-    publish_by_arrival(read_table(spark, sf001, "trips"), feed, "2 days")
-    drivers = read_table(spark, sf001, "drivers")
     cols = ["entity_type", "entity_id", "window_start", "trip_count"]
-    loose = run_late_cutoff(spark, feed, drivers, os.path.join(base, "a"), os.path.join(base, "ca"), lateness="3650 days")
+    loose = late_trip_cutoff_stream(spark, sf001, "3650 days")
     expected = trip_metrics.all_entity_window_metrics(spark, sf001)
     assert loose.select(cols).exceptAll(expected.select(cols)).count() == 0
     assert expected.select(cols).exceptAll(loose.select(cols)).count() == 0
-    tight = run_late_cutoff(spark, feed, drivers, os.path.join(base, "b"), os.path.join(base, "cb"), lateness="1 minute")
+    tight = late_trip_cutoff_stream(spark, sf001, "1 minute")
     joined = tight.alias("t").join(expected.alias("e"), ["entity_type", "entity_id", "window_start"], "left")
     assert joined.filter("e.trip_count IS NULL OR t.trip_count > e.trip_count").count() == 0
     kept = tight.filter("entity_type = 'driver'").agg(F.sum("trip_count")).first()[0]
@@ -209,6 +205,19 @@ def test_late_cutoff_keeps_everything_with_unbounded_lateness(spark, sf001):
     assert 0 < kept < total
 
 
+def test_late_trips_follow_from_arrival_times_alone(spark):
+    from tripwise.streaming.late_cutoff import mark_late
+
+    # Made up: minutes of start and arrival. The trip that starts at 15 arrives at 16 and, with a bound
+    # of 10 minutes, closes the window that ends at 5.
+    minutes = [(1, 2), (2, 16), (3, 17), (15, 16), (15, 400)]
+    rows = [(T0 + dt.timedelta(minutes=s), T0 + dt.timedelta(minutes=a)) for s, a in minutes]
+    for parts in (1, 5):
+        trips = spark.createDataFrame(rows[::-1], "start_time timestamp, arrival_ts timestamp").repartition(parts)
+        late = mark_late(trips, "10 minutes").filter("late").collect()
+        assert [r["arrival_ts"] for r in late] == [T0 + dt.timedelta(minutes=17)]
+
+
 def test_window_job_message_layer_decodes_to_its_windows(spark, sf001):
     from tripwise.operators.messages import dispatch_aggregates
     from tripwise.operators.totals import merge_metrics

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
+from tripwise.operators.trips import normalized_enriched_trips
 from tripwise.schemas import UNKNOWN
 
 # Number of hash slices per group in the first stage of a top-k ranking.
@@ -93,3 +94,22 @@ def entity_reconciliation(lifetime: DataFrame) -> DataFrame:
         F.sum("total_distance").alias("total_distance"),
         F.sum("total_revenue").alias("total_revenue"),
     )
+
+
+def vehicle_type_restatement(trips: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Trips, distance and revenue per day, current vehicle type and type when the trip started.
+
+    Each recorded type holds until the driver's next record, so a trip matches one record at most.
+    """
+    recorded = drivers.groupBy("driver_id", "updated_at").agg(F.max("vehicle_type").alias("type_at_start"))
+    held = recorded.select(
+        F.col("driver_id").alias("recorded_driver"), "type_at_start", F.col("updated_at").alias("since"),
+        F.lead("updated_at").over(Window.partitionBy("driver_id").orderBy("updated_at")).alias("until"))
+    timed = trips.filter(F.col("start_time").isNotNull()).withColumn("stored_driver", F.col("driver_id"))
+    typed = normalized_enriched_trips(timed, drivers, extra=("stored_driver",))
+    at_start = (F.col("stored_driver") == F.col("recorded_driver")) & (F.col("start_time") >= F.col("since")) & (
+        F.col("until").isNull() | (F.col("start_time") < F.col("until")))
+    return typed.join(prepare_lookup(held), at_start, "left").groupBy(
+        F.to_date("start_time").alias("day"), F.col("vehicle_type").alias("current_type"),
+        F.coalesce("type_at_start", F.lit(UNKNOWN)).alias("type_at_start"),
+    ).agg(F.count("*").alias("trip_count"), F.sum("distance_km").alias("total_distance"), F.sum("price").alias("total_revenue"))

@@ -71,6 +71,11 @@ def enriched_window_metrics(records: DataFrame, entity: str) -> DataFrame:
     return W.window_metrics(keyed, [key], time_col="arrival_ts")
 
 
+def enriched_window_metrics_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of all four entity types per 5-minute arrival window, from the enriched layer."""
+    return W.window_metrics(parse_enriched(spark, data_dir), ["entity_type", "entity_id"], time_col="arrival_ts")
+
+
 def dispatch_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.dispatch_aggregates(_log(spark, data_dir, "aggregated_messages"))
 

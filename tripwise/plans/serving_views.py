@@ -57,7 +57,7 @@ def commit_upsert(spark: SparkSession, current: DataFrame, increments: DataFrame
     store = VersionedTable(spark, store_dir)
     before = store.latest(before=batch_id)
     store.commit(TT.upsert_totals(current if before is None else before, increments), batch_id)
-    return store.latest()
+    return store.latest(before=batch_id + 1)
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: int = 1) -> DataFrame:
@@ -68,6 +68,32 @@ def upsert_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return commit_upsert(spark, current, window_results(spark, data_dir), target, batch_id)
 
 
+def carry_forward_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Add window results to the totals store one UTC day of arrival at a time.
+
+    Each day is one commit on top of the last. Returns, per day, the entities with results that day:
+    the trips added and the totals after it. With the same ``folder`` a later call goes on where the
+    last one stopped; days already committed change no total.
+    """
+    base = folder or run_dir(spark, "carry_forward_totals")
+    staged, changes, store = (os.path.join(base, name) for name in ("results", "changes", "totals"))
+    results = window_results(spark, data_dir).withColumn("day", F.to_date("arrival_ts"))
+    results.select("day", *ENTITY_KEYS, *WRITE_COLUMNS).write.mode("overwrite").partitionBy("day").parquet(staged)
+    stored = read_table(spark, data_dir, "metric_totals")
+    schema = ("metric_key string, entity_type string, entity_id string, added_trips long, trip_count long, "
+              "avg_duration double, total_distance double, total_revenue double, day date")
+    rows = spark.read.schema(results.select(*ENTITY_KEYS, *WRITE_COLUMNS, "day").schema).parquet(staged)
+    # One value per day of history: the schedule of the commits, not data.
+    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
+    for day in days:
+        added = rows.filter(F.col("day") == F.lit(day))
+        totals = commit_upsert(spark, stored, added, store, int(day.strftime("%Y%m%d")))
+        sums = added.groupBy(*ENTITY_KEYS).agg(F.sum("trip_count").cast("long").alias("added_trips"))
+        totals.join(sums, ENTITY_KEYS).write.mode("overwrite").parquet(os.path.join(changes, f"day={day}"))
+    written = spark.read.schema(schema).parquet(changes) if days else spark.createDataFrame([], schema)
+    return written.select("day", "metric_key", *ENTITY_KEYS, "added_trips", *WRITE_COLUMNS)
+
+
 def latest_arrival(spark: SparkSession, data_dir: str) -> dt.datetime | None:
     use_utc(spark)
     return first_utc(read_table(spark, data_dir, "aggregated_messages"), F.max("arrival_ts"))

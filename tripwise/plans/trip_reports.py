@@ -12,6 +12,7 @@ from tripwise.operators import backfill as B
 from tripwise.operators import models as M
 from tripwise.operators import reports as R
 from tripwise.operators import sketches as S
+from tripwise.operators import timelines as TL
 from tripwise.operators import trips as T
 from tripwise.plans.trip_metrics import _trips, normalize_trips, passenger_totals
 from tripwise.schemas import TRIPS
@@ -24,6 +25,19 @@ def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.driver_daily_activity(normalize_trips(spark, data_dir))
 
 
+def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.driver_utilisation(_trips(spark, data_dir))
+
+
+def zone_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.zone_repositioning(_trips(spark, data_dir))
+
+
+def vehicle_type_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily metrics by each driver's current vehicle type and by the type at the trip's start."""
+    return R.vehicle_type_restatement(_trips(spark, data_dir), read_table(spark, data_dir, "drivers"))
+
+
 def top_drivers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return R.top_drivers_by_revenue(normalize_trips(spark, data_dir), k)
 

@@ -209,3 +209,27 @@ def read_serving(spark: SparkSession, out_dir: str, as_of=None) -> DataFrame:
         "metric_key", "entity_type", "entity_id", "trip_count", "avg_duration", "total_distance",
         "total_revenue", "last_write", "expires_at",
     )
+
+
+METRICS = ("trip_count", "avg_duration", "total_distance", "total_revenue")
+
+
+def look_up(spark: SparkSession, out_dir: str, requests: DataFrame, as_of) -> DataFrame:
+    """One row per requested ``metric_key``: whether it is live at ``as_of``, and its metrics if so."""
+    live = read_serving(spark, out_dir, as_of).select("metric_key", *METRICS, "expires_at", F.lit(True).alias("_live"))
+    return requests.join(live, "metric_key", "left").select(
+        "metric_key", F.coalesce("_live", F.lit(False)).alias("found"), *METRICS, "expires_at")
+
+
+def live_key_counts(spark: SparkSession, out_dir: str, as_of) -> DataFrame:
+    """How many keys of each entity type are live at ``as_of``; ``read_serving`` lists them."""
+    return read_serving(spark, out_dir, as_of).groupBy("entity_type").agg(F.count("*").alias("live_keys"))
+
+
+def read_states(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every key ever written, live or expired, with its lifetime and latest-session metrics."""
+    lifetime = read_totals(spark, out_dir).select(*KEYS, *[F.col(m).alias(f"lifetime_{m}") for m in METRICS])
+    latest = read_serving(spark, out_dir).select(
+        "metric_key", *KEYS, *[F.col(m).alias(f"session_{m}") for m in METRICS], "last_write", "expires_at")
+    return latest.join(lifetime, KEYS).select(
+        "metric_key", *KEYS, *[f"lifetime_{m}" for m in METRICS], *[f"session_{m}" for m in METRICS], "last_write", "expires_at")

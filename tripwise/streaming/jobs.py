@@ -4,6 +4,7 @@ and returns what the job wrote."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripwise.operators import trips as T
 from tripwise.operators.messages import POSITION, TOPIC_POSITION, parse_enriched
 from tripwise.plans.message_checks import window_result_value
-from tripwise.schemas import KEY_FIELD, MEASURES, RAW_LOG, TOPIC_LOG
-from tripwise.session import first_utc, run_dir, use_utc
+from tripwise.schemas import KEY_FIELD, MEASURES, RAW_LOG, TOPIC_LOG, TRIPS
+from tripwise.session import first_utc, run_dir, use_utc, utc_literal
 from tripwise.sources.streams import folder_stream, table_stream
 from tripwise.sources.tables import read_table
 from tripwise.streaming import consumer, lifetime, preprocess
-from tripwise.streaming.late_cutoff import publish_by_arrival, run_late_cutoff
+from tripwise.streaming.late_cutoff import late_trip_report, windows_without_late_trips
 from tripwise.streaming.runner import PositionLog, drain
 from tripwise.streaming.window_jobs import publish_windows, run_window_job
 
@@ -167,14 +168,45 @@ def end_to_end_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.read_totals(spark, out["consumer"])
 
 
-def late_trip_cutoff_stream(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """Start-time windows per entity over the trips replayed in arrival order; trips that
-    arrive after their window closed are dropped."""
+def _arrived_trips(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The trips as a stream wrote them, batch by batch."""
     use_utc(spark)
-    base = run_dir(spark, "late_trip_cutoff_stream")
-    feed = os.path.join(base, "feed")
-    publish_by_arrival(read_table(spark, data_dir, "trips"), feed)
-    windows = run_late_cutoff(
-        spark, feed, read_table(spark, data_dir, "drivers"), os.path.join(base, "out"), os.path.join(base, "checkpoint"), lateness
-    )
+    out, ck = _dirs(spark, job)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        preprocess.write_batch_partition(batch, out, batch_id)
+
+    drain(table_stream(spark, data_dir, "trips").writeStream.foreachBatch(write), ck)
+    return spark.read.schema(TRIPS).parquet(out).drop("batch")
+
+
+def late_trip_cutoff_stream(spark: SparkSession, data_dir: str, bound: str = "1 hour") -> DataFrame:
+    """Start-time windows per entity, without the trips that arrive after their window closed."""
+    trips = _arrived_trips(spark, data_dir, "late_trip_cutoff_stream")
+    windows = windows_without_late_trips(trips, read_table(spark, data_dir, "drivers"), bound)
     return windows.select(*KEYS, *WINDOW_COLUMNS)
+
+
+def stream_late_trip_report(spark: SparkSession, data_dir: str, bound: str = "10 minutes") -> DataFrame:
+    """Per start-time window, how many trips the lateness bound drops."""
+    return late_trip_report(_arrived_trips(spark, data_dir, "stream_late_trip_report"), bound)
+
+
+def served_metric_lookups(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Run the consumer, then look every entity of the totals store up in its serving table.
+
+    Only writes up to ``as_of`` (default: the latest arrival) count."""
+    use_utc(spark)
+    out, ck = _dirs(spark, "served_metric_lookups")
+    when = as_of or first_utc(read_table(spark, data_dir, "aggregated_messages"), F.max("arrival_ts"))
+    arrived = table_stream(spark, data_dir, "aggregated_messages").filter(F.col("arrival_ts") <= utc_literal(when))
+    consumer.run_consumer(spark, arrived, out, ck)
+    return consumer.look_up(spark, out, read_table(spark, data_dir, "metric_totals").select("metric_key"), when)
+
+
+def serving_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer; return lifetime and current-session metrics of every key ever written."""
+    use_utc(spark)
+    out, ck = _dirs(spark, "serving_states")
+    consumer.run_consumer(spark, table_stream(spark, data_dir, "aggregated_messages"), out, ck)
+    return consumer.read_states(spark, out)

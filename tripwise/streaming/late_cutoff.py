@@ -1,79 +1,57 @@
-"""Event-time windows on trip start time with a lateness bound.
+"""Start-time windows with a lateness bound.
 
-Unlike the arrival-time jobs, these windows follow when trips started. A watermark trails
-the newest start time seen by ``lateness``; a window is emitted once the watermark passes
-its end, and a trip arriving after that is dropped as late. To exercise this on a stored
-export, :func:`publish_by_arrival` lays the trips out as a feed in arrival order, one file
-per arrival slice, so a stream reads them in the order they reached the platform.
+A window closes when the first trip arrives that started at least ``bound`` after the window's end;
+trips of the window that arrive later are late. Closing times follow from the stored arrival times
+alone, so the order and the micro-batches in which trips are read change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tripwise.operators import windows as W
+from tripwise.operators.joins import prepare_lookup
 from tripwise.operators.trips import fan_out, normalized_enriched_trips
-from tripwise.schemas import MEASURES, TRIPS, WINDOW_SECONDS
-from tripwise.sources.streams import folder_stream
-from tripwise.streaming.preprocess import write_batch_partition
-from tripwise.streaming.runner import drain, watermark_of
+from tripwise.schemas import MEASURES, WINDOW_SECONDS
 
 KEYS = ["entity_type", "entity_id"]
-DEFAULT_SLICE = "1 day"
 
 
-def publish_by_arrival(trips: DataFrame, folder: str, slice_length: str = DEFAULT_SLICE) -> None:
-    """Write trips as a feed: one partition folder per arrival slice, rows within each
-    file in arrival order. Range partitioning on arrival time keeps the order and splits a
-    busy slice across tasks instead of giving each slice a single task."""
-    slot = F.date_format(F.window("arrival_ts", slice_length).start, "yyyyMMddHHmmss").alias("slice")
-    (
-        trips.withColumn("slice", slot)
-        .repartitionByRange("arrival_ts", "trip_id")
-        .sortWithinPartitions("arrival_ts", "trip_id")
-        .write.mode("overwrite")
-        .partitionBy("slice")
-        .parquet(folder)
-    )
+def _window_start(time: Column) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / WINDOW_SECONDS) * WINDOW_SECONDS)
 
 
-def start_time_records(trips: DataFrame, drivers: DataFrame) -> DataFrame:
-    return fan_out(normalized_enriched_trips(trips, drivers), ("trip_id", "start_time", "arrival_ts", *MEASURES))
+def mark_late(trips: DataFrame, bound: str) -> DataFrame:
+    """Trips with a start time, their ``window_start``, and whether they are ``late``.
 
+    The closing times are ordered in one task, which holds one row per 5 minutes of history.
+    """
+    timed = trips.filter(F.col("start_time").isNotNull()).withColumn("window_start", _window_start(F.col("start_time")))
+    # A trip closes all windows that end at or before this time.
+    closed_to = _window_start(F.col("start_time") - F.expr(f"INTERVAL {bound}"))
+    arrivals = timed.groupBy(closed_to.alias("at")).agg(F.min("arrival_ts").alias("arrival")).withColumn(
+        "closing", F.lit(None).cast("timestamp"))
+    ends = timed.select("window_start").distinct().select(
+        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("at"),
+        F.lit(None).cast("timestamp").alias("arrival"), F.col("window_start").alias("closing"))
+    from_here = Window.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    closings = arrivals.unionByName(ends).withColumn("closes_at", F.min("arrival").over(from_here)).filter(
+        F.col("closing").isNotNull()).select(F.col("closing").alias("window_start"), "closes_at")
+    late = F.coalesce(F.col("arrival_ts") > F.col("closes_at"), F.lit(False))
+    return timed.join(prepare_lookup(closings), "window_start").withColumn("late", late).drop("closes_at")
 
-def close_open_windows(records: DataFrame, watermark: str | None, out_dir: str) -> None:
-    """Emit the windows still open when the feed ended: those that end after the watermark.
 
-    Only the feed's rows from the window of the watermark on are read."""
-    passed = F.lit(watermark or "1970-01-01T00:00:00Z").cast("timestamp")
-    tail = records.filter(F.col("start_time") >= passed - F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS"))
-    windows = W.window_metrics(tail, KEYS, time_col="start_time").filter(F.col("window_end") > passed)
-    windows.withColumn("batch", F.lit("drain")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out_dir)
+def late_trip_report(trips: DataFrame, bound: str) -> DataFrame:
+    """Per start-time window: its trips, and how many of them are late."""
+    return mark_late(trips.select("start_time", "arrival_ts"), bound).groupBy("window_start").agg(
+        F.count("*").alias("trips"), F.sum(F.col("late").cast("long")).alias("dropped_trips")
+    ).select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
+             "trips", "dropped_trips")
 
 
-def run_late_cutoff(
-    spark: SparkSession,
-    feed_folder: str,
-    drivers: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    lateness: str = "1 hour",
-) -> DataFrame:
-    """Start-time windows per entity over the arrival-ordered feed, one slice per trigger;
-    late trips are dropped by the watermark. Windows still open at the end are closed from
-    the feed itself. Returns every emitted window."""
-    schema = StructType([*TRIPS.fields, StructField("slice", StringType())])
-    stream = folder_stream(spark, feed_folder, schema, max_files_per_trigger=1)
-    records = start_time_records(stream.drop("slice"), drivers)
-    batch = start_time_records(spark.read.schema(schema).parquet(feed_folder).drop("slice"), drivers)
-    windows = W.window_metrics(records.withWatermark("start_time", lateness), KEYS, time_col="start_time")
-
-    def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch_partition(rows, out_dir, batch_id)
-
-    query = drain(windows.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-    close_open_windows(batch, watermark_of(query), out_dir)
-    return spark.read.parquet(out_dir).drop("batch")
+def windows_without_late_trips(trips: DataFrame, drivers: DataFrame, bound: str) -> DataFrame:
+    """Metrics per entity and start-time window over the trips that are not late."""
+    kept = mark_late(trips, bound).filter(~F.col("late"))
+    records = fan_out(normalized_enriched_trips(kept, drivers), ("start_time", *MEASURES))
+    return W.window_metrics(records, KEYS, time_col="start_time")

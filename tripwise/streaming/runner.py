@@ -25,12 +25,6 @@ def launch(writer: DataStreamWriter, checkpoint: str, every: str | None = None)
     return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
-def watermark_of(query: StreamingQuery) -> str | None:
-    """Event-time watermark reached by the last micro-batch (ISO text), if any."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
