@@ -2,11 +2,10 @@ import math
 from collections import Counter
 from zlib import crc32
 
-import numpy as np
 import pytest
 
 from tests.llm.corpus import WORD, documents, odd_rows, prose
-from tripwise.llm.katz_model import discounts, score_documents, train_model
+from tripwise.llm.katz_model import discounts, score_documents
 
 
 def tokens(text):
@@ -18,37 +17,60 @@ def corpus():
     return odd_rows() + [(i, " ".join(verse[i % 7:]) + " " + prose(i, 15), "s") for i in range(200)]
 
 
-@pytest.mark.parametrize("shares", [{}, {"word_share": 1e-3, "pair_share": 1e-3}])
-def test_scores_agree_with_counting(spark, shares):
+def held_out(doc_id):
+    return doc_id is not None and crc32(str(doc_id).encode()) % 7 == 2
+
+
+class Katz:
+    """The model by its definition, word by word."""
+
+    def __init__(self, texts):
+        self.words = Counter(w for t in texts for w in t)
+        self.pairs = Counter(p for t in texts for p in zip([None, *t], t, strict=False))
+        self.size = sum(self.words.values()) + len(self.words) + 1
+        factors = discounts(Counter(self.pairs.values()))
+        self.after = {}
+        for (before, word), n in self.pairs.items():
+            kept = n * (factors[n - 1] if n <= len(factors) else 1)
+            self.after.setdefault(before, {})[word] = kept / (self.words[before] + 1)
+
+    def single(self, word):
+        return (self.words[word] + 1) / self.size
+
+    def probability(self, before, word):
+        after = self.after.get(before, {})
+        if word in after:
+            return after[word]
+        return self.single(word) * (1 - sum(after.values())) / (1 - sum(map(self.single, after)))
+
+
+@pytest.mark.parametrize("share", [5e-7, 1e-3, 2])
+def test_scores_agree_with_the_definition(spark, share):
     rows = corpus()
-    held = [i is not None and crc32(str(i).encode()) % 7 == 2 for i, _, _ in rows]
-    counts = Counter(w for (_, t, _), out in zip(rows, held, strict=True) if not out for w in tokens(t))
-    total = sum(counts.values())
-    got = sorted(score_documents(spark, documents(spark, rows), **shares).collect(), key=lambda r: (repr(r["doc_id"]), r["n_tokens"]))
-    want = sorted(((i, tokens(t), out) for (i, t, _), out in zip(rows, held, strict=True)), key=lambda r: (repr(r[0]), len(r[1])))
-    for row, (i, words, out) in zip(got, want, strict=True):
-        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
-        assert (row["doc_id"], row["held_out"], row["n_tokens"], row["train_tokens"]) == (i, out, len(words), total)
-        assert row["n_known"] == sum(counts[w] > 0 for w in words)
-        assert row["base_score"] == pytest.approx(base)
-        assert row["score"] < 0
+    katz = Katz([tokens(t) for i, t, _ in rows if not held_out(i)])
+    got = score_documents(spark, documents(spark, rows), frequent_share=share).collect()
+    got = sorted(got, key=lambda r: (repr(r["doc_id"]), r["n_tokens"]))
+    want = sorted(((i, tokens(t)) for i, t, _ in rows), key=lambda r: (repr(r[0]), len(r[1])))
+    for row, (i, words) in zip(got, want, strict=True):
+        assert (row["doc_id"], row["held_out"], row["n_tokens"]) == (i, held_out(i), len(words))
+        assert row["train_tokens"] == sum(katz.words.values())
+        assert row["n_known"] == sum(katz.words[w] > 0 for w in words)
+        assert row["base_score"] == pytest.approx(sum(math.log10(katz.single(w)) for w in words))
+        assert row["score"] == pytest.approx(sum(
+            math.log10(katz.probability(b, w)) for b, w in zip([None, *words], words, strict=False)))
     unseen = [r for r in got if r["held_out"] and r["doc_id"] < 200]
     assert sum(r["score"] for r in unseen) > 0.8 * sum(r["base_score"] for r in unseen)
 
 
-def test_probabilities_add_up_to_one_in_every_context(spark):
-    texts = documents(spark, corpus()).selectExpr("cast(text as binary) text")
-    for share in (0, 1e-3):
-        model, _, _ = train_model(spark, texts, share, share)
-        words = np.concatenate([[-1], model.words])  # one hash stands for all rare words
-        for context in words[:: max(1, len(words) // 40)]:
-            pairs = np.stack([np.full(len(words), context), words], axis=1).ravel()
-            assert (10 ** model.scores(pairs)[1::2]).sum() == pytest.approx(1)
+def test_probabilities_add_up_to_one_in_every_context():
+    katz = Katz([tokens(t) for _, t, _ in corpus()])
+    for before in [None, "never seen", *list(katz.words)[::50]]:
+        assert sum(katz.probability(before, w) for w in [*katz.words, "never seen"]) == pytest.approx(1)
 
 
 def test_discounts_and_empty_tables(spark):
     assert discounts({1: 100, 2: 40, 3: 20, 4: 12, 5: 8, 6: 5}) == pytest.approx([5 / 7, 9 / 14, 5 / 7, 16 / 21, 9 / 14])
     assert discounts({}) == [1.0] * 5
     assert score_documents(spark, documents(spark, [])).count() == 0
-    alone = score_documents(spark, documents(spark, [(i, "a b", "s") for i in range(50) if crc32(str(i).encode()) % 7 == 2]))
-    assert {r["train_tokens"] for r in alone.collect()} == {0}
+    alone = score_documents(spark, documents(spark, [(i, "a b", "s") for i in range(50) if held_out(i)]))
+    assert {(r["train_tokens"], r["score"]) for r in alone.collect()} == {(0, 0.0)}

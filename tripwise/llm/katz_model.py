@@ -1,18 +1,21 @@
 """Katz backoff language model: learn it from one part of a corpus, score all of it.
 
-Words that make up at least ``WORD_SHARE`` of the training tokens are modelled one by one, all
-others as one class in which each has its add-one share; so there are at most ``1 / WORD_SHARE``
-classes, however large the corpus. Pairs of classes keep their Good-Turing discounted probability if
-they make up at least ``PAIR_SHARE`` of all pairs; the others back off to the single classes, with
-a weight per context that makes the probabilities of all words add up to one. Shares, unlike
-counts, mean the same at every size and bound the tables that scoring sends to every task.
+The model is a word-pair model. A pair that training has seen keeps its Good-Turing discounted share
+of its first word's successors. Any other pair backs off to the second word alone, times a weight
+of the first word that makes the probabilities of all words add up to one:
+
+    log p(word | before) = log p(word) + backoff(before) + gain(before, word)
+
+where only seen pairs have a gain, the step from the backed-off to their own probability. A text's
+score therefore is a sum over the words and pairs in it, each looked up in one table. No
+count is left out: the table has every word and pair of the training texts and grows with them.
+Scoring tasks look the most frequent entries up in memory and leave the others to a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,15 @@ from xxhash import xxh64_intdigest
 
 from tripwise.llm.common import stored
 
-WORD_SHARE = 2e-6
-PAIR_SHARE = 5e-7
+# Words and pairs with at least this share of all training tokens are sent to every scoring task: at most
+# two million of each, since shares add up to one.
+FREQUENT_SHARE = 5e-7
 # Counts up to this one are discounted.
 DISCOUNTED = 5
-# The token that ends a text and is the context of the next one's first word.
-END = 0
+# The token that ends a text and comes before its first word. No word holds a line feed.
+END = int(np.uint64(xxh64_intdigest(b"\n")).view(np.int64))
 # Tokens whose counts a task gathers before it hands them on.
 GATHER = 1 << 22
-PARTITIONS = 16
 
 
 def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,62 +47,46 @@ def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(ends)
 
 
-def _counted(parts: list[np.ndarray], name: str) -> pa.RecordBatch:
-    values, counts = np.unique(np.concatenate(parts), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=[name, "n"])
+def pair_keys(hashes: np.ndarray) -> np.ndarray:
+    """Each token and the one before it as one 64-bit key. All texts end alike, so the last token comes before the first."""
+    before = np.roll(hashes, 1).view(np.uint64)
+    return ((before << np.uint64(1) | before >> np.uint64(63)) ^ hashes.view(np.uint64)).view(np.int64)
+
+
+def _pair_key(before: str, word: str) -> Column:
+    """:func:`pair_keys` for two columns."""
+    turned = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
+    return turned.bitwiseXOR(F.col(word))
+
+
+def _counted(parts: list[np.ndarray], pairs: bool) -> pa.RecordBatch:
+    hashes = np.concatenate(parts)
+    if not pairs:
+        values, counts = np.unique(hashes, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["word", "n"])
+    _, at, counts = np.unique(pair_keys(hashes), return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes[at - 1]), pa.array(hashes[at]), pa.array(counts)], names=["before", "word", "n"])
 
 
-def count_values(docs: DataFrame, values, name: str) -> DataFrame:
-    """How often each of ``values(hashes)`` occurs over all texts: ``name, n``."""
+def count_tokens(docs: DataFrame, pairs: bool = False) -> DataFrame:
+    """How often each word, or each pair of neighbours, occurs over all texts: ``word, n`` or ``before, word, n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             if batch.num_rows:
-                parts.append(values(hashed_tokens(batch.column("text"))[0]))
+                parts.append(hashed_tokens(batch.column("text"))[0])
                 held += len(parts[-1])
             if held > GATHER:
-                yield _counted(parts, name)
+                yield _counted(parts, pairs)
                 parts, held = [], 0
         if parts:
-            yield _counted(parts, name)
+            yield _counted(parts, pairs)
 
+    keys = ["before", "word"] if pairs else ["word"]
     texts = docs.select(F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class KatzModel:
-    """What scoring needs, as sorted arrays. Class 0 holds the rare and unseen words."""
-
-    words: np.ndarray  # hashes of the frequent words
-    word_counts: np.ndarray
-    singles: np.ndarray  # log10 probability of each class alone
-    backoff: np.ndarray  # log10 weight of each class as a context
-    pairs: np.ndarray  # context * number of classes + class
-    pair_scores: np.ndarray  # log10 probability of the class in the context
-
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
-
-    def coded_pairs(self, hashes: np.ndarray) -> np.ndarray:
-        """Codes of each token with its predecessor; a text's first follows an end."""
-        own = self.classes(hashes)
-        before = np.concatenate([self.classes(np.array([END])), own[:-1]])
-        return before * (len(self.words) + 1) + own
-
-    def scores(self, hashes: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's class: that of the pair, or the class's own, weighted."""
-        codes = self.coded_pairs(hashes)
-        before, own = np.divmod(codes, len(self.words) + 1)
-        out = self.backoff[before] + self.singles[own]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
-            out = np.where(self.pairs[at] == codes, self.pair_scores[at], out)
-        return out
+    return texts.mapInArrow(count, ", ".join(f"{k} long" for k in [*keys, "n"])).groupBy(keys).agg(F.sum("n").alias("n"))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -115,49 +102,45 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     return out
 
 
-def train_model(
-    spark: SparkSession, docs: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE,
-) -> tuple[KatzModel, DataFrame, dict[str, int]]:
-    """The model, the counts of all words (``word, n``), and the totals ``tokens, types, rare, rare_types``."""
-    counts = stored(spark, count_values(docs, lambda hashes: hashes, "word"), "katz-words")
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / word_share rows, since the shares of all words add up to one.
-    often = counts.where(F.col("n") >= max(1.0, word_share * tokens)).toPandas().sort_values("word")
-    words, word_counts = often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64)
-    rare = tokens - int(word_counts.sum())
-    # One more rare token than seen stands for the words to come.
-    singles = np.concatenate([[rare + 1], word_counts]) / (tokens + 1)
-    untrained = KatzModel(words, word_counts, np.log10(singles), np.zeros(len(singles)), np.empty(0, np.int64), np.empty(0))
-
-    pairs = stored(spark, count_values(docs, untrained.coded_pairs, "pair"), "katz-pairs")
+def train_model(spark: SparkSession, docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> tuple[DataFrame, int, int]:
+    """The model's table, the number of training tokens and that of distinct ones.
+
+    The table, partitioned by ``frequent``, has a row per word and per pair: ``key, known`` (1 for words), ``base``
+    (log10 of a word's count and one) and ``score`` (for a word, its base and its backoff weight; for a
+    pair, its gain). Probabilities of single words are add-one shares, with one more word for all unseen ones.
+    """
+    words = stored(spark, count_tokens(docs), "katz-words")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    everything = tokens + types + 1
+    pairs = stored(spark, count_tokens(docs, pairs=True).join(
+        words.select("word", (F.col("n") + 1).alias("word_n")), "word"), "katz-pairs")
     seen = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("of"))
     factors = discounts({r["n"]: r["of"] for r in seen.collect()})
-    context = F.floor(F.col("pair") / F.lit(len(singles))).cast("long")
-    factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.col("n").cast("int") - 1), F.lit(1.0))
-    # One more successor than seen leaves something for the unseen in every context.
-    model = (
-        pairs.withColumn("context", context).groupBy("context").agg(F.sum("n").alias("of"))
-        .join(pairs.withColumn("context", context).where(F.col("n") >= pair_share * tokens), "context")
-        .select("context", "pair", (factor * F.col("n") / (F.col("of") + 1)).alias("p"),
-                F.pmod(F.xxhash64("context"), F.lit(PARTITIONS)).alias("part"))
-    )
-    table = stored(spark, model.repartition("part").sortWithinPartitions("pair"), "katz-model", "part")
-    # At most 1 / pair_share rows.
-    kept = table.select("pair", "p").toPandas().sort_values("pair")
-    codes, p = kept["pair"].to_numpy(np.int64), kept["p"].to_numpy(float)
-    before, own = np.divmod(codes, len(singles))
-    mass = np.bincount(before, p, len(singles))
-    covered = np.bincount(before, singles[own], len(singles))
-    # A context that every class has followed has nothing to back off to; its own add up to one.
-    full = np.bincount(before, minlength=len(singles)) == len(singles)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        backoff = np.where(full, 0.0, np.log10((1 - mass) / (1 - covered)))
-        scores = np.log10(p / np.where(full, mass, 1.0)[before])
-    return (KatzModel(words, word_counts, np.log10(singles), backoff, codes, scores), counts,
-            {"tokens": tokens, "types": types, "rare": rare, "rare_types": types - len(words)})
-
-
-def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column | None = None, **shares) -> DataFrame:
+    factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least(F.col("n"), F.lit(DISCOUNTED + 1)).cast("int") - 1), F.lit(1.0))
+    pairs = pairs.withColumn("kept", factor * F.col("n"))
+
+    # A word has as many successors as occurrences. One more leaves something for the unseen in every context.
+    left = pairs.groupBy("before").agg(F.sum("kept").alias("kept"), F.sum("word_n").alias("covered"))
+    backoff = F.log10((F.col("n") + 1 - F.col("kept")) / (F.col("n") + 1)) - F.log10(
+        (F.lit(everything) - F.col("covered")) / F.lit(everything))
+    contexts = stored(spark, words.join(left, words.word == left.before).select(
+        "word", "n", backoff.alias("backoff")), "katz-contexts")
+
+    often = F.col("n") >= F.lit(frequent_share * tokens)
+    base = F.log10(F.col("n") + 1)
+    single = contexts.select(F.col("word").alias("key"), F.lit(1).alias("known"), base.alias("base"),
+                             (base + F.col("backoff")).alias("score"), often.alias("frequent"))
+    before = contexts.select(F.col("word").alias("before"), F.col("n").alias("before_n"), "backoff")
+    gain = (F.log10(F.col("kept") / (F.col("before_n") + 1)) - F.col("backoff")
+            - F.log10(F.col("word_n") / F.lit(everything)))
+    double = pairs.join(before, "before").select(_pair_key("before", "word").alias("key"), F.lit(0).alias("known"),
+                                                 F.lit(0.0).alias("base"), gain.alias("score"), often.alias("frequent"))
+    return stored(spark, single.unionByName(double), "katz-model", "frequent"), tokens, types
+
+
+def score_documents(
+    spark: SparkSession, docs: DataFrame, held_out: Column | None = None, frequent_share: float = FREQUENT_SHARE,
+) -> DataFrame:
     """Score every document with a model learnt from those that are not ``held_out``.
 
     Columns: ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training), ``train_tokens, base_score`` (of
@@ -165,45 +148,55 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column | Non
     blanks, A-Z in lower case; every text ends with one more token, also a null or empty one. Unless
     given, every seventh document by the checksum of its id is held out; a null id is not. With
     nothing to learn from, every word is unseen. An empty table gives an empty result.
+    ``frequent_share`` moves work between memory and the join and changes no score.
     """
     if held_out is None:
         held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     # The row numbers are written with the scores, so they need not be the same in another run.
     chosen = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                          F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    model, counts, totals = train_model(spark, chosen.where("not held_out"), **shares)
-    shared = spark.sparkContext.broadcast(dict(vars(model)))
-    rare_of = math.log10(totals["rare"] + totals["rare_types"] + 1)
-    all_of = math.log10(totals["tokens"] + totals["types"] + 1)
+    model, tokens, types = train_model(spark, chosen.where("not held_out"), frequent_share)
+    # At most 2 / frequent_share rows.
+    top = model.where("frequent").select("key", "known", "base", "score").toPandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((top["key"].to_numpy(np.int64), top[["known", "base", "score"]].to_numpy(float)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        katz = KatzModel(**shared.value)
-        frequent = np.concatenate([[0.0], np.log10(katz.word_counts + 1.0)])
+        keys, values = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
             hashes, ends = hashed_tokens(batch.column("text"))
-            classes, starts = katz.classes(hashes), np.concatenate([[0], ends[:-1]])
-            rare = classes == 0
-            held = np.concatenate([[0], np.cumsum(rare)])[np.concatenate([[0], ends])]
+            starts = np.concatenate([[0], ends[:-1]])
+            sums, others = np.zeros((len(ends), 3)), []
+            for wanted in (hashes, pair_keys(hashes)):
+                at = np.searchsorted(keys, wanted)
+                at[at == len(keys)] = 0
+                found = keys[at] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
+                if len(keys):
+                    for i in range(3):
+                        sums[:, i] += np.add.reduceat(np.where(found, values[at, i], 0.0), starts)
+                bounds = np.concatenate([[0], np.cumsum(~found)])[np.concatenate([[0], ends])]
+                others.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(wanted[~found])))
             yield pa.RecordBatch.from_arrays([
                 *(batch.column(c) for c in ("row", "doc_id", "held_out")), pa.array(np.diff(ends, prepend=0)),
-                *(pa.array(np.add.reduceat(x, starts)) for x in (
-                    (~rare).astype(np.int64), frequent[classes], katz.scores(hashes) - rare * rare_of)),
-                pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.array(hashes[rare])),
-            ], names=["row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
+                pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2]), *others,
+            ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "words", "pairs"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(spark, chosen.mapInArrow(score, (
-        f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"
-    )), "katz-scores")
-    # Rare words each have a small share of all tokens, so this join has no hot key. Unseen ones add nothing.
-    rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-        .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+        f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, base double, score double, "
+        "words array<long>, pairs array<long>")), "katz-scores")
+    # No entry of this part of the table is frequent in training. Words and pairs without one add nothing.
+    rest = (
+        scored.select("row", F.explode(F.concat("words", "pairs")).alias("key"))
+        .join(model.where("not frequent").select("key", "known", "base", "score"), "key")
+        .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
     )
-    logs = F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("logs") + logs - F.col("n_tokens") * all_of).alias("base_score"), (F.col("score") + logs).alias("score"))
+
+    def total(c: str) -> Column:
+        return F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
+
+    scale = F.col("n_tokens") * math.log10(tokens + types + 1)
+    return scored.drop("words", "pairs").join(rest, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", total("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (total("base") - scale).alias("base_score"), (total("score") - scale).alias("score"))
