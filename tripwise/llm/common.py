@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,7 +94,11 @@ def stored(spark: SparkSession, df: DataFrame, job: str, *partition_by: str) ->
     The written table cuts the lineage, survives lost executors and has a known size, which lets
     Spark broadcast it only where it is small.
     """
-    path = run_dir(spark, job)
+    return written(spark, df, run_dir(spark, job), *partition_by)
+
+
+def written(spark: SparkSession, df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """:func:`stored` in a folder of the caller's choice, which must not exist yet."""
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
@@ -100,3 +106,12 @@ def stored(spark: SparkSession, df: DataFrame, job: str, *partition_by: str) ->
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder of the shared checkpoint root for tables that are of no use after the block, which removes it."""
+    folder = run_dir(spark, job)
+    yield folder
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -22,15 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tripwise.llm.common import stored
+from tripwise.llm.common import document_key, stored, working_folder, written
 
 # Words and pairs with at least this share of all training tokens are sent to every scoring task: at most
-# two million of each, since shares add up to one.
-FREQUENT_SHARE = 5e-7
+# five million of each, since shares add up to one.
+FREQUENT_SHARE = 2e-7
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # The token that ends a text and comes before its first word. No word holds a line feed.
@@ -112,35 +112,36 @@ def train_model(spark: SparkSession, docs: DataFrame, frequent_share: float = FR
     (log10 of a word's count and one) and ``score`` (for a word, its base and its backoff weight; for a
     pair, its gain). Probabilities of single words are add-one shares, with one more word for all unseen ones.
     """
-    words = stored(spark, count_tokens(docs), "katz-words")
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    everything = tokens + types + 1
-    pairs = stored(spark, count_tokens(docs, pairs=True).where("n > 1"), "katz-pairs")
-    seen = pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("n")).agg(F.count("*").alias("of"), F.sum("n").alias("held"))
-    seen = {r["n"]: r for r in seen.collect()}
-    # Every token ends one pair, so what the repeated pairs don't hold are pairs seen once.
-    factors = discounts({1: tokens - sum(r["held"] for r in seen.values())} | {n: r["of"] for n, r in seen.items()})
-    factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least(F.col("n"), F.lit(DISCOUNTED + 1)).cast("int") - 1), F.lit(1.0))
-    pairs = stored(spark, pairs.join(words.select("word", (F.col("n") + 1).alias("word_n")), "word").withColumn(
-        "kept", factor * F.col("n")), "katz-pairs")
-
-    # A word has as many successors as occurrences. One more leaves something for the unseen in every context.
-    left = pairs.groupBy("before").agg(F.sum("kept").alias("kept"), F.sum("word_n").alias("covered"))
-    backoff = F.log10((F.col("n") + 1 - F.col("kept")) / (F.col("n") + 1)) - F.log10(
-        (F.lit(everything) - F.col("covered")) / F.lit(everything))
-    contexts = stored(spark, words.join(left, words.word == left.before, "left").select(
-        "word", "n", F.coalesce(backoff, F.lit(0.0)).alias("backoff")), "katz-contexts")
-
-    often = F.col("n") >= F.lit(frequent_share * tokens)
-    base = F.log10(F.col("n") + 1)
-    single = contexts.select(F.col("word").alias("key"), F.lit(1).alias("known"), base.alias("base"),
-                             (base + F.col("backoff")).alias("score"), often.alias("frequent"))
-    before = contexts.select(F.col("word").alias("before"), F.col("n").alias("before_n"), "backoff")
-    gain = (F.log10(F.col("kept") / (F.col("before_n") + 1)) - F.col("backoff")
-            - F.log10(F.col("word_n") / F.lit(everything)))
-    double = pairs.join(before, "before").select(_pair_key("before", "word").alias("key"), F.lit(0).alias("known"),
-                                                 F.lit(0.0).alias("base"), gain.alias("score"), often.alias("frequent"))
-    return stored(spark, single.unionByName(double), "katz-model", "frequent"), tokens, types
+    with working_folder(spark, "katz-counts") as folder:
+        words = written(spark, count_tokens(docs), f"{folder}/words")
+        tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        everything = tokens + types + 1
+        pairs = written(spark, count_tokens(docs, pairs=True).where("n > 1"), f"{folder}/pairs")
+        seen = pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("n")).agg(F.count("*").alias("of"), F.sum("n").alias("held"))
+        seen = {r["n"]: r for r in seen.collect()}
+        # Every token ends one pair, so what the repeated pairs don't hold are pairs seen once.
+        factors = discounts({1: tokens - sum(r["held"] for r in seen.values())} | {n: r["of"] for n, r in seen.items()})
+        factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least(F.col("n"), F.lit(DISCOUNTED + 1)).cast("int") - 1), F.lit(1.0))
+        pairs = written(spark, pairs.join(words.select("word", (F.col("n") + 1).alias("word_n")), "word").withColumn(
+            "kept", factor * F.col("n")), f"{folder}/discounted")
+
+        # A word has as many successors as occurrences. One more leaves something for the unseen in every context.
+        left = pairs.groupBy("before").agg(F.sum("kept").alias("kept"), F.sum("word_n").alias("covered"))
+        backoff = F.log10((F.col("n") + 1 - F.col("kept")) / (F.col("n") + 1)) - F.log10(
+            (F.lit(everything) - F.col("covered")) / F.lit(everything))
+        contexts = written(spark, words.join(left, words.word == left.before, "left").select(
+            "word", "n", F.coalesce(backoff, F.lit(0.0)).alias("backoff")), f"{folder}/contexts")
+
+        often = F.col("n") >= F.lit(frequent_share * tokens)
+        base = F.log10(F.col("n") + 1)
+        single = contexts.select(F.col("word").alias("key"), F.lit(1).alias("known"), base.alias("base"),
+                                 (base + F.col("backoff")).alias("score"), often.alias("frequent"))
+        before = contexts.select(F.col("word").alias("before"), F.col("n").alias("before_n"), "backoff")
+        gain = (F.log10(F.col("kept") / (F.col("before_n") + 1)) - F.col("backoff")
+                - F.log10(F.col("word_n") / F.lit(everything)))
+        double = pairs.join(before, "before").select(_pair_key("before", "word").alias("key"), F.lit(0).alias("known"),
+                                                     F.lit(0.0).alias("base"), gain.alias("score"), often.alias("frequent"))
+        return stored(spark, single.unionByName(double), "katz-model", "frequent"), tokens, types
 
 
 def score_documents(
@@ -157,51 +158,60 @@ def score_documents(
     """
     if held_out is None:
         held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    # The row numbers are written with the scores, so they need not be the same in another run.
-    chosen = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
+    chosen = docs.select(document_key(docs).alias("document_key"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         F.col("text").cast("binary").alias("text"))
     model, tokens, types = train_model(spark, chosen.where("not held_out"), frequent_share)
     # At most 2 / frequent_share rows.
     top = model.where("frequent").select("key", "known", "base", "score").toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((top["key"].to_numpy(np.int64), top[["known", "base", "score"]].to_numpy(float)))
+    # The first entry stands for nothing; with it, every search ends at some entry.
+    shared = spark.sparkContext.broadcast((
+        np.concatenate([[np.iinfo(np.int64).min], top["key"].to_numpy(np.int64)]),
+        np.concatenate([np.zeros((1, 3)), top[["known", "base", "score"]].to_numpy(float)])))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
             hashes, ends = hashed_tokens(batch.column("text"))
-            starts = np.concatenate([[0], ends[:-1]])
-            sums, others = np.zeros((len(ends), 3)), []
+            starts, sums = np.concatenate([[0], ends[:-1]]), np.zeros((3, len(ends)))
             for wanted in (hashes, pair_keys(hashes)):
-                at = np.searchsorted(keys, wanted)
-                at[at == len(keys)] = 0
-                found = keys[at] == wanted if len(keys) else np.zeros(len(wanted), dtype=bool)
-                if len(keys):
-                    for i in range(3):
-                        sums[:, i] += np.add.reduceat(np.where(found, values[at, i], 0.0), starts)
-                bounds = np.concatenate([[0], np.cumsum(~found)])[np.concatenate([[0], ends])]
-                others.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(wanted[~found])))
+                at = np.searchsorted(keys, wanted, "right") - 1
+                found = keys[at] == wanted
+                for i in range(3):
+                    sums[i] += np.add.reduceat(np.where(found, values[at, i], 0.0), starts)
             yield pa.RecordBatch.from_arrays([
-                *(batch.column(c) for c in ("row", "doc_id", "held_out")), pa.array(np.diff(ends, prepend=0)),
-                pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2]), *others,
-            ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "words", "pairs"])
+                *(batch.column(c) for c in ("document_key", "doc_id", "held_out")), pa.array(np.diff(ends, prepend=0)),
+                *map(pa.array, sums)], names=["document_key", "doc_id", "held_out", "n_tokens", "known", "base", "score"])
+
+    def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, _ = shared.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            hashes, ends = hashed_tokens(batch.column("text"))
+            owners = np.repeat(batch.column("document_key").to_numpy(), np.diff(ends, prepend=0))
+            for wanted in (hashes, pair_keys(hashes)):
+                other = keys[np.searchsorted(keys, wanted, "right") - 1] != wanted
+                yield pa.RecordBatch.from_arrays([pa.array(owners[other]), pa.array(wanted[other])], names=["document_key", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(spark, chosen.mapInArrow(score, (
-        f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, base double, score double, "
-        "words array<long>, pairs array<long>")), "katz-scores")
-    # No entry of this part of the table is frequent in training. Words and pairs without one add nothing.
+    scored = chosen.mapInArrow(score_frequent, (
+        f"document_key long, doc_id {kind}, held_out boolean, n_tokens long, known double, base double, score double"))
+    # Words and pairs without an entry add nothing. None of this part of the table is frequent in training.
     rest = (
-        scored.select("row", F.explode(F.concat("words", "pairs")).alias("key"))
+        chosen.select("document_key", "text").mapInArrow(list_others, "document_key long, key long")
         .join(model.where("not frequent").select("key", "known", "base", "score"), "key")
-        .groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
+        .groupBy("document_key").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
     )
+    # Rows that are repeated whole share a key and so the sum of all of them.
+    copies = F.count("*").over(Window.partitionBy("document_key"))
 
     def total(c: str) -> Column:
-        return F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
+        return F.col(c) + F.coalesce(F.col(f"more_{c}") / F.col("copies"), F.lit(0.0))
 
     scale = F.col("n_tokens") * math.log10(tokens + types + 1)
-    return scored.drop("words", "pairs").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", total("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+    return scored.withColumn("copies", copies).join(rest, "document_key", "left").select(
+        "doc_id", "held_out", "n_tokens", F.round(total("known")).cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
         (total("base") - scale).alias("base_score"), (total("score") - scale).alias("score"))
