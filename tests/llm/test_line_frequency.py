@@ -40,6 +40,16 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert all(texts[i]["text"] == t for i, t, _ in copies + elsewhere)
 
 
+def test_documents_that_are_mostly_shared_lines_count_one_by_one(spark):
+    """Whatever the shared block's words are, documents with own words are distinct."""
+    rows = [(1000 * block + i, " ".join(prose(block, 90).split()) + "\n" + " ".join(prose(1000 * block + i, 10).split()), f"host {block}")
+            for block in range(1, 9) for i in range(12)]
+    judged = judge_documents(spark, documents(spark, rows), LineLimits(max_repeat_percent=100)).collect()
+    assert len(judged) == len(rows)
+    assert not any(r["kept"] for r in judged)
+    assert {r["removed_words"] for r in judged} == {90}
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert judge_documents(spark, docs).count() == 0

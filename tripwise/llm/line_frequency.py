@@ -16,7 +16,6 @@ from tripwise.llm.common import document_key, free_name, join_decisions, stored,
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
-SKETCH_SHINGLE = 3
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,8 @@ def _windows(tokens: str, width: int) -> Column:
 def text_measures(docs: DataFrame) -> DataFrame:
     """One slim row per document: its measures, and its lines as hashes with their word counts.
 
-    Columns: ``document_key, doc_id, host, sketch, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    lines``. ``sketch`` is the least hash of the text's word triples, which nearly all copies of a text share.
+    Columns: ``document_key, doc_id, host, text_key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    lines``. ``text_key`` is a hash of all words in order, which copies of a text share whatever their layout.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -73,7 +72,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
             F.lit(REPEAT_WINDOW), F.coalesce(F.get("found", i + 1) - at, F.lit(REPEAT_WINDOW)))))
     )
     return measured.select(
-        "document_key", "doc_id", "host", F.array_min(_windows("tokens", SKETCH_SHINGLE)).alias("sketch"),
+        "document_key", "doc_id", "host", F.xxhash64("tokens").alias("text_key"),
         F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -87,12 +86,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def frequent_lines(measures: DataFrame, limits: LineLimits) -> DataFrame:
     """``host, line`` of every line above the limits.
 
-    Documents are told apart by their sketch, so many copies of one text count about once and do
+    Documents are told apart by their whole text, so many copies of one text count once and do
     not condemn their own lines; removing copies is another operator's work.
     """
-    held = measures.select("host", "sketch", F.explode("lines.line").alias("line"))
+    held = measures.select("host", "text_key", F.explode("lines.line").alias("line"))
     counts = held.distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-    hosts = measures.select("host", "sketch").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    hosts = measures.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
     return (
         counts.where(F.col("documents") > limits.min_documents).join(hosts, "host")
         .where(F.col("documents") > limits.max_share * F.col("host_documents")).select("host", "line")
