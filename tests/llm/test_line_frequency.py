@@ -32,7 +32,7 @@ def test_shared_lines_go_and_copies_stay(spark):
     copies = [(i, prose(1, 80), "host") for i in range(300, 330)]
     elsewhere = [(400, menu + "\n" + prose(400, 60), "other"), (401, menu + "\n" + prose(401, 60), None)]
     docs = documents(spark, own + depleted + copies + elsewhere)
-    limits = LineLimits(min_documents=10, max_share=0.1, max_repeat_percent=100)
+    limits = LineLimits(min_documents=10, max_repeat_percent=100)
     texts = {r["doc_id"]: r for r in clean_documents(spark, docs, limits).collect()}
     assert set(texts) == {i for i, _, _ in own + copies + elsewhere}
     assert all(texts[i]["text"] == t.split("\n", 1)[1] for i, t, _ in own)
@@ -50,6 +50,13 @@ def test_documents_that_are_mostly_shared_lines_count_one_by_one(spark):
     assert {r["removed_words"] for r in judged} == {90}
 
 
+def test_a_footer_goes_from_large_and_small_hosts_alike(spark):
+    footer = "Impressum und Kontakt"
+    rows = [(i, prose(i, 30) + ("\n" + footer if i % 1500 < 11 else ""), "large" if i < 1500 else "small") for i in range(1600)]
+    judged = judge_documents(spark, documents(spark, rows), LineLimits(max_repeat_percent=100)).collect()
+    assert {r["doc_id"] for r in judged if r["removed_words"] == 3} == {*range(11), *range(1500, 1511)}
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert judge_documents(spark, docs).count() == 0

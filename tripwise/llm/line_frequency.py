@@ -20,12 +20,11 @@ REPEAT_WINDOW = 8
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line is removed if it is in more documents of a host than ``min_documents`` and than
-    ``max_share`` of the host's documents. A document is rejected if less than ``min_left`` of its
-    words are left, if it has under ``min_words`` words, or if over ``max_repeat_percent`` of them are in repeats."""
+    """A line is removed if it is in more documents of a host than ``min_documents``, however large the
+    host is. A document is rejected if less than ``min_left`` of its words are left, if it has under
+    ``min_words`` words, or if over ``max_repeat_percent`` of them are in repeats."""
 
     min_documents: int = 10
-    max_share: float = 0.01
     min_left: float = 0.3
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -84,18 +83,14 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def frequent_lines(measures: DataFrame, limits: LineLimits) -> DataFrame:
-    """``host, line`` of every line above the limits.
+    """``host, line`` of every line above the limit.
 
     Documents are told apart by their whole text, so many copies of one text count once and do
     not condemn their own lines; removing copies is another operator's work.
     """
     held = measures.select("host", "text_key", F.explode("lines.line").alias("line"))
     counts = held.distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-    hosts = measures.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    return (
-        counts.where(F.col("documents") > limits.min_documents).join(hosts, "host")
-        .where(F.col("documents") > limits.max_share * F.col("host_documents")).select("host", "line")
-    )
+    return counts.where(F.col("documents") > limits.min_documents).select("host", "line")
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame, limits: LineLimits = LINE_LIMITS) -> DataFrame:
