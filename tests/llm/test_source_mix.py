@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORD, collected, documents, odd_rows, prose
 from tripwise.llm.source_mix import mix_sources, mixed_documents
@@ -56,6 +57,16 @@ def test_mixed_corpus_repeats_whole_documents(spark):
     assert mixed.exceptAll(docs).join(docs, "doc_id", "left_anti").count() == 0
 
 
+def test_small_sources_get_their_share_of_a_large_mix(spark):
+    rows = [(i, f"text {i}", "large") for i in range(100)] + [(i, f"text {i}", f"small {i % 20}") for i in range(100, 500)]
+    size = F.when(F.col("source") == "large", 5_000_000).otherwise(F.lit(50))
+    taken = defaultdict(int)
+    for r in mix_sources(spark, documents(spark, rows), size=size).collect():
+        taken["large" if r["doc_id"] < 100 else r["doc_id"] % 20] += r["taken"]
+    assert taken.pop("large") == pytest.approx(1.5 * 500_020_000, rel=0.01)
+    assert len(taken) == 20 and all(n == pytest.approx(2000, rel=0.01) for n in taken.values())
+
+
 def test_empty_table(spark):
     assert mix_sources(spark, documents(spark, [])).count() == 0
     assert mixed_documents(spark, documents(spark, [(1, None, None)])).count() == 0

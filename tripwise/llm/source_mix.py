@@ -1,13 +1,15 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
-Every source's documents form one shuffled stream of words, cut into blocks of equal length.
-Slots of a golden-ratio sequence are mapped through the cumulative target shares to sources; the
-r-th slot of a source takes its r-th block, starting over at the end of the stream. At any point
-of the schedule the mix is therefore within a few blocks of its weights, without any randomness.
+Every source's documents form one shuffled stream of words, cut into blocks of equal length, which are
+shorter in small sources. Slots of a golden-ratio sequence are mapped to sources, to each as often
+as its target has blocks; the r-th slot of a source takes its r-th block, starting over at the end
+of the stream. At any point of the schedule the mix is therefore within a few blocks of its weights,
+without any randomness, and no source is too small to get slots.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,22 +18,28 @@ from pyspark.sql import functions as F
 from tripwise.llm.common import document_key, join_decisions, stored, words
 
 GOLDEN_FRACTION = 0.6180339887498949
-# Slots in a schedule. Blocks get as long as the mix needs, so tables of slots stay this small.
-SLOTS = 1 << 18
+# Words in a block, so the number of slots grows with the mix.
+BLOCK_WORDS = 1000
+# Blocks that a source's target has at least, unless they would be shorter than a word.
+LEAST_BLOCKS = 1000
+# Slots are ranked within spans of this many.
+SPAN = 1 << 12
 # Ranges of the unit interval by which slots find their source with an equality join.
 CELLS = 4096
 # Top bits of the shuffle order that split a source's stream into separately summed stretches.
 STRETCH_BITS = 12
 
 
-def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeat: int) -> DataFrame:
+def source_targets(
+    sizes: DataFrame, weights: Sequence[float], share: float, max_repeat: int, block_words: int = BLOCK_WORDS,
+) -> DataFrame:
     """Words that the mix should take from each source.
 
     ``sizes`` has ``source`` and ``source_size``. Sources in code-point order, null last, get the
     ``weights`` in turn and divide ``share`` times all words among them. No target exceeds
     ``max_repeat`` times its source; what is over goes to the other sources by weight. The
-    result adds ``source_no``, ``target`` and the bounds ``low`` and ``high`` of the source's
-    part of the unit interval.
+    result adds ``source_no``, ``target``, the source's ``block_words``, the ``slots`` of the whole
+    mix and the bounds ``low`` and ``high`` of the source's part of the unit interval.
     """
     everything = Window.partitionBy()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -51,44 +59,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     targets = levels.withColumn("level", F.max(fitting).over(everything)).withColumn(
         "target", F.least(F.col("most"), F.coalesce(F.col("level") * F.col("weight"), F.col("most")))
     )
-    so_far = F.sum("target").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("target").over(everything)
+    length = F.greatest(F.floor(F.least(F.lit(float(block_words)), F.col("target") / LEAST_BLOCKS)), F.lit(1))
+    so_far = F.sum("blocks").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0))
     return (
-        targets.withColumn("total", total)
-        .withColumn("high", F.when(total > 0, so_far / total).otherwise(0.0))
-        .withColumn("low", F.when(total > 0, (so_far - F.col("target")) / total).otherwise(0.0))
-        .select("source", "source_no", "source_size", "target", "total", "low", "high")
+        targets.withColumn("block_words", length)
+        .withColumn("blocks", F.col("target") / F.col("block_words"))
+        .withColumn("slots", F.sum("blocks").over(everything))
+        .withColumn("high", F.when(F.col("slots") > 0, so_far / F.col("slots")).otherwise(0.0))
+        .withColumn("low", F.when(F.col("slots") > 0, (so_far - F.col("blocks")) / F.col("slots")).otherwise(0.0))
+        .select("source", "source_no", "source_size", "target", "block_words", "slots", "low", "high")
     )
 
 
-def schedule(spark: SparkSession, sources: DataFrame, slots: int, max_repeat: int) -> DataFrame:
+def schedule(spark: SparkSession, sources: DataFrame, max_repeat: int) -> DataFrame:
     """Which block of which source each slot takes: ``source_no, block, slot``.
 
-    ``sources`` has the columns of :func:`source_targets` and ``block_words``. The rank of a slot
-    among its source's slots is the block's number, counted on through repeated passes.
+    ``sources`` has the columns of :func:`source_targets`. The rank of a slot among its source's slots
+    is the block's number, counted on through repeated passes.
     """
+    slots = sources.agg(F.max("slots")).first()[0] or 0
     points = (
-        spark.range(slots)
+        spark.range(math.ceil(slots))
         .select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN_FRACTION % 1.0).alias("point"))
         .withColumn("cell", F.floor(F.col("point") * CELLS))
     )
     parts = sources.where("high > low").withColumn(
         "cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS)))
     )
-    rank = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
     blocks = F.ceil(F.col("source_size") / F.col("block_words"))
+    given = (
+        points.join(parts, "cell").where("point >= low and point < high")
+        .select("source_no", "slot", F.floor(F.col("slot") / SPAN).alias("span"), blocks.alias("blocks"))
+    )
+    # Ranks are counted on from span to span, so no task sorts all slots of a source.
+    earlier = Window.partitionBy("source_no").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = given.groupBy("source_no", "span").agg(F.count("*").alias("n")).select(
+        "source_no", "span", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("source_no", "span").orderBy("slot")) - 1
     return (
-        points.join(parts, "cell")
-        .where("point >= low and point < high and slot * block_words < total")
-        .withColumn("rank", rank)
-        .where(F.col("rank") < blocks * max_repeat)
-        .select("source_no", (F.col("rank") % blocks).alias("block"), "slot")
+        given.withColumn("within", within).join(spans, ["source_no", "span"])
+        .withColumn("rank", F.col("earlier") + F.col("within"))
+        .where(F.col("rank") < F.col("blocks") * max_repeat)
+        .select("source_no", (F.col("rank") % F.col("blocks")).alias("block"), "slot")
     )
 
 
 def mix_sources(
     spark: SparkSession, docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
-    max_repeat: int = 2, slots: int = SLOTS, size: Column | None = None,
+    max_repeat: int = 2, block_words: int = BLOCK_WORDS, size: Column | None = None,
 ) -> DataFrame:
     """What the mix takes from each document: one row per row of ``docs``.
 
@@ -106,7 +124,7 @@ def mix_sources(
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     sources = stored(spark, source_targets(
         stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size")), weights, share, max_repeat,
-    ).withColumn("block_words", F.greatest(F.ceil(F.col("total") / slots), F.lit(1))), "source-mix")
+        block_words), "source-mix")
     starts = stretches.withColumn("stretch_start", F.coalesce(F.sum("stretch_size").over(before), F.lit(0)))
     # Positions are numbered by source number from here on, which is never null.
     starts = starts.join(sources, starts.source.eqNullSafe(sources.source)).select(
@@ -122,7 +140,7 @@ def mix_sources(
         .withColumn("start", F.col("stretch_start") + F.col("within"))
         .select("document_key", "doc_id", "size", "source_no", "source_size", "target", "block_words", "start")
     )
-    taken_blocks = schedule(spark, sources, slots, max_repeat).groupBy("source_no", "block").agg(
+    taken_blocks = schedule(spark, sources, max_repeat).groupBy("source_no", "block").agg(
         F.count("*").alias("times"), F.min("slot").alias("slot")
     )
     end, first = F.col("start") + F.col("size"), F.floor(F.col("start") / F.col("block_words"))
