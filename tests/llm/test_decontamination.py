@@ -38,6 +38,14 @@ def test_finds_exact_and_changed_passages(spark):
     assert clean.count() == len(rows) - 5
 
 
+def test_finds_passages_that_end_in_other_words(spark):
+    items = {i: prose(2000 + i, 150) for i in range(60)}
+    rows = [(i, " ".join(text.split()[:134]) + " " + prose(3000 + i, 16), "a") for i, text in items.items()]
+    assert all(similarity(text, items[i]) >= 0.8 for i, text, _ in rows)
+    got = find_items(spark, documents(spark, rows), spark.createDataFrame([*items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in items}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents(spark, odd_rows())

@@ -1,9 +1,9 @@
 """Find benchmark items inside documents, exact or slightly changed.
 
 A document is compared with an item through windows as long as the item. Windows that can be
-similar share a shingle with the item, which also tells where they start. Their SimHashes are
-looked up in an index of the items' fingerprints, cut into so many blocks that any two within the
-radius agree on one. What is found is verified by the exact weighted similarity of the shingles.
+similar share a shingle with the item, which also tells where they start. Each of them is judged by
+the exact weighted similarity of its shingles and the item's. SimHashes only tell how far a found
+window is from its item: similar windows may differ in any number of bits, so none is left out by them.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from tripwise.operators.joins import prepare_lookup
 
 SHINGLE = 5
 BITS = 64
-# Bits by which the word SimHashes of a window and an item may differ. At a shingle similarity of
-# 0.8, about one word in thirty differs, which changes four bits on average.
-RADIUS = 12
 
 
 def _words(text: Column) -> Column:
@@ -45,14 +42,6 @@ def _simhash(hashes: str) -> Column:
             "shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))))
 
 
-def _blocks(fingerprint: str, radius: int) -> Column:
-    """The fingerprint's ``radius + 1`` blocks with their numbers."""
-    masks = [sum(1 << b for b in range(i, BITS, radius + 1)) for i in range(radius + 1)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    return F.array(*[F.struct(F.lit(i).alias("block"), F.col(fingerprint).bitwiseAND(F.lit(m)).alias("bits"))
-                     for i, m in enumerate(signed)])
-
-
 def _fingerprinted(windows: DataFrame) -> DataFrame:
     """Add ``fingerprint`` and ``shingles`` to rows with ``tokens`` and the shingle ``width``."""
     return (
@@ -63,15 +52,14 @@ def _fingerprinted(windows: DataFrame) -> DataFrame:
     )
 
 
-def find_items(
-    spark: SparkSession, docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = RADIUS,
-) -> DataFrame:
+def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Pairs of a document and an item that it contains.
 
     Columns: ``document_key, doc_id, item_id, similarity, start_word, distance``; the best window per pair. The
     similarity is the weighted Jaccard of five-word shingles, weighted by how often each occurs; items
-    with fewer words are one shingle. Items without words are never found, documents without
-    words contain nothing; repeated rows give one pair; either table may be empty.
+    with fewer words are one shingle. ``distance`` is the number of bits in which the SimHashes differ.
+    Items without words are never found, documents without words contain nothing; repeated rows
+    give one pair; either table may be empty.
     """
     listed = items.select("item_id", _words(F.col("text")).alias("tokens")).where(F.size("tokens") > 0).distinct()
     listed = stored(spark, _fingerprinted(
@@ -97,15 +85,6 @@ def find_items(
                 F.expr("slice(tokens, start + 1, item_words)").alias("tokens"))
     ).drop("tokens").distinct()
     windows = stored(spark, windows, "decontamination")
-    index = listed.select("item_key", F.col("fingerprint").alias("item_print"), F.explode(_blocks("fingerprint", radius)).alias("entry"))
-    near = (
-        windows.select("document_key", "doc_id", "item_key", "start", "fingerprint",
-                       F.explode(_blocks("fingerprint", radius)).alias("entry"))
-        .join(index, ["item_key", "entry"])
-        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))))
-        .where(F.col("distance") <= radius)
-        .select("document_key", "doc_id", "item_key", "start", "distance").distinct()
-    )
     window = ["document_key", "item_key", "start"]
     weights = windows.select(*window, F.explode("shingles").alias("shingle")).groupBy(*window, "shingle").agg(
         F.count("*").alias("n"))
@@ -113,12 +92,13 @@ def find_items(
         F.count("*").alias("item_n"))
     common = weights.join(item_weights, ["item_key", "shingle"]).groupBy(*window).agg(
         F.sum(F.least("n", "item_n")).alias("common"))
-    sizes = windows.select(*window, F.size("shingles").alias("total")).distinct()
-    item_sizes = listed.select("item_key", "item_id", F.size("shingles").alias("item_total"))
+    sizes = windows.select(*window, "doc_id", "fingerprint", F.size("shingles").alias("total"))
+    item_sizes = listed.select("item_key", "item_id", F.col("fingerprint").alias("item_print"), F.size("shingles").alias("item_total"))
     verified = (
-        near.join(common, window).join(sizes, window).join(item_sizes, "item_key")
+        common.join(sizes, window).join(item_sizes, "item_key")
         .withColumn("similarity", F.col("common") / (F.col("total") + F.col("item_total") - F.col("common")))
         .where(F.col("similarity") >= similarity)
+        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))))
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "distance"))
     return verified.groupBy("document_key", "doc_id", "item_id").agg(best.alias("best")).select(
