@@ -31,8 +31,6 @@ class Katz:
         factors = discounts(Counter(self.pairs.values()))
         self.after = {}
         for (before, word), n in self.pairs.items():
-            if n == 1:
-                continue
             kept = n * (factors[n - 1] if n <= len(factors) else 1)
             self.after.setdefault(before, {})[word] = kept / (self.words[before] + 1)
 

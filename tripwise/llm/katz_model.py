@@ -1,18 +1,15 @@
 """Katz backoff language model: learn it from one part of a corpus, score all of it.
 
-The model is a word-pair model. A pair that training has seen repeatedly keeps its Good-Turing
-discounted share of its first word's successors. Any other pair backs off to the second word alone,
-times a weight of the first word that makes the probabilities of all words add up to one:
+The model is a word-pair model. A pair that training has seen keeps its Good-Turing discounted share
+of its first word's successors. Any other pair backs off to the second word alone, times a weight
+of the first word that makes the probabilities of all words add up to one:
 
     log p(word | before) = log p(word) + backoff(before) + gain(before, word)
 
-where only repeated pairs have a gain, the step from the backed-off to their own probability. A text's
-score therefore is a sum over the words and pairs in it, each looked up in one table. The table has
-every word and every repeated pair of the training texts and grows with them. Scoring tasks
-look the most frequent entries up in memory and leave the others to a join.
-
-Pairs seen once are counted, and their whole share goes to the backoff: most pairs of a corpus are
-such, and they say least about the next text.
+where only seen pairs have a gain, the step from the backed-off to their own probability. A text's
+score therefore is a sum over the words and pairs in it, each looked up in one table. No
+count is left out: the table has every word and pair of the training texts and grows with them.
+Scoring tasks look the most frequent entries up in memory and leave the others to a join.
 """
 
 from __future__ import annotations
@@ -108,7 +105,7 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
 def train_model(spark: SparkSession, docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> tuple[DataFrame, int, int]:
     """The model's table, the number of training tokens and that of distinct ones.
 
-    The table, partitioned by ``frequent``, has a row per word and per repeated pair: ``key, known`` (1 for words), ``base``
+    The table, partitioned by ``frequent``, has a row per word and per pair: ``key, known`` (1 for words), ``base``
     (log10 of a word's count and one) and ``score`` (for a word, its base and its backoff weight; for a
     pair, its gain). Probabilities of single words are add-one shares, with one more word for all unseen ones.
     """
@@ -116,21 +113,19 @@ def train_model(spark: SparkSession, docs: DataFrame, frequent_share: float = FR
         words = written(spark, count_tokens(docs), f"{folder}/words")
         tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         everything = tokens + types + 1
-        pairs = written(spark, count_tokens(docs, pairs=True).where("n > 1"), f"{folder}/pairs")
-        seen = pairs.groupBy(F.least("n", F.lit(DISCOUNTED + 2)).alias("n")).agg(F.count("*").alias("of"), F.sum("n").alias("held"))
-        seen = {r["n"]: r for r in seen.collect()}
-        # Every token ends one pair, so what the repeated pairs don't hold are pairs seen once.
-        factors = discounts({1: tokens - sum(r["held"] for r in seen.values())} | {n: r["of"] for n, r in seen.items()})
+        pairs = written(spark, count_tokens(docs, pairs=True).join(
+            words.select("word", (F.col("n") + 1).alias("word_n")), "word"), f"{folder}/pairs")
+        seen = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("of"))
+        factors = discounts({r["n"]: r["of"] for r in seen.collect()})
         factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least(F.col("n"), F.lit(DISCOUNTED + 1)).cast("int") - 1), F.lit(1.0))
-        pairs = written(spark, pairs.join(words.select("word", (F.col("n") + 1).alias("word_n")), "word").withColumn(
-            "kept", factor * F.col("n")), f"{folder}/discounted")
+        pairs = pairs.withColumn("kept", factor * F.col("n"))
 
         # A word has as many successors as occurrences. One more leaves something for the unseen in every context.
         left = pairs.groupBy("before").agg(F.sum("kept").alias("kept"), F.sum("word_n").alias("covered"))
         backoff = F.log10((F.col("n") + 1 - F.col("kept")) / (F.col("n") + 1)) - F.log10(
             (F.lit(everything) - F.col("covered")) / F.lit(everything))
-        contexts = written(spark, words.join(left, words.word == left.before, "left").select(
-            "word", "n", F.coalesce(backoff, F.lit(0.0)).alias("backoff")), f"{folder}/contexts")
+        contexts = written(spark, words.join(left, words.word == left.before).select(
+            "word", "n", backoff.alias("backoff")), f"{folder}/contexts")
 
         often = F.col("n") >= F.lit(frequent_share * tokens)
         base = F.log10(F.col("n") + 1)
