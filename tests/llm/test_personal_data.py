@@ -48,6 +48,19 @@ def test_classifier_adds_what_the_labelers_agree_on(spark):
     assert find_personal_data(spark, documents(spark, [])).count() == 0
 
 
+def test_loosely_written_data_is_reported(spark):
+    """Invented numbers and addresses, as many loosely written as well-formed ones."""
+    rows = [(i, f"{prose(i, 9)} phone +1 ({200 + i}) 555-{1000 + i} or a{i}@mail.example.com {prose(i + 500, 9)}", "s") for i in range(150)]
+    rows += [(i, f"{prose(i, 9)} phone ({i}) 555-{1000 + i} {prose(i + 500, 9)}", "s") for i in range(200, 350)]
+    rows += [(i, f"{prose(i, 9)} mail a{i} [at] example [dot] com {prose(i + 500, 9)}", "s") for i in range(400, 550)]
+    rows += [(i, f"{prose(i, 9)} order no {i} 555 {1000 + i} {prose(i + 500, 9)}", "s") for i in range(600, 700)]
+    got = {r["doc_id"]: {s["kind"] for s in r["found"]} for r in find_personal_data(spark, documents(spark, rows)).collect()}
+    assert all(got[i] == {"phone", "email"} for i in range(150))
+    assert all(got[i] == {"likely_phone"} for i in range(200, 350))
+    assert all(got[i] == {"likely_email"} for i in range(400, 550))
+    assert not any(got[i] for i in range(600, 700))
+
+
 def test_reliabilities_are_recovered():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.4

@@ -79,13 +79,13 @@ def exact_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     return good, bad
 
 
-def votes(text: str, kind: int, start: int, end: int, exact: bool) -> list[int]:
-    """One vote per labeler: 1 for personal, 0 against, -1 for none."""
+def votes(text: str, kind: int, start: int, end: int, formed: bool) -> list[int]:
+    """One vote per labeler: 1 for personal, 0 against, -1 for none. ``formed`` spans match an exact or a loose expression."""
     digits = _digits(text[start:end])
     around = re.findall(r"\w+", f"{text[max(0, start - CONTEXT):start]} {text[end:end + CONTEXT]}".lower())
     touching = (text[start - 1:start] + text[end:end + 1]).strip(" \t\r\n.,;:!?()\"'")
     return [
-        int(exact),
+        int(formed),
         int(luhn(digits)) if len(digits) >= 13 else -1,
         1 if set(around) & set(CUES[KINDS[kind]].split()) else -1,
         0 if set(around) & set(COUNTER_CUES.split()) else -1,
@@ -119,10 +119,11 @@ def propose_spans(docs: DataFrame) -> DataFrame:
                 good, bad = exact_spans(text)
                 taken = [(i, j) for _, i, j in good]
                 loose = [(KINDS.index(k), *m.span()) for k, rule in LOOSE.items() for m in rule.finditer(text)]
+                formed = {*good, *loose}
                 more = [x for x in {*bad, *loose} if not any(x[1] < j and i < x[2] for i, j in taken)]
                 rows.append([{
                     "kind": KINDS[k], "start": i, "end": j, "exact": exact,
-                    "votes": ",".join(map(str, votes(text, k, i, j, exact))), "features": features(text, k, i, j),
+                    "votes": ",".join(map(str, votes(text, k, i, j, (k, i, j) in formed))), "features": features(text, k, i, j),
                 } for exact, spans in ((True, good), (False, more)) for k, i, j in sorted(spans)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(SPAN))], names=["doc_id", "proposed"])
 
