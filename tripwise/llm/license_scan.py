@@ -1,14 +1,17 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
-A logistic regression over word n-grams is trained on variations of known notices against
-paragraphs of the corpus itself. It names a paragraph's licence family or calls it unknown;
-its probabilities are calibrated on examples it has not seen. A named paragraph is then compared
-with the family's notices, and reported only if it really holds one.
+Passages that hold most of a known notice are looked up by its five-word shingles, across line breaks
+and comment marks and with any version number. A logistic regression over word n-grams, trained on
+variations of the notices against lines of the corpus itself, then names a passage's licence family
+or calls it unknown; its probabilities are calibrated on examples it has not seen. A named passage
+is reported only if it really holds one of the family's notices.
 """
 
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,11 +69,17 @@ SIMILARITY = 0.8
 # Variations made of each notice, and paragraphs of the corpus that stand for everything else.
 VARIATIONS = 40
 OTHER_PARAGRAPHS = 4_000
+# Shingles of a notice that may be missing in a row, as around two changed words, before it counts as ended.
+GAP = 2 * SHINGLE
+# What stands around words: punctuation and comment marks.
+MARKS = ".,;:!?()[]{}<>\"'*#/%|=-\\"
+NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+)*")
+VERSION = re.compile(r"\bv(?:ersion)?\W*([0-9]+(?:\.[0-9]+)*)", re.IGNORECASE)
 
 
 def words_of(text: str) -> list[str]:
-    """Words in lower case without the punctuation around them."""
-    return [w for w in (x.strip(".,;:!?()[]\"'*#/") for x in text.lower().split()) if w]
+    """Words in lower case without the marks around them, all numbers as zero: versions of a licence match."""
+    return [w for w in (x.strip(MARKS) for x in NUMBER.sub("0", text.lower()).split()) if w]
 
 
 def ngrams(words: list[str]) -> set[str]:
@@ -139,14 +148,70 @@ def notice_similarity(words: list[str], notices: list[set[tuple[str, ...]]]) ->
     return max(len(own & n) / len(n) for n in notices)
 
 
+class NoticeIndex:
+    """Finds passages that hold most of a notice by its shingles."""
+
+    def __init__(self, notices: dict[str, tuple[str, ...]], similarity: float) -> None:
+        self.holders = defaultdict(list)
+        self.listed = []
+        for family, text in ((f, t) for f, texts in notices.items() for t in texts):
+            words = words_of(text)
+            own = _shingles(words)
+            opening = tuple(words[:SHINGLE])
+            once = sum(tuple(words[i : i + SHINGLE]) == opening for i in range(len(words))) == 1
+            for shingle in own:
+                self.holders[shingle].append((len(self.listed), once and shingle == opening))
+            self.listed.append((family, similarity * len(own)))
+        self.firsts = {s[0] for s in self.holders if s}
+        self.widths = {len(s) for s in self.holders if s}
+
+    def passages(self, words: list[str]) -> list[tuple[str, int, int]]:
+        """Family, first word and end of each passage."""
+        hits = defaultdict(list)
+        for at in [i for i, w in enumerate(words) if w in self.firsts]:
+            for width in self.widths:
+                shingle = tuple(words[at : at + width])
+                for notice, opens in self.holders.get(shingle, ()) if len(shingle) == width else ():
+                    # A notice ends where its shingles stop, or where it starts anew.
+                    if not hits[notice] or opens or at - hits[notice][-1][-1][0] > GAP:
+                        hits[notice].append([])
+                    hits[notice][-1].append((at, shingle))
+        return [(self.listed[notice][0], group[0][0], group[-1][0] + len(group[-1][1]))
+                for notice, groups in hits.items() for group in groups
+                if len({shingle for _, shingle in group}) >= self.listed[notice][1]]
+
+
+def paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
+    """The words of consecutive lines that have any, and the number of each word's line."""
+    words, places = [], []
+    for number, line in enumerate(text.split("\n")):
+        own = words_of(line)
+        if own:
+            words += own
+            places += [number] * len(own)
+        elif words:
+            yield words, places
+            words, places = [], []
+    if words:
+        yield words, places
+
+
+def versioned(family: str, notice: str) -> str:
+    """The family with the version that the notice states, if the family's name has one."""
+    name, _, version = family.rpartition("-")
+    stated = [v if "." in v else f"{v}.0" for v in VERSION.findall(notice)]
+    return family if not NUMBER.fullmatch(version) or not stated or version in stated else f"{name}-{stated[0]}"
+
+
 def scan_licenses(
     spark: SparkSession, docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, similarity: float = SIMILARITY,
     other_paragraphs: int = OTHER_PARAGRAPHS,
 ) -> DataFrame:
-    """One row per paragraph that holds a licence notice.
+    """One row per licence notice.
 
-    Columns: ``doc_id, paragraph`` (line number from 0), ``family, probability, similarity`` and ``notice`` (the
-    line). Every line is a paragraph. Null and empty texts hold none; repeated rows give repeated
+    Columns: ``doc_id, paragraph`` (number of its first line, from 0), ``family, probability, similarity`` and
+    ``notice`` (its lines). A notice may run over lines, but not over an empty one. Notices of one
+    family that share a line count as one. Null and empty texts hold none; repeated rows give repeated
     results; null ids are kept. At most ``other_paragraphs`` lines of the corpus, chosen by a hash,
     serve as examples of other text; an empty table gives an empty result.
     """
@@ -155,26 +220,31 @@ def scan_licenses(
     sample = docs.where("text is not null").select(
         order.alias("order"), F.get(lines, F.pmod(order, F.size(lines)).cast("int")).alias("line"))
     others = [r["line"] for r in hash_sample(sample, F.col("order"), other_paragraphs).collect()]
-    marks = set().union(*(_shingles(words_of(t)) for texts in notices.values() for t in texts))
-    model = train_license_model([o for o in others if not _shingles(words_of(o)) & marks], notices)
+    index = NoticeIndex(notices, similarity)
+    model = train_license_model([o for o in others if not _shingles(words_of(o)) & index.holders.keys()], notices)
     templates = {name: [_shingles(words_of(t)) for t in texts] for name, texts in notices.items()}
     schema = {"doc_id": None, "paragraph": pa.int64(), "family": pa.string(), "probability": pa.float64(),
               "similarity": pa.float64(), "notice": pa.string()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = {g for g in model.row_of if " " not in g}
         for batch in batches:
             found = []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    words = words_of(line)
-                    # Without two words of the notices, a paragraph scores as unknown text does.
-                    if len(unigrams.intersection(words)) < 2:
-                        continue
-                    odds = model.probabilities([model.row_of[g] for g in ngrams(words) if g in model.row_of])
-                    name = model.classes[int(odds.argmax())]
-                    if name != UNKNOWN and (near := notice_similarity(words, templates[name])) >= similarity:
-                        found.append((doc_id.as_py(), number, name, float(odds.max()), near, line))
+                text = text.as_py() or ""
+                for words, places in paragraphs(text):
+                    joined = []
+                    for family, begin, end in sorted(index.passages(words)):
+                        if joined and joined[-1][0] == family and places[begin] <= places[joined[-1][2] - 1]:
+                            joined[-1][2] = max(end, joined[-1][2])
+                        else:
+                            joined.append([family, begin, end])
+                    for _, begin, end in sorted(joined, key=lambda x: x[1:]):
+                        passage = words[begin:end]
+                        odds = model.probabilities([model.row_of[g] for g in ngrams(passage) if g in model.row_of])
+                        name = model.classes[int(odds.argmax())]
+                        if name != UNKNOWN and (near := notice_similarity(passage, templates[name])) >= similarity:
+                            notice = "\n".join(text.split("\n")[places[begin] : places[end - 1] + 1])
+                            found.append((doc_id.as_py(), places[begin], versioned(name, notice), float(odds.max()), near, notice))
             columns = list(zip(*found, strict=True)) or [()] * len(schema)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t or batch.schema.field("doc_id").type) for c, t in zip(columns, schema.values(), strict=True)],
