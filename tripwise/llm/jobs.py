@@ -1,7 +1,7 @@
 """The corpus operators applied to the stored tables, with production parameters.
 
 Every job takes the session and the folder that holds one ``<table>.parquet`` per table, and
-covers the whole table. Tables read: ``documents``, ``benchmark``.
+covers the whole table. Tables read: ``documents``, ``benchmark``, ``labels``.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import (
-    decontamination, extendible_shards, katz_model, license_scan, line_frequency, personal_data, secret_scan,
-    simhash_dedup, source_mix,
+    decontamination, extendible_shards, filter_audit, katz_model, language_id, license_scan, line_frequency,
+    personal_data, secret_scan, simhash_dedup, source_mix,
 )
 from tripwise.sources.tables import table_path
 
@@ -70,3 +70,14 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every text."""
     return personal_data.personal_data_digests(spark, table(spark, data_dir, "documents"))
+
+
+def identify_corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text, learnt from two thirds of the labelled documents; the others test the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return language_id.held_out_languages(spark, table(spark, data_dir, "documents"), held_out)
+
+
+def audit_corpus_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, alone and after one another, in every order."""
+    return filter_audit.audit_filters(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
