@@ -228,7 +228,8 @@ def test_window_job_message_layer_decodes_to_its_windows(spark, sf001):
         "entity_type string, entity_id string, window_start timestamp, window_end timestamp, trip_count long, "
         "avg_duration double, total_distance double, total_revenue double, start_time timestamp",
     )
-    decoded = dispatch_aggregates(encode_window_messages(windows))
+    messages = encode_window_messages(windows).withColumn("offset", F.monotonically_increasing_id())
+    decoded = dispatch_aggregates(messages)
     got = {r["entity_id"]: r for r in decoded.collect()}
     assert got["d 1"]["trip_count"] == 3 and got["d 1"]["total_revenue"] == 30.25 and got["d 1"]["start_time"] == T0
     assert got["6.0"]["entity_type"] == "h3" and got["6.0"]["start_time"] is None

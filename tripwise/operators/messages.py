@@ -213,11 +213,12 @@ def _key_for(entity_type, msg):
     return out
 
 
-def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True) -> DataFrame:
+def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True, keep_skipped: bool = False) -> DataFrame:
     """Enriched-layer records of the four entity topics (or one), typed, one per position.
 
     entity_id is the topic's key field as given, 'unknown' when absent or null. A record
-    whose measure cannot be read strictly is dropped.
+    whose measure cannot be read strictly is dropped. With ``keep_skipped`` every row of the four
+    topics is returned with a boolean ``decoded`` column instead.
     """
     if entity is not None:
         log = log.filter(F.col("topic") == F.lit(f"enriched.{entity}"))
@@ -225,7 +226,9 @@ def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True
         F.col("entity_type").isNotNull()
     )
     msg = F.col("_msg")
-    decoded = with_message(typed, ENRICHED_SCHEMA, MEASURES).filter(msg.isNotNull())
+    decoded = with_message(typed, ENRICHED_SCHEMA, MEASURES)
+    if not keep_skipped:
+        decoded = decoded.filter(msg.isNotNull())
     out = decoded.select(
         *TOPIC_POSITION,
         "arrival_ts",
@@ -233,11 +236,13 @@ def parse_enriched(log: DataFrame, entity: str | None = None, dedup: bool = True
         F.coalesce(_key_for(F.col("entity_type"), msg), F.lit(UNKNOWN)).alias("entity_id"),
         iso_timestamp(msg["start_time"]).alias("start_time"),
         *[strict_measure(msg[m], _t(m)).alias(m) for m in MEASURES],
+        *([msg.isNotNull().alias("_object")] if keep_skipped else []),
     )
-    ok = F.lit(True)
+    ok = F.col("_object") if keep_skipped else F.lit(True)
     for m in MEASURES:
         ok = ok & F.col(m).isNotNull()
-    out = pin_all(out).filter(ok)
+    out = pin_all(out)
+    out = out.withColumn("decoded", ok).drop("_object") if keep_skipped else out.filter(ok)
     return distinct_positions(out, TOPIC_POSITION) if dedup else out
 
 

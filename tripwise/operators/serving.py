@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.coerce import optional_number
+from tripwise.functions.coerce import optional_number, whole_count
 from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
 from tripwise.operators.messages import CACHE_SCHEMA, with_message
 
@@ -42,7 +42,7 @@ def get_metrics(
     decoded = with_message(hits, CACHE_SCHEMA).filter(msg.isNotNull())
     return decoded.select(
         "metric_key",
-        optional_number(msg["trip_count"]).cast("long").alias("trip_count"),
+        whole_count(optional_number(msg["trip_count"])).alias("trip_count"),
         optional_number(msg["avg_duration"]).alias("avg_duration"),
         optional_number(msg["total_distance"]).alias("total_distance"),
         optional_number(msg["total_revenue"]).alias("total_revenue"),
@@ -75,7 +75,7 @@ def drift_audit(cache: DataFrame, totals: DataFrame, as_of: Column) -> DataFrame
         .filter(msg.isNotNull())
         .select(
             "metric_key",
-            optional_number(msg["trip_count"]).cast("long").alias("cache_trip_count"),
+            whole_count(optional_number(msg["trip_count"])).alias("cache_trip_count"),
             optional_number(msg["total_revenue"]).alias("cache_revenue"),
             F.lit(True).alias("in_cache"),
         )

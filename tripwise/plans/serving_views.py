@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.operators import messages as MSG
@@ -16,6 +16,8 @@ from tripwise.operators import totals as TT
 from tripwise.schemas import IDLE_TTL_SECONDS
 from tripwise.session import first_utc, run_dir, use_utc, utc_literal
 from tripwise.sources.tables import read_table
+from tripwise.streaming.day_ledger import SUMS, DayLedger
+from tripwise.streaming.runner import VersionedTable
 
 ENTITY_KEYS = ["entity_type", "entity_id"]
 WRITE_COLUMNS = ("trip_count", "avg_duration", "total_distance", "total_revenue")
@@ -51,13 +53,11 @@ def commit_upsert(spark: SparkSession, current: DataFrame, increments: DataFrame
     """Apply one batch of increments to the totals store and commit the merged table as the
     store's version ``batch_id``, in one write. The increments are added to the store's last
     version before this batch; ``current`` seeds a store without one. A retried batch finds its version already
-    committed and leaves the store unchanged. Returns the committed table."""
-    from tripwise.streaming.runner import VersionedTable
-
+    committed and leaves the store unchanged. Returns the store's newest table."""
     store = VersionedTable(spark, store_dir)
     before = store.latest(before=batch_id)
     store.commit(TT.upsert_totals(current if before is None else before, increments), batch_id)
-    return store.latest(before=batch_id + 1)
+    return store.latest()
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: int = 1) -> DataFrame:
@@ -72,26 +72,35 @@ def carry_forward_totals(spark: SparkSession, data_dir: str, folder: str | None
     """Add window results to the totals store one UTC day of arrival at a time.
 
     Each day is one commit on top of the last. Returns, per day, the entities with results that day:
-    the trips added and the totals after it. With the same ``folder`` a later call goes on where the
-    last one stopped; days already committed change no total.
+    the trips added and the totals after it. With the same ``folder`` a later call goes on from there: it
+    adds new days, and what has since arrived for days that were committed before.
     """
-    base = folder or run_dir(spark, "carry_forward_totals")
-    staged, changes, store = (os.path.join(base, name) for name in ("results", "changes", "totals"))
+    ledger = DayLedger(spark, os.path.join(folder or run_dir(spark, "carry_forward_totals"), "ledger"))
+    stored = read_table(spark, data_dir, "metric_totals").select(
+        *ENTITY_KEYS, F.col("trip_count").cast("long").alias("trip_count"),
+        (F.col("avg_duration") * F.col("trip_count")).alias("weighted_duration"), "total_distance", "total_revenue").fillna(0)
+    ledger.open_with(stored)
     results = window_results(spark, data_dir).withColumn("day", F.to_date("arrival_ts"))
-    results.select("day", *ENTITY_KEYS, *WRITE_COLUMNS).write.mode("overwrite").partitionBy("day").parquet(staged)
-    stored = read_table(spark, data_dir, "metric_totals")
-    schema = ("metric_key string, entity_type string, entity_id string, added_trips long, trip_count long, "
-              "avg_duration double, total_distance double, total_revenue double, day date")
-    rows = spark.read.schema(results.select(*ENTITY_KEYS, *WRITE_COLUMNS, "day").schema).parquet(staged)
-    # One value per day of history: the schedule of the commits, not data.
-    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
-    for day in days:
-        added = rows.filter(F.col("day") == F.lit(day))
-        totals = commit_upsert(spark, stored, added, store, int(day.strftime("%Y%m%d")))
-        sums = added.groupBy(*ENTITY_KEYS).agg(F.sum("trip_count").cast("long").alias("added_trips"))
-        totals.join(sums, ENTITY_KEYS).write.mode("overwrite").parquet(os.path.join(changes, f"day={day}"))
-    written = spark.read.schema(schema).parquet(changes) if days else spark.createDataFrame([], schema)
-    return written.select("day", "metric_key", *ENTITY_KEYS, "added_trips", *WRITE_COLUMNS)
+    days = results.groupBy("day", *ENTITY_KEYS).agg(
+        F.sum("trip_count").cast("long").alias("trip_count"), F.sum(F.col("avg_duration") * F.col("trip_count")).alias("weighted_duration"),
+        F.sum("total_distance").alias("total_distance"), F.sum("total_revenue").alias("total_revenue")).persist()
+    for day in ledger.changed(days):
+        ledger.post(day, days.where(F.col("day") == F.lit(day)))
+    days.unpersist()
+    return totals_by_day(ledger.postings(), stored)
+
+
+def totals_by_day(postings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The totals of every entity after each day that added to it, starting from ``stored``."""
+    start = stored.select(*ENTITY_KEYS, F.lit(None).cast("date").alias("day"), *SUMS)
+    # An entity has one row per day at most, and its stored row comes first.
+    so_far = Window.partitionBy(*ENTITY_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = start.unionByName(postings.select(*ENTITY_KEYS, "day", *SUMS)).select(
+        "day", F.concat_ws(":", *ENTITY_KEYS).alias("metric_key"), *ENTITY_KEYS, F.col("trip_count").alias("added_trips"),
+        *[F.sum(c).over(so_far).alias(c) for c in SUMS])
+    average = F.when(F.col("trip_count") != 0, F.col("weighted_duration") / F.col("trip_count"))
+    return sums.where("day IS NOT NULL").withColumn("avg_duration", average).select(
+        "day", "metric_key", *ENTITY_KEYS, "added_trips", *WRITE_COLUMNS)
 
 
 def latest_arrival(spark: SparkSession, data_dir: str) -> dt.datetime | None:

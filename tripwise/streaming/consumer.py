@@ -1,20 +1,16 @@
 """Aggregate consumer job: window results -> lifetime totals and the expiring serving table.
 
-Reads the four aggregate topics as one stream, decodes them (undecodable messages are
-skipped and counted per batch), removes re-read positions exactly with a position log
-keyed by arrival hour, and per micro-batch:
-
-* upserts the batch into the lifetime totals (one table partitioned by entity type, so
-  each entity has its own folder), committed as a new version keyed by batch id;
-* folds the batch into the serving snapshot: one row per key with its current idle-gap
-  session (sums, start, last write). A batch whose writes for a key all come at or after
-  that key's last write extends or restarts the session from the snapshot alone; a key
-  with older writes in the batch is recomputed exactly from the append-only log of per-day
-  write summaries. Per-batch cost therefore follows the number of keys, not the history.
-
-A retried batch finds its version already committed and changes nothing. Totals are
-additive and sessions depend only on the set of writes, so any split of the input into
-micro-batches gives the same tables.
+Reads the four aggregate topics as one stream, decodes them (undecodable messages are skipped and
+counted per batch) and removes re-read positions exactly. Two tables are kept, of which a
+micro-batch rewrites only the hash buckets that hold its keys:
+
+* ``totals``, the lifetime sums per entity;
+* ``sessions``, every entity's list of sessions: runs of writes with no idle gap longer than the time
+  to live. Sessions of one entity never overlap. A write, however late, extends a session, joins two,
+  or starts one; the last session is what the serving table shows. No history is read again.
+
+A retried batch finds its commits done and changes nothing. Sums are additive and sessions depend
+only on the set of writes, so any split of the input into micro-batches gives the same tables.
 """
 
 from __future__ import annotations
@@ -29,16 +25,16 @@ from tripwise.operators.messages import TOPIC_POSITION, dispatch_aggregates
 from tripwise.schemas import IDLE_TTL_SECONDS
 from tripwise.session import utc_literal
 from tripwise.streaming.preprocess import write_batch_partition
-from tripwise.streaming.runner import PositionLog, VersionedTable, launch
+from tripwise.streaming.runner import BucketedTable, OffsetRanges, launch
 
 KEYS = ["entity_type", "entity_id"]
 TOTALS_SCHEMA = (
-    "entity_id string, trip_count bigint, weighted_duration double, total_distance double, total_revenue double, "
-    "entity_type string"
+    "entity_type string, entity_id string, trip_count bigint, weighted_duration double, total_distance double, "
+    "total_revenue double"
 )
 SESSIONS_SCHEMA = (
-    "entity_id string, s_trip_count bigint, s_weighted_duration double, s_total_distance double, "
-    "s_total_revenue double, session_start timestamp, last_write timestamp, entity_type string"
+    "entity_type string, entity_id string, session_start timestamp, session_end timestamp, trip_count bigint, "
+    "weighted_duration double, total_distance double, total_revenue double"
 )
 SUM_COLUMNS = ("trip_count", "weighted_duration", "total_distance", "total_revenue")
 
@@ -67,104 +63,44 @@ def totals_view(sums: DataFrame) -> DataFrame:
     )
 
 
-SESSION_COLUMNS = ("s_trip_count", "s_weighted_duration", "s_total_distance", "s_total_revenue")
+def merge_sessions(current: DataFrame | None, new: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Join sessions of one entity that lie no more than the time to live apart."""
+    both = new if current is None else current.unionByName(new)
+    order = Window.partitionBy(*KEYS).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("session_start") > reached + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"), F.lit(True))
+    run = F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return both.withColumn("_starts", apart.cast("long")).withColumn("_run", run).groupBy(*KEYS, "_run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS]).drop("_run")
 
 
-def batch_current_sessions(writes: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
-    """Per key in a batch: its earliest write, how many sessions the batch holds, and the
-    batch's last session (start, end, sums)."""
-    per_session = SS.sessions(writes, KEYS, "ts", ttl_seconds)
-    w = Window.partitionBy(*KEYS)
-    last = (
-        per_session.withColumn("_n", F.max("session_no").over(w))
-        .withColumn("b_first", F.min("session_start").over(w))
-        .filter(F.col("session_no") == F.col("_n"))
-    )
+def serving_rows(sessions: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
+    """Serving-table columns from each entity's last session (expired keys included)."""
+    last = sessions.groupBy(*KEYS).agg(F.max(F.struct("session_end", *SUM_COLUMNS)).alias("s")).select(*KEYS, "s.*")
+    avg = F.coalesce(F.when(F.col("trip_count") != 0, F.col("weighted_duration") / F.col("trip_count")), F.lit(0.0))
     return last.select(
-        *KEYS,
-        "b_first",
-        F.col("_n").alias("b_sessions"),
-        F.col("session_start").alias("b_start"),
-        F.col("session_end").alias("b_end"),
-        F.col("trip_count").alias("b_trip_count"),
-        F.col("weighted_duration").alias("b_weighted_duration"),
-        F.col("total_distance").alias("b_total_distance"),
-        F.col("total_revenue").alias("b_total_revenue"),
-    )
-
-
-def fold_sessions(snapshot: DataFrame | None, batch: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
-    """Fold a batch's sessions into the snapshot; flag keys that need a recompute."""
-    b = ("b_trip_count", "b_weighted_duration", "b_total_distance", "b_total_revenue")
-    if snapshot is None:
-        return batch.select(
-            *KEYS, *[F.col(x).alias(y) for x, y in zip(b, SESSION_COLUMNS)],
-            F.col("b_start").alias("session_start"), F.col("b_end").alias("last_write"), F.lit(False).alias("_recompute"),
-        )
-    j = snapshot.join(batch, KEYS, "full_outer")
-    has_batch, has_snap = F.col("b_end").isNotNull(), F.col("last_write").isNotNull()
-    out_of_order = has_batch & has_snap & (F.col("b_first") < F.col("last_write"))
-    gap = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    extends = has_batch & has_snap & (F.col("b_sessions") == 1) & (F.col("b_first") <= F.col("last_write") + gap)
-    cols = []
-    for x, y in zip(b, SESSION_COLUMNS):
-        cols.append(F.when(~has_batch, F.col(y)).when(extends, F.col(y) + F.col(x)).otherwise(F.col(x)).alias(y))
-    return j.select(
-        *KEYS,
-        *cols,
-        F.when(~has_batch, F.col("session_start")).when(extends, F.col("session_start")).otherwise(F.col("b_start")).alias("session_start"),
-        F.when(~has_batch, F.col("last_write")).otherwise(F.col("b_end")).alias("last_write"),
-        out_of_order.alias("_recompute"),
-    )
-
-
-def recompute_sessions(day_log: DataFrame, keys: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
-    """Exact current session of the given keys from their whole day-summary history."""
-    days = SS.merge_day_summaries(day_log.join(keys, KEYS, "left_semi"), KEYS)
-    per_session = SS.sessions_from_days(days, KEYS, ttl_seconds)
-    w = Window.partitionBy(*KEYS)
-    current = per_session.withColumn("_n", F.max("session_no").over(w)).filter(F.col("session_no") == F.col("_n"))
-    return current.select(
-        *KEYS,
-        F.col("trip_count").alias("s_trip_count"),
-        F.col("weighted_duration").alias("s_weighted_duration"),
-        F.col("total_distance").alias("s_total_distance"),
-        F.col("total_revenue").alias("s_total_revenue"),
-        "session_start",
-        F.col("session_end").alias("last_write"),
+        F.concat_ws(":", *KEYS).alias("metric_key"), *KEYS, "trip_count", avg.alias("avg_duration"), "total_distance",
+        "total_revenue", F.col("session_end").alias("last_write"),
+        (F.col("session_end") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"),
     )
 
 
-def serving_rows(snapshot: DataFrame, ttl_seconds: int = IDLE_TTL_SECONDS) -> DataFrame:
-    """Serving-table columns from the session snapshot (expired keys included)."""
-    count = F.col("s_trip_count")
-    avg = F.coalesce(F.when(count != 0, F.col("s_weighted_duration") / count), F.lit(0.0))
-    return snapshot.select(
-        F.concat_ws(":", *KEYS).alias("metric_key"),
-        *KEYS,
-        count.cast("long").alias("trip_count"),
-        avg.alias("avg_duration"),
-        F.col("s_total_distance").alias("total_distance"),
-        F.col("s_total_revenue").alias("total_revenue"),
-        "last_write",
-        (F.col("last_write") + F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")).alias("expires_at"),
-    )
+def _tables(spark: SparkSession, out_dir: str) -> tuple[BucketedTable, BucketedTable]:
+    return (BucketedTable(spark, os.path.join(out_dir, "totals"), KEYS, TOTALS_SCHEMA),
+            BucketedTable(spark, os.path.join(out_dir, "sessions"), KEYS, SESSIONS_SCHEMA))
 
 
 def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, checkpoint: str, every: str | None = None):
     """Run the consumer over everything available in ``aggregates`` and stop (or, with
     ``every``, keep running on that processing-time trigger).
 
-    Tables under ``out_dir``: ``totals`` and ``sessions`` (versioned by batch, partitioned
-    by entity type), ``day_log`` (per-day write summaries, one partition per batch) and
-    ``batch_stats`` (decoded and skipped message counts per batch).
+    Tables under ``out_dir``: ``totals``, ``sessions`` and ``batch_stats`` (decoded and skipped message
+    counts per batch).
     """
     decoded = dispatch_aggregates(aggregates, dedup=False, keep_skipped=True)
-    positions = PositionLog(spark, os.path.join(out_dir, "positions"), TOPIC_POSITION, "topic string, partition int, offset bigint")
-    totals = VersionedTable(spark, os.path.join(out_dir, "totals"), TOTALS_SCHEMA)
-    snapshots = VersionedTable(spark, os.path.join(out_dir, "sessions"), SESSIONS_SCHEMA)
-    day_log_path = os.path.join(out_dir, "day_log")
-    stats_path = os.path.join(out_dir, "batch_stats")
+    positions = OffsetRanges(spark, os.path.join(out_dir, "positions"), TOPIC_POSITION, "topic string, partition int, offset bigint")
+    totals, sessions = _tables(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = positions.fresh(batch, batch_id)
@@ -172,43 +108,24 @@ def run_consumer(spark: SparkSession, aggregates: DataFrame, out_dir: str, check
             F.sum(F.col("decoded").cast("long")).alias("decoded"),
             F.sum((~F.col("decoded")).cast("long")).alias("skipped"),
         )
-        write_batch_partition(stats, stats_path, batch_id)
+        write_batch_partition(stats, os.path.join(out_dir, "batch_stats"), batch_id)
         good = batch.filter(F.col("decoded"))
-        totals.commit(add_sums(totals.latest(before=batch_id), _sums(good)), batch_id, partition_by=["entity_type"])
+        totals.merge(add_sums(None, _sums(good)), batch_id, add_sums)
         writes = good.select(*KEYS, F.col("arrival_ts").alias("ts"), "trip_count", "avg_duration", "total_distance", "total_revenue")
-        summaries = SS.day_summaries(writes, KEYS)
-        write_batch_partition(summaries, day_log_path, batch_id)
-        folded = fold_sessions(snapshots.latest(before=batch_id), batch_current_sessions(writes)).persist()
-        stale = folded.filter(F.col("_recompute")).select(*KEYS)
-        day_log = spark.read.schema(summaries.schema).parquet(day_log_path).drop("batch")
-        fixed = recompute_sessions(day_log, stale)
-        kept = folded.filter(~F.col("_recompute")).drop("_recompute")
-        snapshots.commit(kept.unionByName(fixed), batch_id, partition_by=["entity_type"])
-        folded.unpersist()
+        sessions.merge(SS.sessions(writes, KEYS).select(*KEYS, "session_start", "session_end", *SUM_COLUMNS), batch_id, merge_sessions)
         batch.unpersist()
 
     return launch(decoded.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(out_dir, "totals"), TOTALS_SCHEMA).latest()
-    if table is None:
-        raise ValueError(f"no committed totals under {out_dir}")
-    return totals_view(table)
+    return totals_view(_tables(spark, out_dir)[0].read())
 
 
 def read_serving(spark: SparkSession, out_dir: str, as_of=None) -> DataFrame:
     """The serving table; with ``as_of``, only entries live at that time."""
-    snapshot = VersionedTable(spark, os.path.join(out_dir, "sessions"), SESSIONS_SCHEMA).latest()
-    if snapshot is None:
-        raise ValueError(f"no committed serving table under {out_dir}")
-    table = serving_rows(snapshot)
-    if as_of is not None:
-        table = table.filter(utc_literal(as_of) <= F.col("expires_at"))
-    return table.select(
-        "metric_key", "entity_type", "entity_id", "trip_count", "avg_duration", "total_distance",
-        "total_revenue", "last_write", "expires_at",
-    )
+    table = serving_rows(_tables(spark, out_dir)[1].read())
+    return table if as_of is None else table.filter(utc_literal(as_of) <= F.col("expires_at"))
 
 
 METRICS = ("trip_count", "avg_duration", "total_distance", "total_revenue")

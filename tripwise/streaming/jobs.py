@@ -19,9 +19,10 @@ from tripwise.session import first_utc, run_dir, use_utc, utc_literal
 from tripwise.sources.streams import folder_stream, table_stream
 from tripwise.sources.tables import read_table
 from tripwise.streaming import consumer, lifetime, preprocess
+from tripwise.streaming.daily_flow import DailyFlow
 from tripwise.streaming.late_cutoff import late_trip_report, windows_without_late_trips
-from tripwise.streaming.runner import PositionLog, drain
-from tripwise.streaming.window_jobs import publish_windows, run_window_job
+from tripwise.streaming.runner import OffsetRanges, drain
+from tripwise.streaming.window_jobs import publish_windows, read_feed, run_window_job
 
 KEYS = ["entity_type", "entity_id"]
 WINDOW_COLUMNS = ["window_start", "window_end", "trip_count", "avg_duration", "total_distance", "total_revenue", "start_time"]
@@ -46,7 +47,7 @@ def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     written are kept in files, so a stream of any length and order runs in bounded memory."""
     use_utc(spark)
     out, ck = _dirs(spark, "dedup_redelivered_messages")
-    positions = PositionLog(spark, os.path.join(out, "positions"), POSITION, "partition int, offset bigint")
+    positions = OffsetRanges(spark, os.path.join(out, "positions"), POSITION, "partition int, offset bigint")
     messages = os.path.join(out, "messages")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -67,8 +68,9 @@ def _entity_window_job(spark: SparkSession, data_dir: str, entity: str) -> DataF
     def encode(windows: DataFrame) -> DataFrame:
         return encode_window_messages(windows.withColumnRenamed(key, "entity_id").withColumn("entity_type", F.lit(entity)))
 
-    run_window_job(spark, records.withColumnRenamed("entity_id", key), [key], out, ck, positions=TOPIC_POSITION)
-    windows = publish_windows(spark, [key], out, layer=(os.path.join(os.path.dirname(out), "aggregated"), encode))
+    layer = (os.path.join(os.path.dirname(out), "aggregated"), encode)
+    run_window_job(spark, records.withColumnRenamed("entity_id", key), [key], out, ck, positions=TOPIC_POSITION, layer=layer)
+    windows = publish_windows(spark, [key], out, layer=layer)
     return windows.select(key, *WINDOW_COLUMNS)
 
 
@@ -97,9 +99,24 @@ def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out, ck = _dirs(spark, "stream_window_metrics")
     records = _trip_records(table_stream(spark, data_dir, "trips"), read_table(spark, data_dir, "drivers"))
-    run_window_job(spark, records, KEYS, out, ck)
-    windows = publish_windows(spark, KEYS, out, layer=(os.path.join(os.path.dirname(out), "aggregated"), encode_window_messages))
-    return windows.select(*KEYS, *WINDOW_COLUMNS)
+    layer = (os.path.join(os.path.dirname(out), "aggregated"), encode_window_messages)
+    run_window_job(spark, records, KEYS, out, ck, layer=layer)
+    return publish_windows(spark, KEYS, out, layer=layer).select(*KEYS, *WINDOW_COLUMNS)
+
+
+def running_window_feed(spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None) -> DataFrame:
+    """Windows of all four entities that the enriched log has moved past, as a never-ending job publishes them.
+
+    Nothing has to vouch for complete input: a window closes when every partition of its topic has a
+    later message. With the same ``folder`` a later call goes on where the last one stopped. With ``every`` the job
+    keeps running beside the caller, and the result is what it has published so far."""
+    use_utc(spark)
+    base = folder or run_dir(spark, "running_window_feed")
+    out = os.path.join(base, "out")
+    records = parse_enriched(table_stream(spark, data_dir, "enriched_messages"), dedup=False, keep_skipped=True)
+    run_window_job(spark, records, KEYS, out, os.path.join(base, "checkpoint"), positions=TOPIC_POSITION, every=every, closing=True,
+                   layer=(os.path.join(base, "aggregated"), encode_window_messages))
+    return read_feed(spark, KEYS, out).select(*KEYS, "window_start", "window_end", "closed_at", *WINDOW_COLUMNS[2:])
 
 
 def aggregate_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,30 +145,25 @@ def stream_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_window_messages(windows: DataFrame, partitions: int = 3) -> DataFrame:
-    """Window results as aggregate-layer log rows: topic, a partition chosen by entity id,
-    an offset identifying the (entity, window) result (so a replay lands on the same
-    position), arrival just after the window end, and the six-field JSON value.
-
-    The offset is a 64-bit hash of (entity type, entity id, window start): two results
-    share a position only on a hash collision, about n^2 / 2^65 for n results per
-    partition (under 1e-7 for a million)."""
+    """Window results as aggregate-layer messages without their offsets: topic, a partition chosen by
+    entity id, arrival just after the window end, and the six-field JSON value."""
     return windows.select(
         F.concat(F.lit("aggregated."), F.col("entity_type")).alias("topic"),
         F.pmod(F.xxhash64("entity_id"), F.lit(partitions)).cast("int").alias("partition"),
-        F.xxhash64("entity_type", "entity_id", "window_start").alias("offset"),
         (F.col("window_end") + F.expr("INTERVAL 2 SECONDS")).alias("arrival_ts"),
         window_result_value().alias("value"),
     )
 
 
-def end_to_end_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_trip_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw trip log -> preprocessing -> arrival-window job -> aggregate layer -> consumer.
 
     Every stage is a checkpointed stream writing files the next stage reads as a stream.
-    Returns the lifetime totals; the serving table sits beside them in the consumer output.
+    Returns the lifetime totals; the serving table sits beside them in the consumer output. With the
+    same ``folder`` a later call goes on from any stage at which the last one stopped, and adds what is new.
     """
     use_utc(spark)
-    base = run_dir(spark, "end_to_end_trip_metrics")
+    base = folder or run_dir(spark, "end_to_end_trip_metrics")
     out = {name: os.path.join(base, name) for name in ("pre", "windows", "aggregated", "consumer")}
     ck = {name: os.path.join(base, "checkpoints", name) for name in ("pre", "windows", "aggregated", "consumer")}
     raw = table_stream(spark, data_dir, "trip_messages")
@@ -160,14 +172,23 @@ def end_to_end_trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched_dir = os.path.join(out["pre"], "enriched")
     enriched_schema = preprocess.read_enriched(spark, out["pre"]).schema
     enriched_stream = folder_stream(spark, enriched_dir, enriched_schema).drop("batch")
-    run_window_job(spark, enriched_stream, KEYS, out["windows"], ck["windows"])
-    publish_windows(spark, KEYS, out["windows"], layer=(out["aggregated"], encode_window_messages))
+    layer = (out["aggregated"], encode_window_messages)
+    run_window_job(spark, enriched_stream, KEYS, out["windows"], ck["windows"], layer=layer)
+    publish_windows(spark, KEYS, out["windows"], layer=layer)
     layer_schema = StructType([*TOPIC_LOG.fields, StructField("batch", StringType())])
     aggregated = folder_stream(spark, out["aggregated"], layer_schema).drop("batch")
     consumer.run_consumer(spark, aggregated, out["consumer"], ck["consumer"])
     return consumer.read_totals(spark, out["consumer"])
 
 
+def daily_flow_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The whole flow one day at a time, with an account of each day; resumes in the same ``folder``."""
+    use_utc(spark)
+    flow = DailyFlow(spark, folder or run_dir(spark, "daily_flow_run"))
+    flow.run(read_table(spark, data_dir, "trip_messages"), read_table(spark, data_dir, "drivers"))
+    return flow.accounts()
+
+
 def _arrived_trips(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The trips as a stream wrote them, batch by batch."""
     use_utc(spark)

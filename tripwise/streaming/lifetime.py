@@ -2,11 +2,11 @@
 
 Per micro-batch: decode and validate, quarantine rejects, look up the vehicle type, fan
 out, and aggregate the batch per (entity_type, entity_id) into an increments partition
-keyed by batch id (a retry overwrites it). The running totals table is the previous
-version plus this batch's increments, committed once per batch id. Re-read positions are
+keyed by batch id (a retry overwrites it). The increments are added to the running totals, of
+which only the hash buckets that hold the batch's keys are rewritten, once per batch id. Re-read positions are
 removed before any of this, so they count once; a resend under a new
 offset is a new message and counts again. Re-reads are found exactly, whatever the order
-of the input, with a position log keyed by arrival hour (see ``PositionLog``).
+of the input (see ``OffsetRanges``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators.messages import POSITION
 from tripwise.streaming.preprocess import enrich_accepted, slim_classified, snapshot_dimension, write_batch_partition
-from tripwise.streaming.runner import PositionLog, VersionedTable, launch
+from tripwise.streaming.runner import BucketedTable, OffsetRanges, launch
 
 KEYS = ["entity_type", "entity_id"]
 SCHEMA = (
@@ -37,6 +37,15 @@ def batch_increments(records: DataFrame) -> DataFrame:
     )
 
 
+def add_increments(current: DataFrame | None, increments: DataFrame) -> DataFrame:
+    both = increments if current is None else current.unionByName(increments)
+    return both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
+def _totals(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, os.path.join(out_dir, "totals"), KEYS, SCHEMA)
+
+
 def run_lifetime_job(
     spark: SparkSession,
     raw: DataFrame,
@@ -49,8 +58,8 @@ def run_lifetime_job(
     ``every``, keep running on that processing-time trigger)."""
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
     classified = slim_classified(raw)
-    positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
-    totals = VersionedTable(spark, os.path.join(out_dir, "totals"), SCHEMA)
+    positions = OffsetRanges(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
+    totals = _totals(spark, out_dir)
     increments_path = os.path.join(out_dir, "increments")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
@@ -62,19 +71,14 @@ def run_lifetime_job(
         write_batch_partition(batch_increments(records), increments_path, batch_id)
         delta = spark.read.schema(f"{SCHEMA}, batch string").parquet(increments_path).filter(
             F.col("batch") == f"{batch_id:012d}").drop("batch")
-        previous = totals.latest(before=batch_id)
-        both = delta if previous is None else previous.unionByName(delta)
-        totals.commit(both.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]), batch_id)
+        totals.merge(delta, batch_id, add_increments)
         batch.unpersist()
 
     return launch(classified.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_lifetime(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = VersionedTable(spark, os.path.join(out_dir, "totals"), SCHEMA).latest()
-    if table is None:
-        raise ValueError(f"no committed totals under {out_dir}")
-    return table.select(
+    return _totals(spark, out_dir).read().select(
         *KEYS,
         F.col("trip_count").cast("long").alias("trip_count"),
         (F.col("total_duration") / F.col("trip_count")).alias("avg_duration"),

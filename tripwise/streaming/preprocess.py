@@ -3,8 +3,7 @@
 Decode and validate every message, quarantine the rejects with their reason, look up the
 driver's vehicle type in a snapshot of the dimension taken once at start, fan each
 accepted trip out to four entity records and write the enriched layer partitioned by
-entity type. Re-reads of a log position are removed exactly, in any input order, with a
-position log keyed by arrival hour. Each micro-batch overwrites only its own ``batch`` partitions,
+entity type. Re-reads of a log position are removed exactly, in any input order. Each micro-batch overwrites only its own ``batch`` partitions,
 so a retried batch rewrites its output instead of adding to it.
 """
 
@@ -19,7 +18,7 @@ from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
 from tripwise.operators.messages import POSITION, classify_raw_trips
 from tripwise.operators.trips import driver_dimension, fan_out
 from tripwise.schemas import MEASURES, UNKNOWN
-from tripwise.streaming.runner import PositionLog, launch
+from tripwise.streaming.runner import OffsetRanges, launch
 
 ENRICHED_COLUMNS = ["partition", "offset", "entity_type", "entity_id", "start_time", *MEASURES]
 
@@ -84,7 +83,7 @@ def run_preprocessing(
     """
     lookup = snapshot_dimension(spark, drivers, os.path.join(out_dir, "driver_snapshot"))
     classified = slim_classified(raw)
-    positions = PositionLog(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
+    positions = OffsetRanges(spark, os.path.join(out_dir, "positions"), POSITION, "partition int, offset bigint")
     enriched_path = os.path.join(out_dir, "enriched")
     quarantine_path = os.path.join(out_dir, "quarantine")
 
