@@ -21,10 +21,12 @@ from tripwise.sources.tables import read_table
 from tripwise.streaming import consumer, lifetime, preprocess
 from tripwise.streaming.daily_flow import DailyFlow
 from tripwise.streaming.late_cutoff import late_trip_report, windows_without_late_trips
+from tripwise.streaming.log_audit import read_gaps, run_log_audit
 from tripwise.streaming.runner import OffsetRanges, drain
 from tripwise.streaming.window_jobs import publish_windows, read_feed, run_window_job
 
 KEYS = ["entity_type", "entity_id"]
+RAW_TOPIC = "trips_stream"
 WINDOW_COLUMNS = ["window_start", "window_end", "trip_count", "avg_duration", "total_distance", "total_revenue", "start_time"]
 
 
@@ -116,7 +118,12 @@ def running_window_feed(spark: SparkSession, data_dir: str, folder: str | None =
     records = parse_enriched(table_stream(spark, data_dir, "enriched_messages"), dedup=False, keep_skipped=True)
     run_window_job(spark, records, KEYS, out, os.path.join(base, "checkpoint"), positions=TOPIC_POSITION, every=every, closing=True,
                    layer=(os.path.join(base, "aggregated"), encode_window_messages))
-    return read_feed(spark, KEYS, out).select(*KEYS, "window_start", "window_end", "closed_at", *WINDOW_COLUMNS[2:])
+    return read_window_feed(spark, base)
+
+
+def read_window_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`running_window_feed` has published in ``folder`` so far."""
+    return read_feed(spark, KEYS, os.path.join(folder, "out")).select(*KEYS, "window_start", "window_end", "closed_at", *WINDOW_COLUMNS[2:])
 
 
 def aggregate_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,6 +196,20 @@ def daily_flow_run(spark: SparkSession, data_dir: str, folder: str | None = None
     return flow.accounts()
 
 
+def log_gap_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Messages lost from the raw, enriched and aggregated logs: the ranges read and what is missing between them."""
+    use_utc(spark)
+    base = folder or run_dir(spark, "log_gap_audit")
+    logs = None
+    for layer, name in (("raw", "trip_messages"), ("enriched", "enriched_messages"), ("aggregated", "aggregated_messages")):
+        log = table_stream(spark, data_dir, name)
+        topic = F.lit(RAW_TOPIC) if layer == "raw" else F.col("topic")
+        rows = log.select(F.lit(layer).alias("layer"), topic.alias("topic"), "partition", "offset", "arrival_ts")
+        logs = rows if logs is None else logs.unionByName(rows)
+    run_log_audit(spark, logs, os.path.join(base, "out"), os.path.join(base, "checkpoint"))
+    return read_gaps(spark, os.path.join(base, "out"))
+
+
 def _arrived_trips(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The trips as a stream wrote them, batch by batch."""
     use_utc(spark)
