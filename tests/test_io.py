@@ -1,9 +1,11 @@
 """Declared-schema scans, JSON-lines round trips and the producer's encoding laws."""
 
 import datetime as dt
+import hashlib
 import json
 import math
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,9 +14,11 @@ from pyspark.sql import functions as F
 from tripwise.operators import backfill as B
 from tripwise.operators import messages as MSG
 from tripwise.operators import trips as T
-from tripwise.plans import trip_reports
+from tripwise.plans import serving_views, trip_metrics, trip_reports
 from tripwise.schemas import TRIPS
+from tripwise.session import utc_literal
 from tripwise.sources.jsonl import append_jsonl, read_jsonl
+from tripwise.sources.streams import folder_stream
 from tripwise.sources.tables import SchemaMismatch, read_table
 
 
@@ -25,6 +29,62 @@ def test_scan_rejects_a_file_with_other_types(spark):
         read_table(spark, folder, "trips")
 
 
+@pytest.mark.parametrize("odd_one", [0, 1, 2])
+def test_scan_rejects_one_file_without_a_column(spark, sf001, odd_one):
+    folder = tempfile.mkdtemp(prefix="tripwise-test-")
+    trips = read_table(spark, sf001, "trips").limit(30)
+    for part in range(3):
+        own = trips.drop("price") if part == odd_one else trips
+        own.coalesce(1).write.parquet(os.path.join(folder, "made"), mode="overwrite")
+        file = next(f for f in os.listdir(os.path.join(folder, "made")) if f.endswith(".parquet"))
+        os.makedirs(os.path.join(folder, "trips.parquet"), exist_ok=True)
+        shutil.copy(os.path.join(folder, "made", file), os.path.join(folder, "trips.parquet", f"{part}.parquet"))
+    with pytest.raises(SchemaMismatch, match=f"{odd_one}.parquet.*missing column price"):
+        trip_metrics.trips_scan(spark, folder)
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_a_stream_of_the_replayed_log_follows_the_buckets(spark, sf001, tasks):
+    folder = os.path.join(tempfile.mkdtemp(prefix="tripwise-test-"), "log")
+    trips = read_table(spark, sf001, "trips")
+    messages = B.replay_messages(trips, B.first_start(trips)).select("trip_id", "bucket", "start_time")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        trip_reports.publish_replay(messages, folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spans = []
+
+    def note(batch, _):
+        spans.append(tuple(batch.agg(F.min("bucket"), F.max("bucket"), F.count("*")).first()))
+
+    query = folder_stream(spark, folder, messages.schema, max_files_per_trigger=1).writeStream.foreachBatch(note).trigger(
+        availableNow=True).option("checkpointLocation", tempfile.mkdtemp(prefix="tripwise-test-")).start()
+    query.awaitTermination()
+    spans = [s for s in spans if s[2]]
+    assert sum(n for _, _, n in spans) == messages.count()
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:], strict=False))
+
+
+def test_a_lookup_reads_few_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tripwise-test-"), "serving")
+    key = F.concat(F.lit("driver:"), F.sha2(F.col("id").cast("string"), 256))
+    view = spark.range(200_000).repartition(4).select(
+        key.alias("metric_key"), F.lit("driver").alias("entity_type"), utc_literal(dt.datetime(2024, 3, 5)).alias("expires_at"))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.block.size", str(256 * 1024))
+    try:
+        serving_views.write_serving_table(view, path)
+    finally:
+        hadoop.unset("parquet.block.size")
+    asked = hashlib.sha256(b"77").hexdigest()
+    found = serving_views.served_metric(spark, path, "driver", asked, dt.datetime(2024, 3, 4))
+    assert [r["metric_key"] for r in found.collect()] == [f"driver:{asked}"]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+    assert serving_views.served_metric(spark, path, "driver", asked, dt.datetime(2024, 3, 6)).count() == 0
+
+
 def test_jsonl_round_trip_keeps_every_value(spark, odd):
     trips = read_table(spark, odd, "trips")
     folder = os.path.join(tempfile.mkdtemp(prefix="tripwise-test-"), "jsonl")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.operators.messages import classify_raw_trips, decode_cache_entries, dispatch_aggregates, raw_field_inventory
+from tripwise.operators import serving
 from tripwise.plans import message_checks, serving_views, trip_metrics, trip_reports
 from tripwise.session import run_dir, utc_literal
 
@@ -17,6 +18,7 @@ VALUES = [
     '{"price": 1}', ' {} ', '{"price": NaN, "notes": "}]"}',
     "{'price': 1}", '{"price": 1}{"price": 2}', '{"price": 1} junk}', '{"a": 1} trailing', '{"price":1},{"price":2}',
     '{"price":1}]', '{"price":1}],[{"price":2}', "[1]", "null", "", "{bad", "5", None,
+    '{"price": 1}],"values":[{"price": 2}', '{"price": 1}],"tripwise_frame":[{"price": 2}',
 ]
 
 
@@ -41,6 +43,11 @@ def test_impossible_counts_skip_the_message(spark, count):
     assert [(r["offset"], r["trip_count"]) for r in rows] == [(2, 2)]
     cache = log(spark, values).select(F.lit("driver:d").alias("metric_key"), "value", F.col("arrival_ts").alias("expires_at"))
     assert sorted(str(r["trip_count"]) for r in decode_cache_entries(cache).collect()) == ["2", "2", "None"]
+    asked = spark.createDataFrame([("driver", "d")], "entity string, id string")
+    now = utc_literal(dt.datetime(2024, 3, 4))
+    assert sorted(str(r["trip_count"]) for r in serving.get_metrics(cache, asked, now).collect()) == ["2", "2", "None"]
+    stored = spark.createDataFrame([("driver:d", 2, 1.0)], "metric_key string, trip_count int, total_revenue double")
+    assert sorted(str(r["trip_count_diff"]) for r in serving.drift_audit(cache, stored, now).collect()) == ["0", "0", "None"]
 
 
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])

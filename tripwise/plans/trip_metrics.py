@@ -18,8 +18,9 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips export with its declared schema; the stored footer is validated first."""
-    return _trips(spark, data_dir)
+    """The trips export with its declared schema, which every one of its files must have."""
+    use_utc(spark)
+    return read_table(spark, data_dir, "trips", every_file=True)
 
 
 def driver_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

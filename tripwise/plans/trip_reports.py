@@ -18,6 +18,7 @@ from tripwise.plans.trip_metrics import _trips, normalize_trips, passenger_total
 from tripwise.schemas import TRIPS
 from tripwise.session import run_dir, utc_literal
 from tripwise.sources.jsonl import append_jsonl, read_jsonl
+from tripwise.sources.streams import date_files_in_order
 from tripwise.sources.tables import read_table
 
 
@@ -120,6 +121,8 @@ def publish_replay(messages: DataFrame, log_dir: str) -> None:
     ``part-i+1``; a file stream with one file per trigger replays them bucket by bucket.
     The range split is sampled, so no task holds more than a slice of the replay, and a
     bucket never becomes a folder of its own (a year of 5-minute buckets would be 100k).
+    Streams take files by their time, so the files' times are set to follow their order; object
+    stores that keep their own times need the files to be listed by name instead.
     """
     (
         messages.repartitionByRange("bucket", "start_time", "trip_id")
@@ -127,6 +130,7 @@ def publish_replay(messages: DataFrame, log_dir: str) -> None:
         .write.mode("errorifexists")
         .parquet(log_dir)
     )
+    date_files_in_order(messages.sparkSession, log_dir)
 
 
 def trip_replay_backfill(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,18 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType, max_file
     return reader.parquet(folder)
 
 
+def date_files_in_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of a folder times in the order of their names, one millisecond apart.
+
+    A stream takes files by their time, and tasks that write side by side end in any order."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f.getPath() for f in fs.listStatus(root) if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    start = int(time.time() * 1000) - len(files)
+    for number, file in enumerate(files):
+        fs.setTimes(file, start + number, -1)
+
+
 def kafka_log_stream(spark: SparkSession, servers: str, topics: list[str], **options: str) -> DataFrame:
     """A message log from Kafka in the log-table shape (topic, partition, offset,
     arrival_ts, value), from the earliest offset when the checkpoint has none.
