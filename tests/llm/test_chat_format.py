@@ -17,7 +17,7 @@ def test_texts_come_back_from_the_output(spark):
     rows = {r["conv_id"]: r for r in formatting_digests(turns).collect()}
     assert len(rows) == 7
     for conv, row in rows.items():
-        own = sorted((-1 if t is None else t, (r or "").replace("\n", " "), x or "") for c, t, r, x in TURNS if c == conv)
+        own = sorted((-1 if t is None else t, r or "", x or "") for c, t, r, x in TURNS if c == conv)
         said = "".join(f"{r}\n{x}\n" for _, r, x in own)
         trained = "".join(x for _, r, x in own if r == "assistant")
         assert row["n_turns"] == len(own)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import WORD, collected, documents, odd_rows, prose
-from tripwise.llm.source_mix import mix_sources, mixed_documents
+from tripwise.llm.source_mix import mix_sources, mixed_documents, points
 
 
 def fair_targets(sizes, weights, share, repeat):
@@ -67,6 +67,13 @@ def test_small_sources_get_their_share_of_a_large_mix(spark):
     assert len(taken) == 20 and all(n == pytest.approx(2000, rel=0.01) for n in taken.values())
 
 
+@pytest.mark.parametrize("start", [0, 19_000 << 20, (1 << 51) + (5 << 20)])
+def test_points_stay_even_in_very_large_mixes(spark, start):
+    n = 1 << 16
+    cells = spark.range(start, start + n).select(F.floor(points(F.col("id")) * n).alias("cell"))
+    assert tuple(cells.agg(F.count_distinct("cell"), F.min("cell"), F.max("cell")).first()) == (n, 0, n - 1)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark, documents(spark, [])).count() == 0
     assert mixed_documents(spark, documents(spark, [(1, None, None)])).count() == 0

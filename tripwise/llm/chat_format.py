@@ -45,6 +45,11 @@ def escape(text: Column, template: ChatTemplate) -> Column:
     return out
 
 
+def escape_role(role: Column, template: ChatTemplate) -> Column:
+    """:func:`escape`, with line feeds escaped too, as one ends the role."""
+    return F.replace(escape(role, template), F.lit("\n"), F.lit(ESCAPE + "\n"))
+
+
 def unescape(text: Column) -> Column:
     """The text before :func:`escape`: of each escape and the character after it, the latter."""
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -58,7 +63,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_TEMPLAT
     roles count as empty; turns with the same number are ordered by role, then text, null numbers
     first; rows with a null ``conv_id`` form one conversation. An empty table gives an empty result.
     """
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"\n", " ")
+    role = F.coalesce("role", F.lit(""))
     ordered = turns.select("conv_id", F.struct(
         F.col("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("item")
     ).groupBy("conv_id").agg(F.sort_array(F.collect_list("item")).alias("turns"))
@@ -70,7 +75,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_TEMPLAT
     )
     plain = F.lit(False)
     segments = F.flatten(F.transform("turns", lambda t: F.array(
-        F.struct(F.concat(F.lit(template.open_turn), escape(t["role"], template), F.lit("\n")).alias("text"),
+        F.struct(F.concat(F.lit(template.open_turn), escape_role(t["role"], template), F.lit("\n")).alias("text"),
                  plain.alias("loss")),
         F.struct(escape(t["text"], template).alias("text"), t["role"].isin(*template.trained_roles).alias("loss")),
         F.struct(F.lit(template.close_turn).alias("text"), plain.alias("loss")),
@@ -85,10 +90,14 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_TEMPLAT
 def read_back(formatted: Column, template: ChatTemplate = CHAT_TEMPLATE) -> Column:
     """The turns of a formatted conversation as an array of ``role`` and ``text``."""
     pieces = F.split(formatted, "\\Q" + template.open_turn + "\\E")
-    return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), lambda p: F.struct(
-        unescape(F.substring_index(p, "\n", 1)).alias("role"),
+    # The role goes up to the first line feed that is not escaped.
+    said = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), lambda p: F.struct(
+        p.alias("piece"), F.regexp_extract(p, r"(?s)^(?:[^\\\n]++|\\.)*+", 0).alias("role")))
+    return F.transform(said, lambda s: F.struct(
+        unescape(s["role"]).alias("role"),
         unescape(F.substring(
-            p, F.instr(p, "\n") + 1, F.length(p) - F.instr(p, "\n") - len(template.close_turn))).alias("text"),
+            s["piece"], F.length(s["role"]) + 2,
+            F.length(s["piece"]) - F.length(s["role"]) - 1 - len(template.close_turn))).alias("text"),
     ))
 
 

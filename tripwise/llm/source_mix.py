@@ -1,7 +1,7 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
 Every source's documents form one shuffled stream of words, cut into blocks of equal length, which are
-shorter in small sources. Slots of a golden-ratio sequence are mapped to sources, to each as often
+shorter in small sources. Slots of a van der Corput sequence are mapped to sources, to each as often
 as its target has blocks; the r-th slot of a source takes its r-th block, starting over at the end
 of the stream. At any point of the schedule the mix is therefore within a few blocks of its weights,
 without any randomness, and no source is too small to get slots.
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.common import document_key, join_decisions, stored, words
 
-GOLDEN_FRACTION = 0.6180339887498949
+# Masks of the bits that change places when the bits of a number are reversed: neighbours first, then pairs, and so on.
+SWAPS = ((1, 0x5555555555555555), (2, 0x3333333333333333), (4, 0x0F0F0F0F0F0F0F0F), (8, 0x00FF00FF00FF00FF),
+         (16, 0x0000FFFF0000FFFF), (32, 0x00000000FFFFFFFF))
 # Words in a block, so the number of slots grows with the mix.
 BLOCK_WORDS = 1000
 # Blocks that a source's target has at least, unless they would be shorter than a word.
@@ -71,6 +73,17 @@ def source_targets(
     )
 
 
+def points(slot: Column) -> Column:
+    """Van der Corput points: the bits of the slot number, reversed, as a fraction of 1.
+
+    They are exact below 2**52 slots; any run of 2**k slots that starts at a multiple of 2**k has one point in every
+    2**k-th of the unit interval."""
+    bits = slot
+    for width, mask in SWAPS:
+        bits = F.shiftrightunsigned(bits, width).bitwiseAND(F.lit(mask)).bitwiseOR(F.shiftleft(bits.bitwiseAND(F.lit(mask)), width))
+    return F.shiftrightunsigned(bits, 12) / F.lit(2.0**52)
+
+
 def schedule(spark: SparkSession, sources: DataFrame, max_repeat: int) -> DataFrame:
     """Which block of which source each slot takes: ``source_no, block, slot``.
 
@@ -78,9 +91,9 @@ def schedule(spark: SparkSession, sources: DataFrame, max_repeat: int) -> DataFr
     is the block's number, counted on through repeated passes.
     """
     slots = sources.agg(F.max("slots")).first()[0] or 0
-    points = (
+    numbered = (
         spark.range(math.ceil(slots))
-        .select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN_FRACTION % 1.0).alias("point"))
+        .select(F.col("id").alias("slot"), points(F.col("id")).alias("point"))
         .withColumn("cell", F.floor(F.col("point") * CELLS))
     )
     parts = sources.where("high > low").withColumn(
@@ -88,7 +101,7 @@ def schedule(spark: SparkSession, sources: DataFrame, max_repeat: int) -> DataFr
     )
     blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     given = (
-        points.join(parts, "cell").where("point >= low and point < high")
+        numbered.join(parts, "cell").where("point >= low and point < high")
         .select("source_no", "slot", F.floor(F.col("slot") / SPAN).alias("span"), blocks.alias("blocks"))
     )
     # Ranks are counted on from span to span, so no task sorts all slots of a source.
