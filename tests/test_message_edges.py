@@ -18,7 +18,7 @@ VALUES = [
     '{"price": 1}', ' {} ', '{"price": NaN, "notes": "}]"}',
     "{'price': 1}", '{"price": 1}{"price": 2}', '{"price": 1} junk}', '{"a": 1} trailing', '{"price":1},{"price":2}',
     '{"price":1}]', '{"price":1}],[{"price":2}', "[1]", "null", "", "{bad", "5", None,
-    '{"price": 1}],"values":[{"price": 2}', '{"price": 1}],"tripwise_frame":[{"price": 2}',
+    '{"price": 1}],"values":[{"price": 2}', '{"price": 1}],"other":[{"price": 2}',
 ]
 
 

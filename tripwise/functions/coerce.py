@@ -19,9 +19,6 @@ DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$
 # ISO-8601 local date-time with an optional fraction of up to six digits, read as UTC.
 ISO_DATETIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
-# Name of the list in which a message is parsed; no producer sends it.
-FRAME = "tripwise_frame"
-
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -35,14 +32,16 @@ def parse_object(value: Column, kind: DataType) -> Column:
     """Parse ``value`` into ``kind`` (a struct or map); NULL unless it is one JSON object.
 
     The reader stops after the first complete value. The text is therefore read inside a
-    larger object, whose last field is only reached if nothing but one value stands before it. A
-    text that closes the list itself could open another one by its name, so texts with that name are refused."""
-    frame = StructType([StructField(FRAME, ArrayType(kind)), StructField("end", BooleanType())])
-    text = F.when(~value.contains(FRAME), F.concat(F.lit(f'{{"{FRAME}":['), value, F.lit('],"end":true}')))
+    larger object, whose last field is only reached if nothing but one value stands before it. A text that
+    closes the list itself must open another field to end well, so the fields of texts with a bracket are counted."""
+    frame = StructType([StructField("values", ArrayType(kind)), StructField("end", BooleanType())])
+    text = F.concat(F.lit('{"values":['), value, F.lit('],"end":true}'))
     parsed = F.array(F.from_json(text, frame, {"allowSingleQuotes": "false"}))
+    fields = F.from_json(text, "map<string, string>", {"allowSingleQuotes": "false"})
+    whole = ~value.contains("]") | (F.size(fields) == len(frame))
     # As the variable of a transform, the parsed value is computed once and tested freely.
     return F.get(F.transform(
-        parsed, lambda p: F.when(p["end"] & (F.size(p[FRAME]) == 1), F.get(p[FRAME], F.lit(0)))), F.lit(0))
+        parsed, lambda p: F.when(p["end"] & (F.size(p["values"]) == 1) & whole, F.get(p["values"], F.lit(0)))), F.lit(0))
 
 
 def json_type(v: Column) -> Column:
