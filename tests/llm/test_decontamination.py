@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -46,6 +47,36 @@ def test_finds_passages_that_end_in_other_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(i, i) for i in items}
 
 
+def best_similarity(text, item):
+    """The best window of a text, with every start tried."""
+    words, n = text.split(), len(item.split())
+    return max(similarity(" ".join(words[i : i + n]), item) for i in range(max(1, len(words) - n + 1)))
+
+
+def test_finds_passages_with_words_added_at_the_ends_and_inside(spark):
+    items, rows, best = {}, [], {}
+    rng = random.Random(5)
+    for i in range(80):
+        words = prose(4000 + i, 120).split()
+        items[i] = " ".join(words)
+        added = rng.randint(1, 6)
+        middle = rng.randint(40, 80)
+        changed = [*prose(5000 + i, 3).split(), *words[3:middle], *prose(6000 + i, added).split(), *words[middle:-4], *prose(7000 + i, 4).split()]
+        text = " ".join([*prose(8000 + i, 30).split(), *changed, *prose(9000 + i, 30).split()])
+        rows.append((i, text, "a"))
+        best[i] = best_similarity(text, items[i])
+    got = find_items(spark, documents(spark, rows), spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): pytest.approx(r["similarity"]) for r in got} == {(i, i): s for i, s in best.items() if s >= 0.8}
+    assert 10 < len(got)
+
+
+def test_short_items_can_be_left_out(spark):
+    items = spark.createDataFrame([(1, "ja"), (2, "eins zwei drei vier fünf")], "item_id long, text string")
+    docs = documents(spark, [(1, "ja und nein", "a"), (2, "Eins, zwei, drei, vier, fünf", "a")])
+    assert [r["doc_id"] for r in find_items(spark, docs, items, least_words=5).collect()] == [2]
+    assert find_items(spark, docs, items).count() == 2
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents(spark, odd_rows())

@@ -1,14 +1,15 @@
 """Find benchmark items inside documents, exact or slightly changed.
 
 A document is compared with an item through windows as long as the item. Windows that can be
-similar share a shingle with the item, which also tells where they start. Each of them is judged by
-the exact weighted similarity of its shingles and the item's. SimHashes only tell how far a found
+similar share a shingle with the item, which also tells where they start. Where words were added or left
+out, shingles before and after the place disagree about the start, and the best window may lie
+between; all of those are tried too. Each window is judged by the exact weighted similarity of its shingles and the item's. SimHashes only tell how far a found
 window is from its item: similar windows may differ in any number of bits, so none is left out by them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.llm.common import document_key, join_decisions, stored
@@ -52,16 +53,32 @@ def _fingerprinted(windows: DataFrame) -> DataFrame:
     )
 
 
-def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
+def _starts_between(starts: DataFrame, similarity: float) -> DataFrame:
+    """Add the starts between neighbouring ones that one changed passage can explain.
+
+    Windows as similar as asked differ from their item in less than ``1 - similarity`` of its words, so shingles of one
+    passage disagree by no more than that."""
+    order = Window.partitionBy("document_key", "item_key").orderBy("start")
+    before = F.lag("start").over(order)
+    near = F.col("start") - before <= F.greatest(F.ceil((1 - similarity) * F.col("item_words")), F.lit(1))
+    first = F.when(near, before + 1).otherwise(F.col("start"))
+    return starts.withColumn("first", first).withColumn("start", F.explode(F.sequence("first", "start"))).drop("first")
+
+
+def find_items(
+    spark: SparkSession, docs: DataFrame, items: DataFrame, similarity: float = 0.8, least_words: int = 1,
+) -> DataFrame:
     """Pairs of a document and an item that it contains.
 
     Columns: ``document_key, doc_id, item_id, similarity, start_word, distance``; the best window per pair. The
     similarity is the weighted Jaccard of five-word shingles, weighted by how often each occurs; items
     with fewer words are one shingle. ``distance`` is the number of bits in which the SimHashes differ.
-    Items without words are never found, documents without words contain nothing; repeated rows
+    Items of fewer than ``least_words`` words are not looked for: as everyday phrases, they say nothing
+    about a document. Items without words are never found, documents without words contain nothing; repeated rows
     give one pair; either table may be empty.
     """
-    listed = items.select("item_id", _words(F.col("text")).alias("tokens")).where(F.size("tokens") > 0).distinct()
+    listed = items.select("item_id", _words(F.col("text")).alias("tokens")).where(
+        F.size("tokens") >= max(1, least_words)).distinct()
     listed = stored(spark, _fingerprinted(
         listed.withColumn("item_key", F.xxhash64("item_id", F.col("item_id").isNull(), "tokens"))
         .withColumn("width", F.least(F.size("tokens"), F.lit(SHINGLE)))
@@ -78,7 +95,7 @@ def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame, similarit
     if starts is None:
         starts = listed.select(F.lit(0).cast("long").alias("document_key"), "item_key", "item_words", "width",
                                F.lit(0).alias("start")).limit(0)
-    starts = stored(spark, starts.distinct(), "decontamination")
+    starts = stored(spark, _starts_between(starts.distinct(), similarity), "decontamination")
     windows = _fingerprinted(
         split.join(prepare_lookup(starts), "document_key")
         .select("document_key", "doc_id", "item_key", "item_words", "width", "start",
