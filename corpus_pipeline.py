@@ -28,9 +28,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return without_near_duplicates(spark, docs)
 
 
+# Benchmark items with fewer words are phrases that any text may hold.
+LEAST_ITEM_WORDS = 8
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
-    return without_items(spark, docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return without_items(spark, docs, items, least_words=LEAST_ITEM_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

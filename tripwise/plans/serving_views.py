@@ -17,7 +17,7 @@ from tripwise.schemas import IDLE_TTL_SECONDS
 from tripwise.session import first_utc, run_dir, use_utc, utc_literal
 from tripwise.sources.tables import read_table
 from tripwise.streaming.day_ledger import SUMS, DayLedger
-from tripwise.streaming.runner import VersionedTable
+from tripwise.streaming.runner import BucketedTable
 
 ENTITY_KEYS = ["entity_type", "entity_id"]
 WRITE_COLUMNS = ("trip_count", "avg_duration", "total_distance", "total_revenue")
@@ -49,15 +49,24 @@ def daily_metrics_from_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TT.merge_metrics(daily, [*ENTITY_KEYS, "day"])
 
 
+TOTALS_STORE = (
+    "metric_key string, entity_type string, entity_id string, trip_count bigint, avg_duration double, total_distance double, "
+    "total_revenue double"
+)
+
+
 def commit_upsert(spark: SparkSession, current: DataFrame, increments: DataFrame, store_dir: str, batch_id: int) -> DataFrame:
-    """Apply one batch of increments to the totals store and commit the merged table as the
-    store's version ``batch_id``, in one write. The increments are added to the store's last
-    version before this batch; ``current`` seeds a store without one. A retried batch finds its version already
-    committed and leaves the store unchanged. Returns the store's newest table."""
-    store = VersionedTable(spark, store_dir)
-    before = store.latest(before=batch_id)
-    store.commit(TT.upsert_totals(current if before is None else before, increments), batch_id)
-    return store.latest()
+    """Apply one batch of increments, numbered from 1, to the totals store in one commit.
+
+    Only the hash buckets with entities of the batch are written; ``current`` seeds a store without a commit.
+    A batch that is retried, however late, leaves the store unchanged. Returns the store's newest table."""
+    store = BucketedTable(spark, store_dir, ENTITY_KEYS, TOTALS_STORE)
+    if store.last_commit() is None:
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in store.read().schema]
+        store.merge(current.select(columns), 0, lambda _, seed: seed)
+    empty = store.read().limit(0)
+    store.merge(increments, batch_id, lambda stored, new: TT.upsert_totals(empty if stored is None else stored, new))
+    return store.read()
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: int = 1) -> DataFrame:

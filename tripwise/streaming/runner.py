@@ -187,8 +187,8 @@ class BucketedTable:
 
     A commit writes the new content of its buckets, then a list that names, for every bucket, the commit
     that wrote it last. The list makes the commit visible at once; a commit that stopped
-    before it leaves the table as it was. Commits are numbered by the caller and apply in that order;
-    one that is repeated after it was completed changes nothing.
+    before it leaves the table as it was. Commits are numbered by the caller and apply in that order; one
+    that is not above the last completed one is a repetition and changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, buckets: int = 16):
@@ -220,7 +220,8 @@ class BucketedTable:
 
     def merge(self, change: DataFrame, commit: int, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
         """Replace the buckets of ``change`` by ``combine(their content, change)``; False if ``commit`` was done before."""
-        if self.lists.complete(commit):
+        last = self.last_commit()
+        if last is not None and commit <= last:
             return False
         where = self._where(before=commit)
         change = change.persist()
