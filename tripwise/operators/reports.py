@@ -113,3 +113,52 @@ def vehicle_type_restatement(trips: DataFrame, drivers: DataFrame) -> DataFrame:
         F.to_date("start_time").alias("day"), F.col("vehicle_type").alias("current_type"),
         F.coalesce("type_at_start", F.lit(UNKNOWN)).alias("type_at_start"),
     ).agg(F.count("*").alias("trip_count"), F.sum("distance_km").alias("total_distance"), F.sum("price").alias("total_revenue"))
+
+
+def passenger_retention(trips: DataFrame) -> DataFrame:
+    """How many of the passengers who first rode in one week ride in each later week.
+
+    Weeks begin on Monday (UTC). Trips without a passenger or a start time are left out."""
+    weeks = trips.where("passenger_id IS NOT NULL AND start_time IS NOT NULL").select(
+        "passenger_id", F.date_trunc("week", "start_time").cast("date").alias("week")).distinct()
+    # A passenger has one row per week here.
+    first = F.min("week").over(Window.partitionBy("passenger_id"))
+    active = weeks.withColumn("cohort_week", first).groupBy("cohort_week", "week").agg(F.count("*").alias("active_passengers"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_passengers"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "cohort_size", "active_passengers",
+        (F.col("active_passengers") / F.col("cohort_size")).alias("active_share"))
+
+
+def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The exact median of ``value`` per group, as ``median``; the mean of the middle two for an even number.
+
+    Values are first counted in bins one unit wide. Only the bins that hold a middle value are looked at value by
+    value, so a group of any size is never sorted as a whole."""
+    counts = rows.groupBy(*keys, F.floor(value).alias("_bin"), value).agg(F.count("*").alias("_n"))
+    by_bin = Window.partitionBy(*keys).orderBy("_bin")
+    bins = counts.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_in_bin")).withColumn("_upto", F.sum("_in_bin").over(by_bin)).withColumn(
+        "_all", F.sum("_in_bin").over(Window.partitionBy(*keys)))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    before = F.col("_upto") - F.col("_in_bin")
+    middle = bins.where(((before < low) & (low <= F.col("_upto"))) | ((before < high) & (high <= F.col("_upto"))))
+    ranked = counts.join(middle, [*keys, "_bin"]).withColumn(
+        "_to", before + F.sum("_n").over(Window.partitionBy(*keys, "_bin").orderBy(value)))
+    holds = [F.when((F.col("_to") - F.col("_n") < r) & (r <= F.col("_to")), F.col(value)) for r in (low, high)]
+    return ranked.groupBy(*keys).agg(((F.max(holds[0]) + F.max(holds[1])) / 2).alias("median"))
+
+
+def fare_outliers(trips: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Trips whose price is more than ``limit`` spreads from the usual price of their peers.
+
+    ``trips`` has the columns of trips and ``vehicle_type``. Peers share the vehicle type and the distance in whole
+    kilometres; the usual price is their median, and the spread the median of the differences from it."""
+    endless = [F.lit(float(x)) for x in ("nan", "inf", "-inf")]
+    peers = ["vehicle_type", "_km"]
+    priced = trips.where(~F.col("price").isin(*endless) & ~F.col("distance_km").isin(*endless)).select(
+        "trip_id", "vehicle_type", "price", F.floor("distance_km").alias("_km")).distinct()
+    usual = priced.join(exact_medians(priced, peers, "price").withColumnRenamed("median", "usual_price"), peers)
+    apart = usual.withColumn("_apart", F.abs(F.col("price") - F.col("usual_price")))
+    spreads = exact_medians(apart, peers, "_apart").withColumnRenamed("median", "spread")
+    return apart.join(spreads, peers).where(F.col("_apart") > limit * F.col("spread")).select(
+        "trip_id", "vehicle_type", "price", "usual_price", "spread")

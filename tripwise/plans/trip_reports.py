@@ -34,6 +34,16 @@ def zone_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.zone_repositioning(_trips(spark, data_dir))
 
 
+def passenger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.passenger_retention(_trips(spark, data_dir))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str, limit: float = 5.0) -> DataFrame:
+    """Trips that cost far more or less than trips of the same length and vehicle type."""
+    trips = T.with_vehicle_type(_trips(spark, data_dir), T.driver_dimension(read_table(spark, data_dir, "drivers")))
+    return R.fare_outliers(trips, limit)
+
+
 def vehicle_type_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics by each driver's current vehicle type and by the type at the trip's start."""
     return R.vehicle_type_restatement(_trips(spark, data_dir), read_table(spark, data_dir, "drivers"))
