@@ -103,3 +103,14 @@ def test_gaps_do_not_depend_on_batches(spark, odd):
     run_log_audit(spark, stream, os.path.join(base, "out"), os.path.join(base, "ck"))
     want = duck(odd).execute(reference_sql()["log_gap_audit"]).df()
     assert_same_rows(read_gaps(spark, os.path.join(base, "out")).toPandas(), want[want.layer == "enriched"].reset_index(drop=True))
+
+
+def test_no_batch_leaves_a_cached_table(spark, sf001):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = held().size()
+    folder = tempfile.mkdtemp(prefix="tripwise-test-")
+    slices(read_table(spark, sf001, "aggregated_messages"), os.path.join(folder, "in"), 3, "offset")
+    log = folder_stream(spark, os.path.join(folder, "in", "*"), TOPIC_LOG, max_files_per_trigger=1)
+    consumer.run_consumer(spark, log, os.path.join(folder, "out"), os.path.join(folder, "ck"))
+    jobs.running_window_feed(spark, sf001)
+    assert held().size() == before
