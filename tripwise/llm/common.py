@@ -112,6 +112,8 @@ def written(spark: SparkSession, df: DataFrame, path: str, *partition_by: str) -
 def working_folder(spark: SparkSession, job: str) -> Iterator[str]:
     """A new folder of the shared checkpoint root for tables that are of no use after the block, which removes it."""
     folder = run_dir(spark, job)
-    yield folder
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
