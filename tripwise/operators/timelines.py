@@ -38,6 +38,25 @@ def timed_trips(trips: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _under_way(points: DataFrame, keys: list[str]) -> DataFrame:
+    """``points`` with ``level``, the trips under way from then on, and ``until``, the time of the next point if any.
+
+    ``points`` has one row per ``keys`` and time ``at``, its ``slot`` and the ``change`` in the number of trips.
+    """
+    slots = points.groupBy(*keys, "slot").agg(F.sum("change").alias("slot_change"), F.min("at").alias("first"))
+    by_slot = Window.partitionBy(*keys).orderBy("slot")
+    slots = slots.select(
+        *keys, "slot", F.lead("first").over(by_slot).alias("next_slot_at"),
+        (F.sum("slot_change").over(by_slot) - F.col("slot_change")).alias("before"))
+    in_slot = Window.partitionBy(*keys, "slot").orderBy("at")
+    return (
+        points.join(slots, [*keys, "slot"])
+        .withColumn("level", F.col("before") + F.sum("change").over(in_slot))
+        .withColumn("until", F.coalesce(F.lead("at").over(in_slot), "next_slot_at"))
+        .drop("before", "next_slot_at")
+    )
+
+
 def driver_utilisation(trips: DataFrame) -> DataFrame:
     """Per driver and UTC day of the start: busy and idle minutes, and most trips under way at once.
 
@@ -51,15 +70,7 @@ def driver_utilisation(trips: DataFrame) -> DataFrame:
         .groupBy(*day, _slot(F.col("at")).alias("slot"), "at")
         .agg(F.sum("change").alias("change"), F.sum("trips").alias("trips"), F.sum("minutes").alias("minutes"))
     )
-    slots = points.groupBy(*day, "slot").agg(F.sum("change").alias("slot_change"), F.min("at").alias("first"))
-    by_slot = Window.partitionBy(*day).orderBy("slot")
-    slots = slots.select(
-        *day, "slot", F.lead("first").over(by_slot).alias("next_slot_at"),
-        (F.sum("slot_change").over(by_slot) - F.col("slot_change")).alias("before"))
-    in_slot = Window.partitionBy(*day, "slot").orderBy("at")
-    levels = points.join(slots, [*day, "slot"]).select(
-        *day, "at", "trips", "minutes", (F.col("before") + F.sum("change").over(in_slot)).alias("level"),
-        F.coalesce(F.lead("at").over(in_slot), "next_slot_at", "at").alias("until"))
+    levels = _under_way(points, day).withColumn("until", F.coalesce("until", "at"))
     busy = F.sum(F.when(F.col("level") > 0, F.col("until") - F.col("at")).otherwise(0))
     return levels.groupBy(*day).agg(
         F.sum("trips").alias("trips"), F.sum("minutes").alias("trip_minutes"), (busy / MINUTE).alias("busy_minutes"),
@@ -105,3 +116,43 @@ def zone_repositioning(trips: DataFrame) -> DataFrame:
     )
     return exact_medians(moves, ["from_zone", "to_zone"], "idle", MINUTE).select(
         "from_zone", "to_zone", F.col("n").alias("moves"), (F.col("median") / MINUTE).alias("median_idle_minutes"))
+
+
+def driver_waits(trips: DataFrame, max_wait: int) -> DataFrame:
+    """Each time a driver is left without a trip: ``zone`` and the wait's ``begin`` and ``end`` in microseconds.
+
+    The driver waits where the trip that ended last went (of several, the one with the greatest id), until the next
+    trip starts, but for ``max_wait`` microseconds at most.
+    """
+    begins = F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), F.lit(None).cast("long").alias("ended"),
+                      F.lit(None).cast("int").alias("zone"))
+    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.col("trip_id").alias("ended"),
+                    F.col("end_location_id").alias("zone"))
+    points = (
+        timed_trips(trips, "end_location_id").select("driver_id", F.inline(F.array(begins, ends)))
+        .groupBy("driver_id", _slot(F.col("at")).alias("slot"), "at")
+        .agg(F.sum("change").alias("change"), F.max(F.struct("ended", "zone"))["zone"].alias("zone"))
+    )
+    longest = F.col("at") + F.lit(max_wait)
+    return _under_way(points, ["driver_id"]).where("level = 0").select(
+        zone_label(F.col("zone")).alias("zone"), F.col("at").alias("begin"), F.least("until", longest).alias("end"))
+
+
+def zone_supply_demand(trips: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
+    """Per zone and 5-minute window: trips that start in it, and drivers who wait there as it begins.
+
+    Windows in which a zone has neither are left out. Trips without a start time count nowhere; those without a driver
+    or a finite duration above 0 are pickups, but keep no driver busy. Rows that share a ``trip_id`` are copies.
+    """
+    start = F.unix_micros("start_time")
+    pickups = trips.where("start_time IS NOT NULL").select("trip_id", "start_location_id", "start_time").distinct().select(
+        zone_label(F.col("start_location_id")).alias("zone"), (start - F.pmod(start, F.lit(SLOT))).alias("window"),
+        F.lit(1).alias("pickups"), F.lit(0).alias("waiting"))
+    # The first window that begins during the wait; a wait covers a few windows at most.
+    first = F.col("begin") + F.pmod(-F.col("begin"), F.lit(SLOT))
+    waiting = driver_waits(trips, max_wait_minutes * MINUTE).where(first < F.col("end")).select(
+        "zone", F.explode(F.sequence(first, F.col("end") - 1, F.lit(SLOT))).alias("window"),
+        F.lit(0).alias("pickups"), F.lit(1).alias("waiting"))
+    return pickups.unionByName(waiting).groupBy("zone", "window").agg(
+        F.sum("pickups").alias("pickups"), F.sum("waiting").alias("waiting_drivers")).select(
+        "zone", F.timestamp_micros("window").alias("window_start"), "pickups", "waiting_drivers")

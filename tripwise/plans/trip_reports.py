@@ -14,6 +14,7 @@ from tripwise.operators import reports as R
 from tripwise.operators import sketches as S
 from tripwise.operators import timelines as TL
 from tripwise.operators import trips as T
+from tripwise.operators.warehouse import TripWarehouse, load_warehouse
 from tripwise.plans.trip_metrics import _trips, normalize_trips, passenger_totals
 from tripwise.schemas import TRIPS
 from tripwise.session import run_dir, utc_literal
@@ -34,6 +35,19 @@ def zone_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.zone_repositioning(_trips(spark, data_dir))
 
 
+def zone_supply_demand(spark: SparkSession, data_dir: str, max_wait_minutes: int = 60) -> DataFrame:
+    """Pickups and waiting drivers per zone and 5-minute window."""
+    return TL.zone_supply_demand(_trips(spark, data_dir), max_wait_minutes)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the trips export into a warehouse, one arrival day at a time, and return its trips table.
+
+    With the same ``folder`` a later call adds only trips that are not there yet."""
+    warehouse = TripWarehouse(spark, folder or run_dir(spark, "warehouse_load"))
+    return load_warehouse(warehouse, _trips(spark, data_dir), read_table(spark, data_dir, "drivers"))
+
+
 def passenger_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.passenger_retention(_trips(spark, data_dir))
 
