@@ -25,6 +25,14 @@ def test_every_shard_fits_and_only_full_ones_split(spark):
             assert sum(n for other, n in prefixes.items() if other.startswith(prefix[:-1])) > limit
 
 
+def test_documents_repeated_in_turn_stay_within_the_limit(spark):
+    rows = [(i, "x" * 1000, "s") for _ in range(160) for i in range(4)]
+    sizes = defaultdict(int)
+    for r in shard_documents(spark, documents(spark, rows), 8000).collect():
+        sizes[r["shard"]] += len(r["text"])
+    assert sum(sizes.values()) == 640_000 and max(sizes.values()) <= 8000
+
+
 def test_small_and_empty_tables_have_one_shard(spark):
     assert {r["shard"] for r in shard_documents(spark, documents(spark, odd_rows()), 1 << 30).collect()} == {".0"}
     assert shard_documents(spark, documents(spark, [])).count() == 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.llm.common import document_key, free_name, stored
@@ -62,11 +62,31 @@ def build_directory(spark: SparkSession, sized: DataFrame, limit: int) -> DataFr
                         F.least(pages, F.col("documents")).cast("long").alias("pages"))
 
 
+# Rows that are numbered in one task.
+RUN_BITS = 16
+
+
+def numbered_copies(spark: SparkSession, rows: DataFrame, key: str, number: str) -> DataFrame:
+    """``rows`` with the column ``number``, which counts from 0 without gaps within each ``key``.
+
+    The rows are written with their place first, so that places stay the same. Short runs of places are numbered
+    apart from one another, however many rows share a key.
+    """
+    place, run, before = (free_name(rows, c) for c in ("row_place", "row_run", "rows_before"))
+    kept = stored(spark, rows.withColumn(place, F.monotonically_increasing_id()), "shards").withColumn(
+        run, F.shiftright(place, RUN_BITS))
+    sizes = kept.groupBy(key, run).agg(F.count("*").alias(before))
+    earlier = F.sum(before).over(Window.partitionBy(key).orderBy(run)) - F.col(before)
+    within = F.row_number().over(Window.partitionBy(key, run).orderBy(place)) - 1
+    return kept.withColumn(number, within).join(sizes.withColumn(before, earlier), [key, run]).withColumn(
+        number, (F.col(number) + F.col(before)).cast("long")).drop(place, run, before)
+
+
 def shard_documents(spark: SparkSession, docs: DataFrame, limit: int = 64 << 20) -> DataFrame:
     """``docs`` with the columns ``shard`` (text) and ``shard_depth`` added.
 
     ``limit`` bounds a shard's bytes of text. A shard's name is its hash prefix in bits, a dot and
-    its page. Null and empty texts count no bytes. Columns of ``docs`` that have these names already
+    its page. Null and empty texts count no bytes. Repeated rows are dealt evenly over the pages of their shard. Columns of ``docs`` that have these names already
     are replaced. An empty table gives an empty result.
     """
     hashed = F.shiftrightunsigned(document_key(docs), 64 - HASH_BITS)
@@ -93,9 +113,14 @@ def shard_documents(spark: SparkSession, docs: DataFrame, limit: int = 64 << 20)
         .join(slots, key)
         .withColumn(found, mine)
     )
-    shard = F.col(found)
+    shard, number, one = F.col(found), free_name(docs, "copy_number"), F.lit(0).cast("long")
+    if directory.where("pages > 1").isEmpty():
+        paged = placed.withColumn(number, one)
+    else:
+        repeated = numbered_copies(spark, placed.where(shard["pages"] > 1), own, number)
+        paged = placed.where(shard["pages"] == 1).withColumn(number, one).unionByName(repeated)
     bits = F.when(shard["depth"] > 0, F.lpad(F.bin(shard["prefix"]), shard["depth"], "0")).otherwise("")
-    page = F.when(shard["pages"] > 1, F.pmod(F.monotonically_increasing_id(), shard["pages"])).otherwise(0)
+    page = F.pmod(F.col(number), shard["pages"])
     rest = [c for c in docs.columns if c.lower() not in ("shard", "shard_depth")]
-    return placed.select(*rest, F.concat(bits, F.lit("."), page.cast("string")).alias("shard"),
-                         shard["depth"].alias("shard_depth"))
+    return paged.select(*rest, F.concat(bits, F.lit("."), page.cast("string")).alias("shard"),
+                        shard["depth"].alias("shard_depth"))
