@@ -40,6 +40,16 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert all(texts[i]["text"] == t for i, t, _ in copies + elsewhere)
 
 
+def test_code_keeps_its_common_lines_and_pages_lose_their_menu(spark):
+    c_code = "int check_{0}(int x) {{\n  if (x > 0) {{\n    return 0;\n  }}\n  return {0} * x;\n}}"
+    python = "import os\n\ndef read_{0}(path):\n    with open(path) as f:\n        return f.read({0})\n"
+    code = [(100 * k + i, text.format(i), "host") for k, text in enumerate((c_code, python), 1) for i in range(30)]
+    pages = [(i, f"Start | Suche | Kontakt\n{prose(i, 60)}", "host") for i in range(500, 530)]
+    limits = LineLimits(min_words=1, max_repeat_percent=100)
+    texts = {r["doc_id"]: r["text"] for r in clean_documents(spark, documents(spark, code + pages), limits).collect()}
+    assert texts == {i: t for i, t, _ in code} | {i: t.split("\n", 1)[1] for i, t, _ in pages}
+
+
 def test_documents_that_are_mostly_shared_lines_count_one_by_one(spark):
     """Whatever the shared block's words are, documents with own words are distinct."""
     rows = [(1000 * block + i, " ".join(prose(block, 90).split()) + "\n" + " ".join(prose(1000 * block + i, 10).split()), f"host {block}")

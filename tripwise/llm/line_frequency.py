@@ -2,7 +2,7 @@
 
 Lines are normalised and hashed, and the distinct documents that hold each are counted per host.
 Lines above the limit (menus, footers, notices) are removed; a document of which too little is
-left is rejected. Before that, plain rules reject texts that are very short or mostly repeats.
+left is rejected. Program code repeats short lines by nature, so its lines neither count nor go. Before that, plain rules reject texts that are very short or mostly repeats.
 """
 
 from __future__ import annotations
@@ -16,6 +16,12 @@ from tripwise.llm.common import document_key, free_name, join_decisions, stored,
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
+# A line of code ends in a brace, a bracket or a semicolon, assigns a value, or begins with a statement's keyword.
+CODE_LINE = (
+    r"[;{})]:?\s*$|^\s*[\w.\[\]]+\s*[-+*/:]?=|^\s*(import|from|return|def|class|else|try|#include)\b"
+)
+# A text is code if at least this share of its lines are.
+CODE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,12 @@ def normalised_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), r"[\x20\x09-\x0D]+", " "))
 
 
+def is_code(lines: str) -> Column:
+    """Whether most of an array of lines are program code."""
+    code = F.size(F.filter(lines, lambda x: x.rlike(CODE_LINE)))
+    return (code > 0) & (code >= CODE_SHARE * F.size(lines))
+
+
 def _windows(tokens: str, width: int) -> Column:
     """Hashes of all windows of ``width`` words; of the whole text if it is shorter."""
     last = F.greatest(F.size(tokens) - width, F.lit(0))
@@ -49,6 +61,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     Columns: ``document_key, doc_id, host, text_key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     lines``. ``text_key`` is a hash of all words in order, which copies of a text share whatever their layout.
+    Program code has no ``lines``.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -77,7 +90,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("whole_lines") - F.size(F.array_distinct("whole_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.aggregate("covered", F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.transform("whole_lines", lambda x: F.struct(
+        F.transform(F.when(is_code("whole_lines"), F.slice("whole_lines", 1, 0)).otherwise(F.col("whole_lines")), lambda x: F.struct(
             F.xxhash64(normalised_line(x)).alias("line"), F.size(words(x)).alias("words"))).alias("lines"),
     )
 
