@@ -2,10 +2,12 @@ import math
 from collections import Counter
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import WORD, documents, odd_rows, prose
-from tripwise.llm.katz_model import discounts, score_documents
+from tripwise.llm import katz_model
+from tripwise.llm.katz_model import discounts, hashed_tokens, score_documents
 
 
 def tokens(text):
@@ -74,3 +76,20 @@ def test_discounts_and_empty_tables(spark):
     assert score_documents(spark, documents(spark, [])).count() == 0
     alone = score_documents(spark, documents(spark, [(i, "a b", "s") for i in range(50) if held_out(i)]))
     assert {(r["train_tokens"], r["score"]) for r in alone.collect()} == {(0, 0.0)}
+
+
+def test_no_table_of_pairs_stays_on_disk(spark, monkeypatch):
+    kept, stored = [], katz_model.stored
+    monkeypatch.setattr(katz_model, "stored", lambda *args: kept.append(stored(*args)) or kept[-1])
+    rows = corpus()
+    assert score_documents(spark, documents(spark, rows)).count() == len(rows)
+    assert 0 < sum(table.count() for table in kept) <= len(rows)
+
+
+def test_equal_words_have_equal_hashes_wherever_they_stand(monkeypatch):
+    texts = ["", None, " ", "Ab ba", "ab", "ba\x0b\x0cAB\r", "x" * 50 + " \u00c4b \u00e4b ab", "\0 \0\0 a\u00a0b", "ba "] * 3
+    monkeypatch.setattr(katz_model, "SLICE", 16)
+    hashes, ends = hashed_tokens(pa.array(["left out", *texts]).slice(1))
+    wanted = [w for t in texts for w in tokens(t)]
+    assert ends.tolist() == [sum(len(tokens(t)) for t in texts[:i + 1]) for i in range(len(texts))]
+    assert len(set(zip(wanted, hashes.tolist(), strict=True))) == len(set(wanted)) == len(set(hashes.tolist()))

@@ -4,89 +4,195 @@ The model is a word-pair model. A pair that training has seen keeps its Good-Tur
 of its first word's successors. Any other pair backs off to the second word alone, times a weight
 of the first word that makes the probabilities of all words add up to one:
 
-    log p(word | before) = log p(word) + backoff(before) + gain(before, word)
+    seen pair:  log p(word | before) = log kept(before, word) - log (n(before) + 1)
+    other pair: log p(word | before) = log p(word) + backoff(before)
 
-where only seen pairs have a gain, the step from the backed-off to their own probability. A text's
-score therefore is a sum over the words and pairs in it, each looked up in one table. No
-count is left out: the table has every word and pair of the training texts and grows with them.
-Scoring tasks look the most frequent entries up in memory and leave the others to a join.
+So a seen pair needs nothing but its count. No count is left out, and no table of all pairs is kept: every
+occurrence in a text goes to the task of its pair, which counts those of the training texts and hands each
+text its sum. Frequent words and pairs are looked up in memory instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tripwise.llm.common import document_key, stored, working_folder, written
 
-# Words and pairs with at least this share of all training tokens are sent to every scoring task: at most
-# two million of each, since shares add up to one.
+# Words and pairs with at least this share of all training tokens are sent to every task: at most two million
+# of each, since shares add up to one.
 FREQUENT_SHARE = 5e-7
 # Counts up to this one are discounted.
 DISCOUNTED = 5
-# The token that ends a text and comes before its first word. No word holds a line feed.
-END = int(np.uint64(xxh64_intdigest(b"\n")).view(np.int64))
-# Tokens whose counts a task gathers before it hands them on.
+# The token that ends a text and comes before its first word.
+END = 0x1E35A7BD3C6EF372
+# Tokens whose counts a task gathers before it hands them on, and that one task compares at a time.
 GATHER = 1 << 22
+# Bytes of text that are hashed at a time.
+SLICE = 1 << 20
+# Every byte's part in the hash of a word, A-Z like a-z.
+BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
+BYTES[ord("A"):ord("Z") + 1] = BYTES[ord("a"):ord("z") + 1]
+IN_WORD = np.array([chr(b) not in " \t\n\v\f\r" for b in range(256)])
+# An odd number has an inverse among 64-bit numbers.
+STEP = 0x9E3779B97F4A7C15
+
+
+def _word_hashes(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in bytes of text, and where each word begins; a word also ends where a text ``starts``."""
+    inside = np.concatenate([[False], IN_WORD[text], [False]])
+    begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    begins[starts] = inside[1:][starts]
+    ends[starts] = inside[:-1][starts]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
+    # A word's hash is the sum of its bytes' parts times powers of STEP, the difference of two running sums.
+    powers = np.full(len(text) + 1, STEP, np.uint64).cumprod()
+    sums = np.concatenate([np.zeros(1, np.uint64), (BYTES[text] * powers[:-1]).cumsum()])
+    inverse = np.full(len(text) + 1, pow(STEP, -1, 1 << 64), np.uint64).cumprod()
+    hashes = (sums[ends] - sums[begins]) * inverse[begins]
+    for shift in (32, 29):
+        hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(0xD6E8FEB86659FD93)
+    return (hashes ^ hashes >> np.uint64(32)).view(np.int64), begins
 
 
 def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all tokens of UTF-8 texts, and where each text ends."""
-    hashes, ends = [], []
-    for text in texts:
-        words = (text.as_py() or b"").lower().split()
-        hashes.append(np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64))
-        hashes.append(np.array([END], dtype=np.int64))
-        ends.append(len(words) + 1)
-    return np.concatenate(hashes), np.cumsum(ends)
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    hashes, counts, first = [], [], 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE, "right")) - 1)
+        starts = bounds[first:last + 1] - bounds[first]
+        found, begins = _word_hashes(data[bounds[first]:bounds[last]], starts)
+        until = np.searchsorted(begins, starts[1:])
+        hashes.append(np.insert(found, until, END))
+        counts.append(np.diff(until, prepend=0) + 1)
+        first = last
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    """Each token and the one before it as one 64-bit key. All texts end alike, so the last token comes before the first."""
-    before = np.roll(hashes, 1).view(np.uint64)
-    return ((before << np.uint64(1) | before >> np.uint64(63)) ^ hashes.view(np.uint64)).view(np.int64)
+def _turned(before: np.ndarray) -> np.ndarray:
+    before = before.view(np.uint64)
+    return (before << np.uint64(1) | before >> np.uint64(63)).view(np.int64)
 
 
-def _pair_key(before: str, word: str) -> Column:
-    """:func:`pair_keys` for two columns."""
-    turned = F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63))
-    return turned.bitwiseXOR(F.col(word))
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Each word and the one before it as one 64-bit key, from which either gives the other."""
+    return _turned(before) ^ word
 
 
-def _counted(parts: list[np.ndarray], pairs: bool) -> pa.RecordBatch:
-    hashes = np.concatenate(parts)
-    if not pairs:
-        values, counts = np.unique(hashes, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["word", "n"])
-    _, at, counts = np.unique(pair_keys(hashes), return_index=True, return_counts=True)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(hashes[at - 1]), pa.array(hashes[at]), pa.array(counts)], names=["before", "word", "n"])
+def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
 
-def count_tokens(docs: DataFrame, pairs: bool = False) -> DataFrame:
-    """How often each word, or each pair of neighbours, occurs over all texts: ``word, n`` or ``before, word, n``."""
+def _dealt(keys: np.ndarray, tasks: int, **columns: np.ndarray) -> Iterator[dict]:
+    """The columns cut up by the task that a key belongs to, as bytes: one row per task instead of one per token."""
+    task = ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.uint16 if tasks < 1 << 16 else np.int64)
+    order = np.argsort(task, kind="stable")
+    ends = np.bincount(task, minlength=tasks).cumsum().tolist()
+    columns = {name: column[order] for name, column in columns.items()}
+    for i, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
+        if end > start:
+            yield {"task": i, **{name: column[start:end].tobytes() for name, column in columns.items()}}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """All 64-bit numbers in the rows of :func:`_dealt`."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64)
+
+
+def _lookup(table: DataFrame) -> list[np.ndarray]:
+    """A small table in memory, sorted by its first column, to :func:`_find` the others by."""
+    keys, *values = (c.to_numpy() for c in table.toArrow().columns)
+    order = np.argsort(keys)
+    # The first entry stands for nothing; with it, every search ends at some entry.
+    return [np.concatenate([[np.iinfo(np.int64).min], keys[order]]), *(np.concatenate([[0.0], v[order]]) for v in values)]
+
+
+def _find(lookup: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which of the wanted keys have an entry, and their values, zero without one."""
+    keys, *values = lookup
+    at = np.searchsorted(keys, wanted, "right") - 1
+    known = keys[at] == wanted
+    at[~known] = 0
+    return known, *(v[at] for v in values)
+
+
+def _counted(docs: DataFrame, count: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """``count`` over the tokens of the texts, a few million at a time."""
+
+    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             if batch.num_rows:
                 parts.append(hashed_tokens(batch.column("text"))[0])
                 held += len(parts[-1])
             if held > GATHER:
-                yield _counted(parts, pairs)
+                yield count(np.concatenate(parts))
                 parts, held = [], 0
         if parts:
-            yield _counted(parts, pairs)
+            yield count(np.concatenate(parts))
+
+    return docs.select("text").mapInArrow(batches_of, schema)
+
 
-    keys = ["before", "word"] if pairs else ["word"]
-    texts = docs.select(F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(count, ", ".join(f"{k} long" for k in [*keys, "n"])).groupBy(keys).agg(F.sum("n").alias("n"))
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs over all texts: ``word, n``."""
+
+    def count(tokens: np.ndarray) -> pa.RecordBatch:
+        values, counts = np.unique(tokens, return_counts=True)
+        return _batch(word=values, n=counts)
+
+    return _counted(docs, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def count_successors(docs: DataFrame, common: Broadcast, tasks: int, often: float) -> DataFrame:
+    """What follows each word, in parts to be added up: ``key, n, covered, of_1`` to ``of_6``.
+
+    ``of_i`` is the number of words that follow it ``i`` times, ``covered`` the sum of the add-one counts
+    of all words that follow it. Rows with an ``n`` are pairs that occur that often, at least ``often`` times.
+    ``common`` words are looked up; all pairs of another word meet in one task, where its count is the sum of theirs.
+    """
+
+    dealt = pa.schema({"task": pa.int32(), "before": pa.binary(), "word": pa.binary(), "n": pa.binary()})
+
+    def count(tokens: np.ndarray) -> pa.RecordBatch:
+        # All texts end alike, so the last token comes before the first.
+        before = np.roll(tokens, 1)
+        _, at, counts = np.unique(pair_keys(before, tokens), return_index=True, return_counts=True)
+        before, word = before[at], tokens[at]
+        meet = np.where(_find(common.value, word)[0], pair_keys(before, word), word)
+        return pa.RecordBatch.from_pylist(list(_dealt(meet, tasks, before=before, word=word, n=counts)), dealt)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, dealt)
+        if not rows.num_rows:
+            return
+        before, word, n = (_numbers(rows[c]) for c in ("before", "word", "n"))
+        keys, at, pair = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
+        pair_n = np.bincount(pair, n)
+        known, word_n = _find(common.value, word[at])
+        _, same = np.unique(word[at], return_inverse=True)
+        word_n = np.where(known, word_n, np.bincount(same, pair_n)[same])
+        words, context = np.unique(before[at], return_inverse=True)
+        of = {f"of_{i}": np.bincount(context[pair_n == i], minlength=len(words)) for i in range(1, DISCOUNTED + 2)}
+        yield _batch(key=words, n=pa.nulls(len(words), pa.int64()), covered=np.bincount(context, word_n + 1), **of)
+        frequent = pair_n >= often
+        none = np.zeros(frequent.sum(), np.int64)
+        yield _batch(key=keys[frequent], n=pair_n[frequent].astype(np.int64), covered=none.astype(float), **dict.fromkeys(of, none))
+
+    pairs = _counted(docs, count, "task int, before binary, word binary, n binary")
+    return pairs.repartitionById(tasks, "task").mapInArrow(
+        add_up, "key long, n long, covered double, " + ", ".join(f"of_{i} long" for i in range(1, DISCOUNTED + 2)))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -102,41 +208,9 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     return out
 
 
-def train_model(spark: SparkSession, docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> tuple[DataFrame, int, int]:
-    """The model's table, the number of training tokens and that of distinct ones.
-
-    The table, partitioned by ``frequent``, has a row per word and per pair: ``key, known`` (1 for words), ``base``
-    (log10 of a word's count and one) and ``score`` (for a word, its base and its backoff weight; for a
-    pair, its gain). Probabilities of single words are add-one shares, with one more word for all unseen ones.
-    """
-    with working_folder(spark, "katz-counts") as folder:
-        words = written(spark, count_tokens(docs), f"{folder}/words")
-        tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        everything = tokens + types + 1
-        pairs = written(spark, count_tokens(docs, pairs=True).join(
-            words.select("word", (F.col("n") + 1).alias("word_n")), "word"), f"{folder}/pairs")
-        seen = pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("of"))
-        factors = discounts({r["n"]: r["of"] for r in seen.collect()})
-        factor = F.coalesce(F.get(F.array(*map(F.lit, factors)), F.least(F.col("n"), F.lit(DISCOUNTED + 1)).cast("int") - 1), F.lit(1.0))
-        pairs = pairs.withColumn("kept", factor * F.col("n"))
-
-        # A word has as many successors as occurrences. One more leaves something for the unseen in every context.
-        left = pairs.groupBy("before").agg(F.sum("kept").alias("kept"), F.sum("word_n").alias("covered"))
-        backoff = F.log10((F.col("n") + 1 - F.col("kept")) / (F.col("n") + 1)) - F.log10(
-            (F.lit(everything) - F.col("covered")) / F.lit(everything))
-        contexts = written(spark, words.join(left, words.word == left.before).select(
-            "word", "n", backoff.alias("backoff")), f"{folder}/contexts")
-
-        often = F.col("n") >= F.lit(frequent_share * tokens)
-        base = F.log10(F.col("n") + 1)
-        single = contexts.select(F.col("word").alias("key"), F.lit(1).alias("known"), base.alias("base"),
-                                 (base + F.col("backoff")).alias("score"), often.alias("frequent"))
-        before = contexts.select(F.col("word").alias("before"), F.col("n").alias("before_n"), "backoff")
-        gain = (F.log10(F.col("kept") / (F.col("before_n") + 1)) - F.col("backoff")
-                - F.log10(F.col("word_n") / F.lit(everything)))
-        double = pairs.join(before, "before").select(_pair_key("before", "word").alias("key"), F.lit(0).alias("known"),
-                                                     F.lit(0.0).alias("base"), gain.alias("score"), often.alias("frequent"))
-        return stored(spark, single.unionByName(double), "katz-model", "frequent"), tokens, types
+def kept_counts(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    """The discounted counts of pairs that occur ``n`` times."""
+    return n * np.array([1.0, *factors, 1.0])[np.minimum(n, DISCOUNTED + 1).astype(int)]
 
 
 def score_documents(
@@ -149,64 +223,135 @@ def score_documents(
     blanks, A-Z in lower case; every text ends with one more token, also a null or empty one. Unless
     given, every seventh document by the checksum of its id is held out; a null id is not. With
     nothing to learn from, every word is unseen. An empty table gives an empty result.
-    ``frequent_share`` moves work between memory and the join and changes no score.
+    ``frequent_share`` moves work between memory and the shuffle and changes no score.
     """
     if held_out is None:
         held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     chosen = docs.select(document_key(docs).alias("document_key"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          F.col("text").cast("binary").alias("text"))
-    model, tokens, types = train_model(spark, chosen.where("not held_out"), frequent_share)
-    # At most 2 / frequent_share rows.
-    top = model.where("frequent").select("key", "known", "base", "score").toPandas().sort_values("key")
-    # The first entry stands for nothing; with it, every search ends at some entry.
+    training = chosen.where("not held_out")
+    with working_folder(spark, "katz-counts") as folder:
+        words = written(spark, count_words(training), f"{folder}/words")
+        tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        everything, often = tokens + types + 1, frequent_share * tokens
+        # A task gets a few million tokens at most; few are shorter than four bytes and a blank.
+        size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (5 * GATHER) + 1)
+        common = spark.sparkContext.broadcast(_lookup(words.where(F.col("n") >= often)))
+        successors = written(spark, count_successors(training, common, tasks, often), f"{folder}/successors")
+        ranks = range(1, DISCOUNTED + 2)
+        factors = discounts({i: n or 0 for i, n in zip(ranks, successors.agg(*(F.sum(f"of_{i}") for i in ranks)).first(), strict=True)})
+
+        # A word has as many successors as occurrences. One more leaves something for the unseen in every context.
+        lost = sum(((1 - f) * i * F.col(f"of_{i}") for i, f in enumerate(factors, 1)), F.lit(0.0))
+        left = successors.where("n is null").groupBy(F.col("key").alias("word")).agg(
+            F.sum(lost).alias("lost"), F.sum("covered").alias("covered"))
+        base = F.log10(F.col("n") + 1)
+        backoff = F.log10((F.col("lost") + 1) / (F.col("n") + 1)) - F.log10((F.lit(everything) - F.col("covered")) / F.lit(everything))
+        contexts = written(spark, words.join(left, "word").select(
+            "word", base.alias("base"), (base + backoff).alias("before"), (F.col("n") >= often).alias("frequent")), f"{folder}/contexts")
+        return _scored(spark, chosen, contexts, successors.where("n is not null").select("key", F.col("n").cast("double")),
+                       factors, tokens, everything, tasks, folder)
+
+
+def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequent_pairs: DataFrame, factors: list[float],
+            tokens: int, everything: int, tasks: int, folder: str) -> DataFrame:
+    """The scores of all texts.
+
+    Sums are those of the counts in units of one ``everything``-th: a seen pair adds its kept count and takes off its
+    first word's count, which every token is once; another pair adds what ``contexts`` have for its two words.
+    """
+    unit = math.log10(everything)
     shared = spark.sparkContext.broadcast((
-        np.concatenate([[np.iinfo(np.int64).min], top["key"].to_numpy(np.int64)]),
-        np.concatenate([np.zeros((1, 3)), top[["known", "base", "score"]].to_numpy(float)])))
+        _lookup(contexts.where("frequent").select("word", "base", "before")), _lookup(frequent_pairs)))
 
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            hashes, ends = hashed_tokens(batch.column("text"))
-            starts, sums = np.concatenate([[0], ends[:-1]]), np.zeros((3, len(ends)))
-            for wanted in (hashes, pair_keys(hashes)):
-                at = np.searchsorted(keys, wanted, "right") - 1
-                found = keys[at] == wanted
-                for i in range(3):
-                    sums[i] += np.add.reduceat(np.where(found, values[at, i], 0.0), starts)
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(c) for c in ("document_key", "doc_id", "held_out")), pa.array(np.diff(ends, prepend=0)),
-                *map(pa.array, sums)], names=["document_key", "doc_id", "held_out", "n_tokens", "known", "base", "score"])
-
-    def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, _ = shared.value
+    def pair_scores(n: np.ndarray) -> np.ndarray:
+        return np.log10(kept_counts(np.maximum(n, 1), factors)) + unit
+
+    dealt = pa.schema({"task": pa.int32(), "is_pair": pa.bool_(), "held_out": pa.bool_(), "key": pa.binary(),
+                       "document_key": pa.binary(), "before": pa.binary()})
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every text's sums over what is frequent, in rows without ``is_pair``, and all other words and pairs."""
+        words, pairs = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
             hashes, ends = hashed_tokens(batch.column("text"))
-            owners = np.repeat(batch.column("document_key").to_numpy(), np.diff(ends, prepend=0))
-            for wanted in (hashes, pair_keys(hashes)):
-                other = keys[np.searchsorted(keys, wanted, "right") - 1] != wanted
-                yield pa.RecordBatch.from_arrays([pa.array(owners[other]), pa.array(wanted[other])], names=["document_key", "key"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = chosen.mapInArrow(score_frequent, (
-        f"document_key long, doc_id {kind}, held_out boolean, n_tokens long, known double, base double, score double"))
-    # Words and pairs without an entry add nothing. None of this part of the table is frequent in training.
-    rest = (
-        chosen.select("document_key", "text").mapInArrow(list_others, "document_key long, key long")
-        .join(model.where("not frequent").select("key", "known", "base", "score"), "key")
-        .groupBy("document_key").agg(*(F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")))
-    )
+            lengths, documents = np.diff(ends, prepend=0), batch.column("document_key").to_numpy()
+            before = np.roll(hashes, 1)
+            keys = pair_keys(before, hashes)
+            known, base, _ = _find(words, hashes)
+            seen, n = _find(pairs, keys)
+            starts = np.concatenate([[0], ends[:-1]])
+            score = np.where(seen, pair_scores(n), 0.0) - base
+            sums = np.stack([lengths, *(np.add.reduceat(v, starts) for v in (known.astype(float), base, score))])
+            out = [{"task": int(documents[0] % tasks), "key": sums.astype(float).tobytes(), "document_key": documents.tobytes()}]
+            owners = np.repeat(documents, lengths)
+            new = np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), lengths)
+            for held_out in (False, True):
+                for is_pair, wanted, found in ((False, hashes, known), (True, keys, seen)):
+                    other = np.flatnonzero(~found & (new == held_out))
+                    columns = {"key": wanted[other], "document_key": owners[other]}
+                    if is_pair and held_out:
+                        # Only pairs of texts that are not learnt from can be unseen and need their first word.
+                        columns["before"] = before[other]
+                    out += ({"is_pair": is_pair, "held_out": held_out, **row} for row in _dealt(wanted[other], tasks, **columns))
+            yield pa.RecordBatch.from_pylist(out, dealt)
+
+    def score_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, dealt)
+        for row in rows.filter(pc.is_null(rows["is_pair"])).to_pylist():
+            documents = np.frombuffer(row["document_key"], np.int64)
+            yield from summed(documents, *np.frombuffer(row["key"], float).reshape(4, -1))
+        # Words, pairs of the training texts, pairs of the others; the last ones alone have a first word.
+        rows = rows.filter(pc.is_valid(rows["is_pair"])).sort_by([("is_pair", "ascending"), ("held_out", "ascending")])
+        if not rows.num_rows:
+            return
+        keys, owners, before = _numbers(rows["key"]), _numbers(rows["document_key"]), _numbers(rows["before"].drop_null())
+        sizes = pc.divide(pc.binary_length(rows["key"]), 8).to_numpy()
+        is_pair, new = (np.repeat(rows[c].to_numpy(), sizes) for c in ("is_pair", "held_out"))
+        _, same = np.unique(keys, return_inverse=True)
+        n = np.bincount(same, ~new)[same]
+        score = np.where(is_pair, pair_scores(n), -np.log10(n + 1))
+        base = np.where(is_pair, 0.0, -score)
+        unseen = np.flatnonzero(is_pair & (n == 0))
+        first = before[unseen - (len(keys) - len(before))]
+        second = keys[unseen] ^ _turned(first)
+        words, _ = shared.value
+        first_known, _, first_score = _find(words, first)
+        second_known, second_score, _ = _find(words, second)
+        score[unseen] = first_score + second_score
+        # Tokens of one text mostly stand together.
+        starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
+        documents, row = np.unique(owners[starts], return_inverse=True)
+        known, base, score = (np.bincount(row, np.add.reduceat(v, starts)) for v in ((~is_pair & (n > 0)).astype(float), base, score))
+        yield from summed(documents, np.zeros(len(documents)), known, base, score)
+        for is_first, word, found in ((True, first, first_known), (False, second, second_known)):
+            none = np.zeros((~found).sum())
+            yield _batch(document_key=owners[unseen][~found], word=word[~found], is_first=np.full(len(none), is_first),
+                         n_tokens=none, known=none, base=none, score=none)
+
+    def summed(documents: np.ndarray, n_tokens: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield _batch(document_key=documents, word=pa.nulls(len(documents), pa.int64()), is_first=np.zeros(len(documents), bool),
+                     n_tokens=n_tokens, known=known, base=base, score=score)
+
+    sums = ("n_tokens", "known", "base", "score")
+    others = written(spark, chosen.select("document_key", "held_out", "text").mapInArrow(
+        look_up, "task int, is_pair boolean, held_out boolean, key binary, document_key binary, before binary",
+    ).repartitionById(tasks, "task").mapInArrow(
+        score_others, "document_key long, word long, is_first boolean, " + ", ".join(f"{c} double" for c in sums)), f"{folder}/others")
+    # Words of unseen pairs that are not frequent. Those without an entry are unseen themselves and add nothing.
+    looked_up = others.where("word is not null").select("document_key", "word", "is_first").join(
+        contexts.where("not frequent").withColumnRenamed("base", "alone"), "word").select(
+        "document_key", *(F.lit(0.0).alias(c) for c in sums[:-1]),
+        F.when(F.col("is_first"), F.col("before")).otherwise(F.col("alone")).alias("score"))
+    total = stored(spark, others.where("word is null").select("document_key", *sums).unionByName(looked_up)
+                   .groupBy("document_key").agg(*(F.sum(c).alias(c) for c in sums)), "katz-scores")
     # Rows that are repeated whole share a key and so the sum of all of them.
     copies = F.count("*").over(Window.partitionBy("document_key"))
-
-    def total(c: str) -> Column:
-        return F.col(c) + F.coalesce(F.col(f"more_{c}") / F.col("copies"), F.lit(0.0))
-
-    scale = F.col("n_tokens") * math.log10(tokens + types + 1)
-    return scored.withColumn("copies", copies).join(rest, "document_key", "left").select(
-        "doc_id", "held_out", "n_tokens", F.round(total("known")).cast("long").alias("n_known"),
+    n_tokens, known, base, score = (F.col(c) / F.col("copies") for c in sums)
+    return chosen.select("document_key", "doc_id", "held_out", copies.alias("copies")).join(total, "document_key").select(
+        "doc_id", "held_out", F.round(n_tokens).cast("long").alias("n_tokens"), F.round(known).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (total("base") - scale).alias("base_score"), (total("score") - scale).alias("score"))
+        (base - n_tokens * unit).alias("base_score"), (score - n_tokens * unit).alias("score"))
