@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tripwise.operators.joins import measured_bytes
 from tripwise.operators.timelines import zone_supply_demand
-from tripwise.operators.warehouse import TripWarehouse, driver_history
+from tripwise.operators.warehouse import TripWarehouse, driver_history, load_warehouse
 from tripwise.plans import trip_reports
 from tripwise.schemas import TRIPS
 from tripwise.session import use_utc
@@ -54,3 +55,15 @@ def test_drivers_wait_only_when_none_of_their_trips_is_under_way(spark):
     assert waits == {("3", "08:30"), ("3", "08:35"), ("unknown", "08:45"), ("unknown", "08:50")}
     assert sum(r["pickups"] for r in found) == 3
     assert zone_supply_demand(spark.createDataFrame([], TRIPS)).count() == 0
+
+
+def test_all_days_together_broadcast_no_more_history_than_the_limit(spark, monkeypatch):
+    use_utc(spark)
+    trips = spark.createDataFrame([(*trip(day, at(8), 5.0, 1)[:-1], at(9, day=day)) for day in (4, 5, 6)], TRIPS)
+    drivers = spark.createDataFrame([("d", "a", at(1)), ("e", "b", at(1))], "driver_id string, vehicle_type string, updated_at timestamp")
+    size, plans = measured_bytes(driver_history(drivers)), []
+    monkeypatch.setattr(TripWarehouse, "load_day", lambda self, trips, history, day: plans.append(
+        trips.join(history, "driver_id")._jdf.queryExecution().optimizedPlan().toString()))
+    for limit in (2 * size, 3 * size):
+        load_warehouse(TripWarehouse(spark, tempfile.mkdtemp(prefix="tripwise-test-")), trips, drivers, limit)
+    assert ["strategy=broadcast" in plan for plan in plans] == [False] * 3 + [True] * 3

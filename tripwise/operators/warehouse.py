@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwise.operators.joins import prepare_lookup
+from tripwise.operators.joins import DEFAULT_BROADCAST_LIMIT, prepare_lookup
 from tripwise.schemas import TRIPS, UNKNOWN
 from tripwise.session import utc_literal
 from tripwise.streaming.runner import VersionedTable, folder_names
@@ -70,11 +70,15 @@ class TripWarehouse:
         typed.hint("rebalance", "start_day").write.mode("append").partitionBy("start_day", "arrival_day").parquet(self.trips_dir)
 
 
-def load_warehouse(warehouse: TripWarehouse, trips: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Load every arrival day of ``trips``, oldest first, and return the trips table."""
-    history = prepare_lookup(warehouse.write_history(drivers))
+def load_warehouse(
+    warehouse: TripWarehouse, trips: DataFrame, drivers: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> DataFrame:
+    """Load every arrival day of ``trips``, oldest first, and return the trips table.
+
+    Every day's join broadcasts the drivers' history anew, if all days together stay within ``broadcast_limit`` bytes."""
     # One row per day.
     days = sorted(r["day"] for r in trips.select(F.to_date("arrival_ts").alias("day")).distinct().collect())
+    history = prepare_lookup(warehouse.write_history(drivers), broadcast_limit // max(1, len(days)))
     for day in days:
         warehouse.load_day(trips, history, day)
     return warehouse.trips().select(COLUMNS)
