@@ -35,6 +35,8 @@ DISCOUNTED = 5
 END = 0x1E35A7BD3C6EF372
 # Tokens whose counts a task gathers before it hands them on, and that one task compares at a time.
 GATHER = 1 << 22
+# Texts whose tokens a task looks up at a time; it needs some hundred bytes of memory per token.
+TEXTS = 2000
 # Bytes of text that are hashed at a time.
 SLICE = 1 << 20
 # Every byte's part in the hash of a word, A-Z like a-z.
@@ -274,9 +276,7 @@ def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequen
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every text's sums over what is frequent, in rows without ``is_pair``, and all other words and pairs."""
         words, pairs = shared.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             hashes, ends = hashed_tokens(batch.column("text"))
             lengths, documents = np.diff(ends, prepend=0), batch.column("document_key").to_numpy()
             before = np.roll(hashes, 1)
