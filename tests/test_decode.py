@@ -129,3 +129,12 @@ def test_quality_report_adds_up_to_stored_rows(spark, sf001):
     report = MSG.message_quality(log).groupBy("hour").agg(F.sum("messages").alias("n"))
     stored = log.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     assert report.exceptAll(stored).count() == 0 and stored.exceptAll(report).count() == 0
+
+
+def test_only_unusual_measures_are_read_as_variants(spark):
+    values = [message(), message(price="0.25", distance_km=None), message(price="true"), message(price='"2"', duration_min='""'), message(price="-0.0")]
+    log = spark.createDataFrame(list(enumerate(values)), "offset int, value string")
+    rows = MSG.with_measures(log, MSG.RAW_TRIP_SCHEMA, MSG.MEASURES, MSG.strict_measure).orderBy("offset").collect()
+    assert [r["_exact"] is not None for r in rows] == [False, False, True, True, True]
+    assert [(r["_n_duration_min"], r["_n_distance_km"], r["_n_price"]) for r in rows] == [
+        (10, 2.5, 15), (10, 0, 0.25), (10, 2.5, 1), (0, 2.5, 2), (10, 2.5, 0)]
