@@ -93,3 +93,12 @@ def test_equal_words_have_equal_hashes_wherever_they_stand(monkeypatch):
     wanted = [w for t in texts for w in tokens(t)]
     assert ends.tolist() == [sum(len(tokens(t)) for t in texts[:i + 1]) for i in range(len(texts))]
     assert len(set(zip(wanted, hashes.tolist(), strict=True))) == len(set(wanted)) == len(set(hashes.tolist()))
+
+
+def test_tasks_count_a_few_texts_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(katz_model, "GATHER", 100)
+    monkeypatch.setattr(katz_model, "TEXTS", 2)
+    docs = documents(spark, [(i, "a b c d", "s") for i in range(300)]).coalesce(1)
+    sizes = katz_model._counted(docs, lambda tokens: pa.RecordBatch.from_pydict({"n": [len(tokens)]}), "n long").collect()
+    assert sum(r["n"] for r in sizes) == 300 * 5
+    assert max(r["n"] for r in sizes) <= 100 + 2 * 5

@@ -33,8 +33,10 @@ FREQUENT_SHARE = 5e-7
 DISCOUNTED = 5
 # The token that ends a text and comes before its first word.
 END = 0x1E35A7BD3C6EF372
-# Tokens whose counts a task gathers before it hands them on, and that one task compares at a time.
-GATHER = 1 << 22
+# Tokens whose counts a task gathers before it hands them on; it needs some hundred bytes of memory per token.
+GATHER = 1 << 20
+# Bytes of text whose words and pairs one task compares.
+COMPARED = 10 << 20
 # Texts whose tokens a task looks up at a time; it needs some hundred bytes of memory per token.
 TEXTS = 2000
 # Bytes of text that are hashed at a time.
@@ -130,17 +132,16 @@ def _find(lookup: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def _counted(docs: DataFrame, count: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """``count`` over the tokens of the texts, a few million at a time."""
+    """``count`` over the tokens of the texts, about a million at a time."""
 
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
-            if batch.num_rows:
-                parts.append(hashed_tokens(batch.column("text"))[0])
-                held += len(parts[-1])
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
+            parts.append(hashed_tokens(batch.column("text"))[0])
+            held += len(parts[-1])
             if held > GATHER:
-                yield count(np.concatenate(parts))
-                parts, held = [], 0
+                tokens, parts, held = np.concatenate(parts), [], 0
+                yield count(tokens)
         if parts:
             yield count(np.concatenate(parts))
 
@@ -236,9 +237,9 @@ def score_documents(
         words = written(spark, count_words(training), f"{folder}/words")
         tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         everything, often = tokens + types + 1, frequent_share * tokens
-        # A task gets a few million tokens at most; few are shorter than four bytes and a blank.
+        # A task gets two million tokens at most; few are shorter than four bytes and a blank.
         size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (5 * GATHER) + 1)
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // COMPARED + 1)
         common = spark.sparkContext.broadcast(_lookup(words.where(F.col("n") >= often)))
         successors = written(spark, count_successors(training, common, tasks, often), f"{folder}/successors")
         ranks = range(1, DISCOUNTED + 2)
