@@ -8,13 +8,14 @@ of the first word that makes the probabilities of all words add up to one:
     other pair: log p(word | before) = log p(word) + backoff(before)
 
 So a seen pair needs nothing but its count. No count is left out, and no table of all pairs is kept: every
-occurrence in a text goes to the task of its pair, which counts those of the training texts and hands each
-text its sum. Frequent words and pairs are looked up in memory instead.
+occurrence in a text goes to the task of its pair, which counts those of the training texts and sends one number
+back to where the text is summed up. Frequent words and pairs are looked up in memory instead.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,7 +38,8 @@ END = 0x1E35A7BD3C6EF372
 GATHER = 1 << 20
 # Bytes of text whose words and pairs one task compares.
 COMPARED = 10 << 20
-# Texts whose tokens a task looks up at a time; it needs some hundred bytes of memory per token.
+# Texts whose tokens a task looks up at a time; it needs some hundred bytes of memory per token. They are numbered
+# in 16 bits.
 TEXTS = 2000
 # Bytes of text that are hashed at a time.
 SLICE = 1 << 20
@@ -271,11 +273,13 @@ def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequen
     def pair_scores(n: np.ndarray) -> np.ndarray:
         return np.log10(kept_counts(np.maximum(n, 1), factors)) + unit
 
-    dealt = pa.schema({"task": pa.int32(), "is_pair": pa.bool_(), "held_out": pa.bool_(), "key": pa.binary(),
-                       "document_key": pa.binary(), "before": pa.binary()})
+    dealt = pa.schema({"task": pa.int32(), "portion": pa.int64(), "is_pair": pa.bool_(), "held_out": pa.bool_(), "key": pa.binary(),
+                       "text": pa.binary(), "before": pa.binary(), "documents": pa.binary()})
+    answered = pa.schema({"portion": pa.int64(), "is_pair": pa.bool_(), "text": pa.binary(), "value": pa.binary(),
+                          "documents": pa.binary(), "document_key": pa.int64(), "word": pa.int64(), "is_first": pa.bool_()})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every text's sums over what is frequent, in rows without ``is_pair``, and all other words and pairs."""
+        """Each portion of texts: sums over what is frequent, in a row without ``is_pair``, and all other words and pairs."""
         words, pairs = shared.value
         for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             hashes, ends = hashed_tokens(batch.column("text"))
@@ -287,67 +291,86 @@ def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequen
             starts = np.concatenate([[0], ends[:-1]])
             score = np.where(seen, pair_scores(n), 0.0) - base
             sums = np.stack([lengths, *(np.add.reduceat(v, starts) for v in (known.astype(float), base, score))])
-            out = [{"task": int(documents[0] % tasks), "key": sums.astype(float).tobytes(), "document_key": documents.tobytes()}]
-            owners = np.repeat(documents, lengths)
+            out = [{"task": int(documents[0] % tasks), "key": sums.astype(float).tobytes(), "documents": documents.tobytes()}]
+            texts = np.repeat(np.arange(len(documents), dtype=np.uint16), lengths)
             new = np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), lengths)
             for held_out in (False, True):
                 for is_pair, wanted, found in ((False, hashes, known), (True, keys, seen)):
                     other = np.flatnonzero(~found & (new == held_out))
-                    columns = {"key": wanted[other], "document_key": owners[other]}
+                    columns = {"key": wanted[other], "text": texts[other]}
                     if is_pair and held_out:
                         # Only pairs of texts that are not learnt from can be unseen and need their first word.
-                        columns["before"] = before[other]
+                        columns |= {"before": before[other], "documents": documents[texts[other]]}
                     out += ({"is_pair": is_pair, "held_out": held_out, **row} for row in _dealt(wanted[other], tasks, **columns))
-            yield pa.RecordBatch.from_pylist(out, dealt)
+            portion = batch.column("portion")[0].as_py()
+            yield pa.RecordBatch.from_pylist([{"portion": portion, **row} for row in out], dealt)
+
+    def answer(**columns: np.ndarray | pa.Array | pa.ChunkedArray) -> list[pa.RecordBatch]:
+        size = len(next(iter(columns.values())))
+        return pa.table([columns.get(f.name, pa.nulls(size, f.type)) for f in answered], schema=answered).to_batches()
 
     def score_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One value per word or pair, for its portion: what a word adds to the base score, a pair to the score."""
         rows = pa.Table.from_batches(batches, dealt)
-        for row in rows.filter(pc.is_null(rows["is_pair"])).to_pylist():
-            documents = np.frombuffer(row["document_key"], np.int64)
-            yield from summed(documents, *np.frombuffer(row["key"], float).reshape(4, -1))
+        frequent = rows.filter(pc.is_null(rows["is_pair"]))
+        yield from answer(portion=frequent["portion"], value=frequent["key"], documents=frequent["documents"])
         # Words, pairs of the training texts, pairs of the others; the last ones alone have a first word.
         rows = rows.filter(pc.is_valid(rows["is_pair"])).sort_by([("is_pair", "ascending"), ("held_out", "ascending")])
         if not rows.num_rows:
             return
-        keys, owners, before = _numbers(rows["key"]), _numbers(rows["document_key"]), _numbers(rows["before"].drop_null())
+        keys, before, documents = (_numbers(rows[c].drop_null()) for c in ("key", "before", "documents"))
         sizes = pc.divide(pc.binary_length(rows["key"]), 8).to_numpy()
         is_pair, new = (np.repeat(rows[c].to_numpy(), sizes) for c in ("is_pair", "held_out"))
         _, same = np.unique(keys, return_inverse=True)
         n = np.bincount(same, ~new)[same]
-        score = np.where(is_pair, pair_scores(n), -np.log10(n + 1))
-        base = np.where(is_pair, 0.0, -score)
+        value = np.where(is_pair, pair_scores(n), np.log10(n + 1))
         unseen = np.flatnonzero(is_pair & (n == 0))
-        first = before[unseen - (len(keys) - len(before))]
+        at = unseen - (len(keys) - len(before))
+        first, documents = before[at], documents[at]
         second = keys[unseen] ^ _turned(first)
         words, _ = shared.value
         first_known, _, first_score = _find(words, first)
         second_known, second_score, _ = _find(words, second)
-        score[unseen] = first_score + second_score
-        # Tokens of one text mostly stand together.
-        starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
-        documents, row = np.unique(owners[starts], return_inverse=True)
-        known, base, score = (np.bincount(row, np.add.reduceat(v, starts)) for v in ((~is_pair & (n > 0)).astype(float), base, score))
-        yield from summed(documents, np.zeros(len(documents)), known, base, score)
+        value[unseen] = first_score + second_score
+        ends = sizes.cumsum()
+        values = [value[end - size:end].tobytes() for end, size in zip(ends, sizes, strict=True)]
+        yield from answer(portion=rows["portion"], is_pair=rows["is_pair"], text=rows["text"], value=pa.array(values, pa.binary()))
         for is_first, word, found in ((True, first, first_known), (False, second, second_known)):
-            none = np.zeros((~found).sum())
-            yield _batch(document_key=owners[unseen][~found], word=word[~found], is_first=np.full(len(none), is_first),
-                         n_tokens=none, known=none, base=none, score=none)
+            yield from answer(document_key=documents[~found], word=word[~found], is_first=np.full((~found).sum(), is_first))
 
-    def summed(documents: np.ndarray, n_tokens: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield _batch(document_key=documents, word=pa.nulls(len(documents), pa.int64()), is_first=np.zeros(len(documents), bool),
-                     n_tokens=n_tokens, known=known, base=base, score=score)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums of every text in some portions."""
+        documents, totals = {}, defaultdict(lambda: np.zeros((len(sums), TEXTS)))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            total, value = totals[row["portion"]], np.frombuffer(row["value"], float)
+            if row["is_pair"] is None:
+                found = documents[row["portion"]] = np.frombuffer(row["documents"], np.int64)
+                total[:, :len(found)] += value.reshape(len(sums), -1)
+                continue
+            text = np.frombuffer(row["text"], np.uint16)
+            added = np.bincount(text, value, TEXTS)
+            if row["is_pair"]:
+                total[3] += added
+            else:
+                # A word that training has seen adds more than nothing.
+                total[1:] += np.stack([np.bincount(text, value > 0, TEXTS), added, -added])
+        for portion, found in documents.items():
+            yield _batch(document_key=found, **dict(zip(sums, totals[portion][:, :len(found)], strict=True)))
 
     sums = ("n_tokens", "known", "base", "score")
-    others = written(spark, chosen.select("document_key", "held_out", "text").mapInArrow(
-        look_up, "task int, is_pair boolean, held_out boolean, key binary, document_key binary, before binary",
+    others = written(spark, chosen.select("document_key", "held_out", "text", F.monotonically_increasing_id().alias("portion")).mapInArrow(
+        look_up, "task int, portion long, is_pair boolean, held_out boolean, key binary, text binary, before binary, documents binary",
     ).repartitionById(tasks, "task").mapInArrow(
-        score_others, "document_key long, word long, is_first boolean, " + ", ".join(f"{c} double" for c in sums)), f"{folder}/others")
+        score_others, "portion long, is_pair boolean, text binary, value binary, documents binary, document_key long, word long, is_first boolean",
+    ), f"{folder}/others")
+    summed = others.where("word is null").select("portion", "is_pair", "text", "value", "documents").repartition(tasks, "portion").mapInArrow(
+        add_up, "document_key long, " + ", ".join(f"{c} double" for c in sums))
     # Words of unseen pairs that are not frequent. Those without an entry are unseen themselves and add nothing.
     looked_up = others.where("word is not null").select("document_key", "word", "is_first").join(
         contexts.where("not frequent").withColumnRenamed("base", "alone"), "word").select(
         "document_key", *(F.lit(0.0).alias(c) for c in sums[:-1]),
         F.when(F.col("is_first"), F.col("before")).otherwise(F.col("alone")).alias("score"))
-    total = stored(spark, others.where("word is null").select("document_key", *sums).unionByName(looked_up)
+    total = stored(spark, summed.unionByName(looked_up)
                    .groupBy("document_key").agg(*(F.sum(c).alias(c) for c in sums)), "katz-scores")
     # Rows that are repeated whole share a key and so the sum of all of them.
     copies = F.count("*").over(Window.partitionBy("document_key"))
