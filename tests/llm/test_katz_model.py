@@ -106,18 +106,20 @@ def test_tasks_count_a_few_texts_at_a_time(spark, monkeypatch):
 
 def test_what_tasks_send_back_does_not_grow_with_their_number(spark, monkeypatch):
     """Every text has words in almost every task; a row for each text and task would be 300 times 40."""
-    rows, written = {}, katz_model.written
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = documents(spark, [(i, text, "s") for i in range(300)]).coalesce(2)
+    sent, plain = [], type(docs).mapInArrow
 
-    def counted(spark, df, path):
-        table = written(spark, df, path)
-        rows[path.rsplit("/", 1)[-1]] = table.count()
-        return table
+    def counted(df, function, schema):
+        rows = plain(df, function, schema)
+        if function.__name__ == "score_others":
+            sent.append(rows.count())
+        return rows
 
-    text = " ".join(f"w{i}" for i in range(200))
-    monkeypatch.setattr(katz_model, "written", counted)
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
     monkeypatch.setattr(katz_model, "COMPARED", 300 * len(text) // 40)
-    docs = documents(spark, [(i, text, "s") for i in range(300)]).coalesce(2)
     scores = score_documents(spark, docs, frequent_share=2).collect()
     assert {(r["n_tokens"], r["n_known"]) for r in scores} == {(201, 201)}
     assert len({round(r["score"], 6) for r in scores}) == 1
-    assert rows["others"] < 1000
+    assert len(sent) == 1
+    assert sent[0] < 1000

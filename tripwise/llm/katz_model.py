@@ -274,12 +274,12 @@ def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequen
         return np.log10(kept_counts(np.maximum(n, 1), factors)) + unit
 
     dealt = pa.schema({"task": pa.int32(), "portion": pa.int64(), "is_pair": pa.bool_(), "held_out": pa.bool_(), "key": pa.binary(),
-                       "text": pa.binary(), "before": pa.binary(), "documents": pa.binary()})
-    answered = pa.schema({"portion": pa.int64(), "is_pair": pa.bool_(), "text": pa.binary(), "value": pa.binary(),
-                          "documents": pa.binary(), "document_key": pa.int64(), "word": pa.int64(), "is_first": pa.bool_()})
+                       "text": pa.binary(), "before": pa.binary()})
+    answers = pa.schema({"portion": pa.int64(), "kind": pa.string(), "text": pa.binary(), "value": pa.binary()})
+    sums = ("n_tokens", "known", "base", "score")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each portion of texts: sums over what is frequent, in a row without ``is_pair``, and all other words and pairs."""
+        """Each portion of texts: their keys and sums over what is frequent, without ``is_pair``, and all other words and pairs."""
         words, pairs = shared.value
         for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             hashes, ends = hashed_tokens(batch.column("text"))
@@ -290,8 +290,8 @@ def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequen
             seen, n = _find(pairs, keys)
             starts = np.concatenate([[0], ends[:-1]])
             score = np.where(seen, pair_scores(n), 0.0) - base
-            sums = np.stack([lengths, *(np.add.reduceat(v, starts) for v in (known.astype(float), base, score))])
-            out = [{"task": int(documents[0] % tasks), "key": sums.astype(float).tobytes(), "documents": documents.tobytes()}]
+            frequent = np.stack([lengths, *(np.add.reduceat(v, starts) for v in (known.astype(float), base, score))])
+            out = [{"task": int(documents[0] % tasks), "key": frequent.astype(float).tobytes(), "text": documents.tobytes()}]
             texts = np.repeat(np.arange(len(documents), dtype=np.uint16), lengths)
             new = np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), lengths)
             for held_out in (False, True):
@@ -300,77 +300,83 @@ def _scored(spark: SparkSession, chosen: DataFrame, contexts: DataFrame, frequen
                     columns = {"key": wanted[other], "text": texts[other]}
                     if is_pair and held_out:
                         # Only pairs of texts that are not learnt from can be unseen and need their first word.
-                        columns |= {"before": before[other], "documents": documents[texts[other]]}
+                        columns["before"] = before[other]
                     out += ({"is_pair": is_pair, "held_out": held_out, **row} for row in _dealt(wanted[other], tasks, **columns))
             portion = batch.column("portion")[0].as_py()
             yield pa.RecordBatch.from_pylist([{"portion": portion, **row} for row in out], dealt)
 
-    def answer(**columns: np.ndarray | pa.Array | pa.ChunkedArray) -> list[pa.RecordBatch]:
-        size = len(next(iter(columns.values())))
-        return pa.table([columns.get(f.name, pa.nulls(size, f.type)) for f in answered], schema=answered).to_batches()
-
     def score_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One value per word or pair, for its portion: what a word adds to the base score, a pair to the score."""
+        """What each word adds to the base score and each pair to the score, and rare words of unseen pairs, in a row per portion."""
         rows = pa.Table.from_batches(batches, dealt)
         frequent = rows.filter(pc.is_null(rows["is_pair"]))
-        yield from answer(portion=frequent["portion"], value=frequent["key"], documents=frequent["documents"])
+        columns = [frequent["portion"], pa.nulls(len(frequent), pa.string()), frequent["text"], frequent["key"]]
+        yield from pa.table(columns, schema=answers).to_batches()
         # Words, pairs of the training texts, pairs of the others; the last ones alone have a first word.
         rows = rows.filter(pc.is_valid(rows["is_pair"])).sort_by([("is_pair", "ascending"), ("held_out", "ascending")])
         if not rows.num_rows:
             return
-        keys, before, documents = (_numbers(rows[c].drop_null()) for c in ("key", "before", "documents"))
+        keys, before = _numbers(rows["key"]), _numbers(rows["before"].drop_null())
         sizes = pc.divide(pc.binary_length(rows["key"]), 8).to_numpy()
         is_pair, new = (np.repeat(rows[c].to_numpy(), sizes) for c in ("is_pair", "held_out"))
+        texts, portions, ends = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint16), rows["portion"].to_pylist(), sizes.cumsum()
+        del rows, frequent, columns
         _, same = np.unique(keys, return_inverse=True)
         n = np.bincount(same, ~new)[same]
         value = np.where(is_pair, pair_scores(n), np.log10(n + 1))
         unseen = np.flatnonzero(is_pair & (n == 0))
-        at = unseen - (len(keys) - len(before))
-        first, documents = before[at], documents[at]
+        first = before[unseen - (len(keys) - len(before))]
         second = keys[unseen] ^ _turned(first)
         words, _ = shared.value
         first_known, _, first_score = _find(words, first)
         second_known, second_score, _ = _find(words, second)
         value[unseen] = first_score + second_score
-        ends = sizes.cumsum()
-        values = [value[end - size:end].tobytes() for end, size in zip(ends, sizes, strict=True)]
-        yield from answer(portion=rows["portion"], is_pair=rows["is_pair"], text=rows["text"], value=pa.array(values, pa.binary()))
-        for is_first, word, found in ((True, first, first_known), (False, second, second_known)):
-            yield from answer(document_key=documents[~found], word=word[~found], is_first=np.full((~found).sum(), is_first))
+        for kind, at, values in (("word", np.flatnonzero(~is_pair), value[~is_pair]), ("pair", np.flatnonzero(is_pair), value[is_pair]),
+                                 ("first", unseen[~first_known], first[~first_known]), ("second", unseen[~second_known], second[~second_known])):
+            cuts = np.searchsorted(at, ends).tolist()
+            yield pa.RecordBatch.from_pylist([
+                {"portion": portion, "kind": kind, "text": texts[at[start:end]].tobytes(), "value": values[start:end].tobytes()}
+                for portion, start, end in zip(portions, [0, *cuts], cuts, strict=False) if end > start], answers)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sums of every text in some portions."""
-        documents, totals = {}, defaultdict(lambda: np.zeros((len(sums), TEXTS)))
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            total, value = totals[row["portion"]], np.frombuffer(row["value"], float)
-            if row["is_pair"] is None:
-                found = documents[row["portion"]] = np.frombuffer(row["documents"], np.int64)
-                total[:, :len(found)] += value.reshape(len(sums), -1)
+        """The sums of every text in some portions, and in rows with a ``word`` the rare words of its unseen pairs."""
+        documents, totals, rare = {}, defaultdict(lambda: np.zeros((len(sums), TEXTS))), {"first": [], "second": []}
+        for portion, kind, text, value in (row.values() for batch in batches for row in batch.to_pylist()):
+            if kind in rare:
+                rare[kind].append((portion, np.frombuffer(text, np.uint16), np.frombuffer(value, np.int64)))
                 continue
-            text = np.frombuffer(row["text"], np.uint16)
+            total, value = totals[portion], np.frombuffer(value, float)
+            if kind is None:
+                documents[portion] = np.frombuffer(text, np.int64)
+                total[:, :len(documents[portion])] += value.reshape(len(sums), -1)
+                continue
+            text = np.frombuffer(text, np.uint16)
             added = np.bincount(text, value, TEXTS)
-            if row["is_pair"]:
+            if kind == "pair":
                 total[3] += added
             else:
                 # A word that training has seen adds more than nothing.
                 total[1:] += np.stack([np.bincount(text, value > 0, TEXTS), added, -added])
         for portion, found in documents.items():
-            yield _batch(document_key=found, **dict(zip(sums, totals[portion][:, :len(found)], strict=True)))
+            yield _batch(document_key=found, word=pa.nulls(len(found), pa.int64()), is_first=np.zeros(len(found), bool),
+                         **dict(zip(sums, totals[portion][:, :len(found)], strict=True)))
+        for kind, found in rare.items():
+            if found:
+                word = np.concatenate([words for _, _, words in found])
+                yield _batch(document_key=np.concatenate([documents[portion][text] for portion, text, _ in found]), word=word,
+                             is_first=np.full(len(word), kind == "first"), **dict.fromkeys(sums, np.zeros(len(word))))
 
-    sums = ("n_tokens", "known", "base", "score")
     others = written(spark, chosen.select("document_key", "held_out", "text", F.monotonically_increasing_id().alias("portion")).mapInArrow(
-        look_up, "task int, portion long, is_pair boolean, held_out boolean, key binary, text binary, before binary, documents binary",
+        look_up, "task int, portion long, is_pair boolean, held_out boolean, key binary, text binary, before binary",
     ).repartitionById(tasks, "task").mapInArrow(
-        score_others, "portion long, is_pair boolean, text binary, value binary, documents binary, document_key long, word long, is_first boolean",
-    ), f"{folder}/others")
-    summed = others.where("word is null").select("portion", "is_pair", "text", "value", "documents").repartition(tasks, "portion").mapInArrow(
-        add_up, "document_key long, " + ", ".join(f"{c} double" for c in sums))
+        score_others, "portion long, kind string, text binary, value binary",
+    ).repartition(tasks, "portion").mapInArrow(
+        add_up, "document_key long, word long, is_first boolean, " + ", ".join(f"{c} double" for c in sums)), f"{folder}/others")
     # Words of unseen pairs that are not frequent. Those without an entry are unseen themselves and add nothing.
     looked_up = others.where("word is not null").select("document_key", "word", "is_first").join(
         contexts.where("not frequent").withColumnRenamed("base", "alone"), "word").select(
         "document_key", *(F.lit(0.0).alias(c) for c in sums[:-1]),
         F.when(F.col("is_first"), F.col("before")).otherwise(F.col("alone")).alias("score"))
-    total = stored(spark, summed.unionByName(looked_up)
+    total = stored(spark, others.where("word is null").select("document_key", *sums).unionByName(looked_up)
                    .groupBy("document_key").agg(*(F.sum(c).alias(c) for c in sums)), "katz-scores")
     # Rows that are repeated whole share a key and so the sum of all of them.
     copies = F.count("*").over(Window.partitionBy("document_key"))
